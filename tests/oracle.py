@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -16,6 +17,8 @@ SIDE_TABLES = ("growth_rates", "year_milestones")
 def duck(source_dir: str, name: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in (*EXTRACT_NAMES, *SIDE_TABLES):
+        if not os.path.exists(f"{source_dir}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con.execute(result_sql.statement(name)).df()
 
