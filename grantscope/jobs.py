@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.plans import analytics, queries, trends
+from grantscope.plans import analytics, queries, trends, validation
 from grantscope.plans.cleaning import CleanTables
 from grantscope.sources.extracts import Extracts, read_side_table
 
@@ -208,3 +208,20 @@ def top_companies_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_sector_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.country_sector_counts(clean_tables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- validation
+def extract_missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.missing_profile(Extracts(spark, source_dir))
+
+
+def grant_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.grant_type_violations(Extracts(spark, source_dir))
+
+
+def link_key_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.link_key_rejects(clean_tables(spark, source_dir))
+
+
+def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.orphan_rows(Extracts(spark, source_dir))
