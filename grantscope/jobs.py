@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.plans import analytics, queries, trends, validation
+from grantscope.plans import analytics, queries, report, trends, validation, warehouse
 from grantscope.plans.cleaning import CleanTables
+from grantscope.plans.sql_runner import SECTOR_LEADERS_SQL, run_sql
+from grantscope.session import new_run_dir
 from grantscope.sources.extracts import Extracts, read_side_table
 
 
@@ -225,3 +227,44 @@ def link_key_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.orphan_rows(Extracts(spark, source_dir))
+
+
+# ---------------------------------------------------------------- loading and layout
+def etl_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the six warehouse tables into a fresh folder; rows per table."""
+    return warehouse.load_warehouse(spark, source_dir, new_run_dir(spark, "warehouse")).table_counts(spark)
+
+
+def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read from each extract and written to each table by a fresh load."""
+    return warehouse.load_warehouse(spark, source_dir, new_run_dir(spark, "warehouse")).stage_counts(spark)
+
+
+def table_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.table_layout(spark, source_dir, new_run_dir(spark, "layout"))
+
+
+def materialize_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.materialize_results(spark, source_dir, new_run_dir(spark, "summaries"))
+
+
+def export_clean_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.export_clean_csv(spark, source_dir, new_run_dir(spark, "clean-csv"))
+
+
+# ---------------------------------------------------------------- reports
+def summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report.summary_report(clean_tables(spark, source_dir))
+
+
+def export_report_csvs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report.export_report_csvs(spark, clean_tables(spark, source_dir), new_run_dir(spark, "reports"))
+
+
+def export_report_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report.export_report_json(spark, clean_tables(spark, source_dir), new_run_dir(spark, "reports"))
+
+
+def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sector leaders: companies with at least 3 patents in a sector, ranked within it."""
+    return run_sql(spark, clean_tables(spark, source_dir), SECTOR_LEADERS_SQL, {"min_patents": 3})

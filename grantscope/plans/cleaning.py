@@ -58,10 +58,15 @@ def _conform(df: DataFrame, schema) -> DataFrame:
 class CleanTables:
     """The six warehouse tables (plus locations) derived from raw extracts."""
 
-    def __init__(self, extracts: Extracts, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR):
+    def __init__(self, extracts: Extracts, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR,
+                 kept_patent_ids: DataFrame | None = None):
+        """``kept_patent_ids`` lets the link and entity tables use an already
+        stored patents table (one ``patent_id`` column) instead of deriving the
+        kept set again from the grant extract."""
         self.extracts = extracts
         self.first_year = first_year
         self.last_year = last_year
+        self._kept_override = kept_patent_ids
 
     # ------------------------------------------------------------------ patents
     @cached_property
@@ -97,6 +102,8 @@ class CleanTables:
 
     @cached_property
     def kept_patent_ids(self) -> DataFrame:
+        if self._kept_override is not None:
+            return self._kept_override.select("patent_id")
         return self.patent_core.select("patent_id")
 
     @cached_property

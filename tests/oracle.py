@@ -30,9 +30,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return _norm(v.tolist())
     try:
