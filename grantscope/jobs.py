@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.plans import analytics, queries, report, trends, validation, warehouse
+from grantscope.plans import analytics, approximate, queries, report, trends, validation, warehouse
 from grantscope.plans.cleaning import CleanTables
 from grantscope.plans.sql_runner import SECTOR_LEADERS_SQL, run_sql
 from grantscope.session import new_run_dir
@@ -268,3 +268,16 @@ def export_report_json(spark: SparkSession, source_dir: str) -> DataFrame:
 def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sector leaders: companies with at least 3 patents in a sector, ranked within it."""
     return run_sql(spark, clean_tables(spark, source_dir), SECTOR_LEADERS_SQL, {"min_patents": 3})
+
+
+# ---------------------------------------------------------------- approximate
+def approx_top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_top_countries(clean_tables(spark, source_dir))
+
+
+def approx_distinct_inventors_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_distinct_inventors_by_year(clean_tables(spark, source_dir))
+
+
+def approx_top_inventors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_top_inventors(clean_tables(spark, source_dir))

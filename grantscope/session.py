@@ -45,3 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/grantscope/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code_to_workers() -> None:
+    """Send this package's Python functions to workers by value.
+
+    Python code that runs inside tasks (vectorised summaries, the archive
+    reader) is pickled with the task.  Registering the package makes the
+    pickle carry the code itself, so executors need not have the package
+    installed.
+    """
+    import grantscope
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(grantscope)
