@@ -86,3 +86,14 @@ class Extracts:
 def read_side_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A small user-supplied side table (growth rates, milestones) as stored."""
     return spark.read.parquet(extract_path(source_dir, name))
+
+
+def read_extract_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """An extract arriving as Parquet files in ``folder``, as a stream of lines.
+
+    Files are taken oldest first; ``files_per_batch`` bounds each micro-batch.
+    """
+    reader = spark.readStream.schema(extract_schema(name))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
