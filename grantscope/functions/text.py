@@ -50,15 +50,32 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKEN_LIST = ", ".join(_sql_string(t) for t in MISSING_TOKENS)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def is_missing(c: str | Column) -> Column:
     """True when the value is NULL or one of ``MISSING_TOKENS``."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"({_quoted(c)} IS NULL OR {_quoted(c)} IN ({_TOKEN_LIST}))")
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
 def nullify_missing(c: str | Column) -> Column:
-    """The value itself, or NULL when it is missing."""
-    c = _col(c)
+    """The value itself, or NULL when it is missing.
+
+    For a column given by name the expression is built from SQL text in one
+    call, which keeps plan construction cheap for wide extracts.
+    """
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {_quoted(c)} IN ({_TOKEN_LIST}) THEN NULL ELSE {_quoted(c)} END")
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
@@ -76,11 +93,12 @@ def parse_iso_date(c: str | Column) -> Column:
     """Date of exact ``yyyy-MM-dd`` text naming a real calendar day.
 
     Anything else (other layouts, impossible days such as Feb 30, years
-    outside 1678-2261) gives NULL instead of an error.
+    outside 1678-2261) gives NULL instead of an error.  The year bound is a
+    check on the leading digits, so the text is parsed once.
     """
     c = _col(c)
-    parsed = F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
-    return F.when(F.year(parsed).between(MIN_DATE_YEAR, MAX_DATE_YEAR), parsed)
+    well_formed = c.rlike(_ISO_DATE) & F.substring(c, 1, 4).between(f"{MIN_DATE_YEAR:04d}", f"{MAX_DATE_YEAR:04d}")
+    return F.when(well_formed, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def is_integer_text(c: str | Column) -> Column:

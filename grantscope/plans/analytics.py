@@ -127,7 +127,7 @@ def country_growth_projection(t, rates: DataFrame, periods: int = 5, limit: int
 def headline_kpis(t) -> DataFrame:
     """One row: entity totals, the top inventor and the top country with its share."""
     totals = (
-        t.patent_core.agg(F.count(F.lit(1)).alias("total_patents"))
+        t.kept_patent_ids.agg(F.count(F.lit(1)).alias("total_patents"))
         .crossJoin(t.inventors.agg(F.count(F.lit(1)).alias("total_inventors")))
         .crossJoin(t.companies.agg(F.count(F.lit(1)).alias("total_companies")))
     )

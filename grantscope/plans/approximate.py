@@ -22,7 +22,7 @@ def approx_top_countries(t, limit: int = 20) -> DataFrame:
     estimates = q.inventor_countries(t).groupBy("country").agg(
         approx_distinct("patent_id", COUNTRY_RSD).alias("patent_count")
     )
-    total = t.patent_core.agg(F.count(F.lit(1)).alias("_total"))
+    total = t.kept_patent_ids.agg(F.count(F.lit(1)).alias("_total"))
     return top_k(estimates, "patent_count", limit, ["country"]).crossJoin(total).select(
         "country", "patent_count", percent_half_up(F.col("patent_count"), F.col("_total")).alias("share_pct")
     )
@@ -30,10 +30,10 @@ def approx_top_countries(t, limit: int = 20) -> DataFrame:
 
 def approx_distinct_inventors_by_year(t) -> DataFrame:
     """Estimated distinct inventors linked to patents of each grant year (0 when none)."""
-    years = t.patent_core.select("year").distinct()
+    years = t.patent_years.select("year").distinct()
     estimates = (
         t.patent_inventors.select("patent_id", "inventor_id")
-        .join(t.patent_core.select("patent_id", "year"), "patent_id")
+        .join(t.patent_years.select("patent_id", "year"), "patent_id")
         .groupBy("year")
         .agg(approx_distinct("inventor_id", YEAR_RSD).alias("inventors"))
     )

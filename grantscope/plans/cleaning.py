@@ -71,18 +71,25 @@ class CleanTables:
     # ------------------------------------------------------------------ patents
     @cached_property
     def grant_lines(self) -> DataFrame:
-        """Grant lines with typed values (missing values as NULL)."""
-        g = self.extracts.patent_grants
-        grant_date = parse_iso_date(nullify_missing("patent_date"))
-        return g.select(
+        """Grant lines with typed values (missing values as NULL).
+
+        Text is cleaned in one projection and parsed in the next, so each
+        parsed value is computed from a column rather than from a repeated
+        copy of the cleaning expression.
+        """
+        g = self.extracts.patent_grants.select(
             "line_no",
             nullify_missing("patent_id").alias("patent_id"),
             nullify_missing("patent_title").alias("title"),
-            grant_date.alias("grant_date"),
-            F.year(grant_date).alias("year"),
+            nullify_missing("patent_date").alias("_date_text"),
             nullify_missing("patent_type").alias("patent_type"),
-            parse_integer_text(nullify_missing("num_claims")).alias("num_claims"),
-            parse_flag("withdrawn").alias("withdrawn"),
+            nullify_missing("num_claims").alias("_claims_text"),
+            "withdrawn",
+        )
+        dated = g.withColumn("grant_date", parse_iso_date("_date_text"))
+        return dated.select(
+            "line_no", "patent_id", "title", "grant_date", F.year("grant_date").alias("year"), "patent_type",
+            parse_integer_text("_claims_text").alias("num_claims"), parse_flag("withdrawn").alias("withdrawn"),
         )
 
     @cached_property
@@ -102,9 +109,30 @@ class CleanTables:
 
     @cached_property
     def kept_patent_ids(self) -> DataFrame:
+        """Ids of kept patents, from a hash aggregate over one long per line.
+
+        The deciding line's title flag rides in the low bit of its line
+        number (``2 * line_no + missing_title``), so ``min`` of that long
+        picks the first in-window line and carries its verdict.  Only ids and
+        longs are shuffled, never titles.
+        """
         if self._kept_override is not None:
             return self._kept_override.select("patent_id")
-        return self.patent_core.select("patent_id")
+        lines = self.grant_lines.where(
+            F.col("patent_id").isNotNull() & F.col("year").between(self.first_year, self.last_year)
+        )
+        packed = F.col("line_no") * 2 + F.when(F.col("title").isNull(), 1).otherwise(0)
+        first = lines.groupBy("patent_id").agg(F.min(packed).alias("_first"))
+        return first.where(F.pmod(F.col("_first"), F.lit(2)) == 0).select("patent_id")
+
+    @cached_property
+    def patent_years(self) -> DataFrame:
+        """Kept patents with only their grant year and type (narrow, for counting)."""
+        in_window = self.grant_lines.where(
+            F.col("patent_id").isNotNull() & F.col("year").between(self.first_year, self.last_year)
+        ).withColumn("has_title", F.col("title").isNotNull())
+        first = first_by(in_window, ["patent_id"], "line_no", ["has_title", "year", "patent_type"])
+        return first.where(F.col("has_title")).select("patent_id", "year", "patent_type")
 
     @cached_property
     def first_abstracts(self) -> DataFrame:

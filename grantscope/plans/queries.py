@@ -69,7 +69,7 @@ def country_filter_choices(t) -> DataFrame:
     numbered = countries.select(
         "country", (F.row_number().over(Window.orderBy("country")) + 1).cast("int").alias("position")
     )
-    first = t.patent_core.sparkSession.createDataFrame([("All", 1)], "country string, position int")
+    first = t.kept_patent_ids.sparkSession.createDataFrame([("All", 1)], "country string, position int")
     return first.unionByName(numbered).orderBy("position")
 
 
@@ -115,7 +115,7 @@ def country_patent_counts(t) -> DataFrame:
 
 def top_countries(t, limit: int = 20) -> DataFrame:
     """The ``limit`` countries with most patents and their exact share of all patents."""
-    total = t.patent_core.agg(F.count(F.lit(1)).alias("_total"))
+    total = t.kept_patent_ids.agg(F.count(F.lit(1)).alias("_total"))
     top = top_k(country_patent_counts(t), "patent_count", limit, ["country"])
     return top.crossJoin(total).select(
         "country", "patent_count", percent_half_up(F.col("patent_count"), F.col("_total")).alias("share_pct")
@@ -126,7 +126,7 @@ def top_countries(t, limit: int = 20) -> DataFrame:
 def yearly_trends(t, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Patents per grant year and the number of distinct patent types in it."""
     return (
-        t.patent_core.where(F.col("year").between(first_year, last_year))
+        t.patent_years.where(F.col("year").between(first_year, last_year))
         .groupBy("year")
         .agg(F.count(F.lit(1)).alias("patent_count"), F.count_distinct("patent_type").alias("patent_types"))
         .orderBy("year")

@@ -20,7 +20,7 @@ from grantscope.plans import queries as q
 # ------------------------------------------------------------------ yearly series
 def country_yearly_trends(t) -> DataFrame:
     """Distinct patents per inventor country and grant year."""
-    years = t.patent_core.select("patent_id", "year")
+    years = t.patent_years.select("patent_id", "year")
     return (
         q.inventor_countries(t)
         .join(years, "patent_id")
@@ -31,7 +31,7 @@ def country_yearly_trends(t) -> DataFrame:
 
 def company_yearly_trends(t) -> DataFrame:
     """Patents per company and grant year (links are distinct per patent)."""
-    years = t.patent_core.select("patent_id", "year")
+    years = t.patent_years.select("patent_id", "year")
     return (
         t.patent_companies.select("patent_id", "company_id")
         .join(years, "patent_id")
@@ -42,7 +42,7 @@ def company_yearly_trends(t) -> DataFrame:
 
 def sector_yearly_trends(t) -> DataFrame:
     """Classified patents per non-NULL sector and grant year."""
-    years = t.patent_core.select("patent_id", "year")
+    years = t.patent_years.select("patent_id", "year")
     return (
         t.patent_classifications.where(F.col("wipo_sector").isNotNull())
         .select("patent_id", "wipo_sector")
@@ -54,7 +54,7 @@ def sector_yearly_trends(t) -> DataFrame:
 
 def inventor_yearly_activity(t) -> DataFrame:
     """Patents per inventor and grant year, with the inventor's stored name."""
-    years = t.patent_core.select("patent_id", "year")
+    years = t.patent_years.select("patent_id", "year")
     counts = (
         t.patent_inventors.select("patent_id", "inventor_id")
         .join(years, "patent_id")
@@ -69,7 +69,7 @@ def inventor_yearly_activity(t) -> DataFrame:
 def patent_type_yearly_counts(t) -> DataFrame:
     """Patents per grant year and non-NULL patent type."""
     return (
-        t.patent_core.where(F.col("year").between(q.FIRST_YEAR, q.LAST_YEAR) & F.col("patent_type").isNotNull())
+        t.patent_years.where(F.col("year").between(q.FIRST_YEAR, q.LAST_YEAR) & F.col("patent_type").isNotNull())
         .groupBy("year", "patent_type")
         .agg(F.count(F.lit(1)).alias("patent_count"))
     )

@@ -55,6 +55,14 @@ class StoredTables:
         return self.patents.select("patent_id", "title", "grant_date", "year", "patent_type", "num_claims",
                                    "withdrawn")
 
+    @cached_property
+    def patent_years(self) -> DataFrame:
+        return self.patents.select("patent_id", "year", "patent_type")
+
+    @cached_property
+    def kept_patent_ids(self) -> DataFrame:
+        return self.patents.select("patent_id")
+
     @cached_property
     def inventors(self) -> DataFrame:
         return self.table("inventors")
