@@ -281,3 +281,16 @@ def approx_distinct_inventors_by_year(spark: SparkSession, source_dir: str) -> D
 
 def approx_top_inventors(spark: SparkSession, source_dir: str) -> DataFrame:
     return approximate.approx_top_inventors(clean_tables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- portfolio measures
+def grant_pendency_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.grant_pendency_by_year(clean_tables(spark, source_dir))
+
+
+def claims_by_type_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.claims_by_type_yearly(clean_tables(spark, source_dir))
+
+
+def cpc_section_yearly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.cpc_section_yearly_counts(clean_tables(spark, source_dir))

@@ -156,3 +156,48 @@ def country_sector_counts(t) -> DataFrame:
         "country", "wipo_sector", "patent_count",
         (F.lit(100.0) * F.col("patent_count") / country_total.cast("double")).alias("country_share_pct"),
     )
+
+
+# ------------------------------------------------------------------ portfolio measures
+PENDENCY_ACCURACY = 10_000
+
+
+def grant_pendency_by_year(t) -> DataFrame:
+    """Days from filing to grant per grant year: patents with a filing date, mean and median.
+
+    The median is ``percentile_approx`` with a bounded sketch per year, so a
+    year holding a large share of patents never gathers its values in one
+    task; its rank error is at most 1/``PENDENCY_ACCURACY`` of the year's count.
+    """
+    days = t.patents.where(F.col("filing_date").isNotNull()).select(
+        "year", F.datediff("grant_date", "filing_date").alias("days"))
+    return days.groupBy("year").agg(
+        F.count(F.lit(1)).alias("patents_with_filing"),
+        F.avg("days").alias("mean_days"),
+        F.percentile_approx("days", 0.5, PENDENCY_ACCURACY).cast("int").alias("median_days"),
+    )
+
+
+def claims_by_type_yearly(t) -> DataFrame:
+    """Per grant year and patent type: patents, patents with a claim count, total and mean claims."""
+    return (
+        t.patent_core.where(F.col("patent_type").isNotNull())
+        .groupBy("year", "patent_type")
+        .agg(
+            F.count(F.lit(1)).alias("patents"),
+            F.count("num_claims").alias("patents_with_claims"),
+            F.sum("num_claims").cast("long").alias("total_claims"),
+            F.avg("num_claims").alias("mean_claims"),
+        )
+    )
+
+
+def cpc_section_yearly_counts(t) -> DataFrame:
+    """Classified patents per CPC section of their first inventional entry and grant year."""
+    years = t.patent_years.select("patent_id", "year")
+    return (
+        t.patent_classifications.select("patent_id", "cpc_section")
+        .join(years, "patent_id")
+        .groupBy("cpc_section", "year")
+        .agg(F.count(F.lit(1)).alias("patent_count"))
+    )
