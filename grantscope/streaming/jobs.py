@@ -173,7 +173,7 @@ def start_patents_upsert(spark: SparkSession, grant_lines: DataFrame, abstract_l
         fresh = fresh.persist()
         try:
             for kind, log in logs.items():
-                log.write(fresh.where(F.col("stream") == kind).drop("stream"), batch_id)
+                log.write(fresh.where(F.col("stream") == kind).drop("stream"), batch_id, partition_by="bucket")
             touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
             if touched:
                 _rewrite_buckets(spark, logs, batch_id, touched, table_dir)
