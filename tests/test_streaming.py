@@ -81,3 +81,20 @@ def test_patents_upsert(spark, sf001, feed):
     got = streaming.read_patents(spark, state)
     assert got.count() == got.select("patent_id").distinct().count()
     assert_same(got, CleanTables(Extracts(spark, sf001)).patents.toPandas())
+
+
+def test_incremental_warehouse_load(spark, sf001, feed):
+    from grantscope.schemas import EXTRACT_NAMES, WAREHOUSE
+    from grantscope.streaming import warehouse_load
+
+    wave, streams, state = feed(list(EXTRACT_NAMES))
+    _run_twice(wave, lambda: warehouse_load.start_warehouse_load(spark, streams(), state))
+    partial = {t: warehouse_load.read_table(spark, state, t).count() for t in WAREHOUSE}
+    warehouse_load.finish_warehouse_load(spark, state)
+    clean = CleanTables(Extracts(spark, sf001))
+    for name in WAREHOUSE:
+        got = warehouse_load.read_table(spark, state, name)
+        assert partial[name] <= got.count()
+        assert_same(got, clean.table(name).toPandas())
+    links = warehouse_load.read_table(spark, state, "patent_inventors")
+    assert links.join(warehouse_load.read_table(spark, state, "inventors"), "inventor_id", "left_anti").isEmpty()
