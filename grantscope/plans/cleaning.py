@@ -208,12 +208,11 @@ class CleanTables:
     @cached_property
     def patent_inventors(self) -> DataFrame:
         """One link per patent and inventor; the first mention sets the position."""
-        first = first_by(
-            self.counted_inventor_mentions, ["patent_id", "inventor_id"], "line_no", ["inventor_sequence"]
-        )
-        return _conform(
-            first.withColumn("inventor_sequence", parse_integer_text("inventor_sequence")), PATENT_INVENTORS
+        mentions = self.counted_inventor_mentions.select(
+            "patent_id", "inventor_id", "line_no", parse_integer_text("inventor_sequence").alias("inventor_sequence")
         )
+        first = first_by(mentions, ["patent_id", "inventor_id"], "line_no", ["inventor_sequence"])
+        return _conform(first, PATENT_INVENTORS)
 
     # ---------------------------------------------------------------- companies
     @cached_property
@@ -245,12 +244,11 @@ class CleanTables:
     @cached_property
     def patent_companies(self) -> DataFrame:
         """One link per patent and company; positions are not renumbered."""
-        first = first_by(
-            self.counted_assignee_mentions, ["patent_id", "company_id"], "line_no", ["assignee_sequence"]
-        )
-        return _conform(
-            first.withColumn("assignee_sequence", parse_integer_text("assignee_sequence")), PATENT_COMPANIES
+        mentions = self.counted_assignee_mentions.select(
+            "patent_id", "company_id", "line_no", parse_integer_text("assignee_sequence").alias("assignee_sequence")
         )
+        first = first_by(mentions, ["patent_id", "company_id"], "line_no", ["assignee_sequence"])
+        return _conform(first, PATENT_COMPANIES)
 
     # ------------------------------------------------------------ classifications
     @cached_property

@@ -244,3 +244,19 @@ def export_clean_csv(spark: SparkSession, source_dir: str, out_dir: str) -> Data
         df = base.patents if name == "patents" else clean.table(name)
         rows.append((name, write_csv(df, f"{out_dir.rstrip('/')}/{name}", name)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def register_tables(spark: SparkSession, warehouse_dir: str, database: str = "patents_warehouse") -> list[str]:
+    """Make the stored tables queryable by name as catalog tables over their folders.
+
+    Tables already registered are left as they are.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for name, schema in WAREHOUSE.items():
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        location = f"{warehouse_dir.rstrip('/')}/{name}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet "
+                  f"LOCATION '{location}'")
+        names.append(f"{database}.{name}")
+    return names
