@@ -1,10 +1,15 @@
 """Runnable jobs: each takes a session and the folder holding the raw extracts.
 
-These are the entry points a scheduler or a notebook calls.  Each builds the
-clean tables lazily from the extracts in ``source_dir`` (one Parquet file per
+These are the entry points a scheduler or a notebook calls.  Each builds on
+the clean tables of the extracts in ``source_dir`` (one Parquet file per
 extract, named after it) and returns the job's result as a DataFrame.  Jobs
 that write (loads, exports, layouts) write under a fresh folder inside the
 shared folder named by ``spark.checkpoint.dir``.
+
+The clean tables of a drop are lazy DataFrames built once per Spark
+application and shared by later jobs on the same drop, so each job only adds
+its own steps to plans that are already analysed.  A drop folder is treated
+as immutable; after replacing its files in place call :func:`forget_drop`.
 """
 
 from __future__ import annotations
@@ -18,8 +23,24 @@ from grantscope.session import new_run_dir
 from grantscope.sources.extracts import Extracts, read_side_table
 
 
+_DROPS: dict[tuple[str, str], CleanTables] = {}
+
+
+def _drop_key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, source_dir.rstrip("/")
+
+
 def clean_tables(spark: SparkSession, source_dir: str) -> CleanTables:
-    return CleanTables(Extracts(spark, source_dir))
+    """The (lazy) clean tables of one drop, shared by the jobs of this application."""
+    key = _drop_key(spark, source_dir)
+    if key not in _DROPS:
+        _DROPS[key] = CleanTables(Extracts(spark, source_dir))
+    return _DROPS[key]
+
+
+def forget_drop(spark: SparkSession, source_dir: str) -> None:
+    """Drop the shared plans of ``source_dir`` so the next job reads its files afresh."""
+    _DROPS.pop(_drop_key(spark, source_dir), None)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -214,11 +235,11 @@ def country_sector_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- validation
 def extract_missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validation.missing_profile(Extracts(spark, source_dir))
+    return validation.missing_profile(clean_tables(spark, source_dir).extracts)
 
 
 def grant_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validation.grant_type_violations(Extracts(spark, source_dir))
+    return validation.grant_type_violations(clean_tables(spark, source_dir).extracts)
 
 
 def link_key_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,7 +247,7 @@ def link_key_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validation.orphan_rows(Extracts(spark, source_dir))
+    return validation.orphan_rows(clean_tables(spark, source_dir).extracts)
 
 
 # ---------------------------------------------------------------- loading and layout
