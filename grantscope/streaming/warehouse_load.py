@@ -153,10 +153,7 @@ OPEN_SCHEMAS = {
     "assignee_mentions": ASG_MENTION,
     "inventor_links": "patent_id string, inventor_id string, line_no bigint, inventor_sequence string",
     "company_links": "patent_id string, company_id string, line_no bigint, assignee_sequence string",
-    "patents": "patent_id string",
-    "classifications": "patent_id string",
 }
-REJECTS = "table_name string, patent_id string, entity_id string, detail string, reason string"
 
 
 def _schema(ddl: str) -> StructType:
