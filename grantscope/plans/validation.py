@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions import is_integer_text, is_missing, nullify_missing, parse_iso_date, strip_blanks
-from grantscope.schemas import EXTRACT_COLUMNS, EXTRACT_NAMES, KEY_WIDTHS
+from grantscope.schemas import EXTRACT_NAMES, KEY_WIDTHS
 from grantscope.sources.extracts import Extracts
 
 DEPENDENT_EXTRACTS = (
@@ -29,7 +29,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def missing_profile(extracts: Extracts, names=EXTRACT_NAMES) -> DataFrame:
-    """Per extract and column: lines, missing values and distinct present values.
+    """Per extract and column (every column the file carries but ``line_no``):
+    lines, missing values and distinct present values.
 
     Each extract is unpivoted to ``(column_name, value)`` and aggregated once;
     the distinct count is planned as a pre-aggregation on ``(column, value)``,
@@ -37,8 +38,9 @@ def missing_profile(extracts: Extracts, names=EXTRACT_NAMES) -> DataFrame:
     """
     frames = []
     for name in names:
-        df = extracts[name]
-        cols = list(EXTRACT_COLUMNS[name])
+        extracts.require(name)
+        df = extracts.as_stored(name)
+        cols = [c for c in df.columns if c != "line_no"]
         long = df.select(*cols).unpivot([], cols, "column_name", "value")
         frames.append(
             long.groupBy("column_name").agg(

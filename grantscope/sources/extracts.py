@@ -50,6 +50,17 @@ class Extracts:
             raise KeyError(name)
         return getattr(self, name)
 
+    def require(self, name: str) -> None:
+        """Fail with :class:`MissingColumnError` when the extract lacks a required column."""
+        self[name]
+
+    def as_stored(self, name: str) -> DataFrame:
+        """Every column the extract file carries, as text, with ``line_no``."""
+        raw = self.spark.read.parquet(extract_path(self.source_dir, name))
+        return raw.select(
+            *[(F.col(c).cast("long") if c == "line_no" else F.col(c).cast("string")).alias(c) for c in raw.columns]
+        )
+
     @cached_property
     def patent_grants(self) -> DataFrame:
         return read_extract(self.spark, self.source_dir, "patent_grants")

@@ -159,3 +159,16 @@ def test_queries_on_edges(spark, drop):
 ])
 def test_edges_match_sql(spark, drop, name):
     assert_same(getattr(jobs, name)(spark, drop), duck(drop, name))
+
+
+def test_profile_fails_without_a_required_column(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from grantscope.sources.extracts import MissingColumnError
+
+    d = str(tmp_path)
+    pq.write_table(pa.table({"line_no": pa.array([1], pa.int64()), "patent_id": ["p"]}),
+                   f"{d}/patent_grants.parquet")
+    with pytest.raises(MissingColumnError, match="patent_date"):
+        jobs.extract_missing_profile(spark, d)
