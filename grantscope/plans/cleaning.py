@@ -55,6 +55,60 @@ def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def typed_grant_lines(raw: DataFrame) -> DataFrame:
+    """Grant-extract lines with typed values (missing values as NULL).
+
+    Text is cleaned in one projection and parsed in the next, so each parsed
+    value is computed from a column rather than from a repeated copy of the
+    cleaning expression.  Works on batch and streaming DataFrames alike.
+    """
+    g = raw.select(
+        "line_no",
+        nullify_missing("patent_id").alias("patent_id"),
+        nullify_missing("patent_title").alias("title"),
+        nullify_missing("patent_date").alias("_date_text"),
+        nullify_missing("patent_type").alias("patent_type"),
+        nullify_missing("num_claims").alias("_claims_text"),
+        "withdrawn",
+    )
+    dated = g.withColumn("grant_date", parse_iso_date("_date_text"))
+    return dated.select(
+        "line_no", "patent_id", "title", "grant_date", F.year("grant_date").alias("year"), "patent_type",
+        parse_integer_text("_claims_text").alias("num_claims"), parse_flag("withdrawn").alias("withdrawn"),
+    )
+
+
+def in_year_window(grants: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """Typed grant lines that can decide a patent: an id and a grant year in the window."""
+    return grants.where(F.col("patent_id").isNotNull() & F.col("year").between(first_year, last_year))
+
+
+def typed_inventor_mentions(raw: DataFrame) -> DataFrame:
+    """Inventor-mention lines with missing values as NULL (patent ids kept verbatim)."""
+    return raw.select(
+        "line_no",
+        "patent_id",
+        nullify_missing("inventor_id").alias("inventor_id"),
+        nullify_missing("inventor_sequence").alias("inventor_sequence"),
+        nullify_missing("disambig_inventor_name_first").alias("first_name"),
+        nullify_missing("disambig_inventor_name_last").alias("last_name"),
+        nullify_missing("location_id").alias("location_id"),
+    )
+
+
+def named_assignee_mentions(raw: DataFrame) -> DataFrame:
+    """Assignee-mention lines with an assignee id and an organisation name."""
+    return raw.select(
+        "line_no",
+        "patent_id",
+        nullify_missing("assignee_id").alias("company_id"),
+        nullify_missing("assignee_sequence").alias("assignee_sequence"),
+        nullify_missing("disambig_assignee_organization").alias("name"),
+        nullify_missing("assignee_type").alias("assignee_type"),
+        nullify_missing("location_id").alias("location_id"),
+    ).where(F.col("company_id").isNotNull() & F.col("name").isNotNull())
+
+
 class CleanTables:
     """The six warehouse tables (plus locations) derived from raw extracts."""
 
@@ -71,34 +125,13 @@ class CleanTables:
     # ------------------------------------------------------------------ patents
     @cached_property
     def grant_lines(self) -> DataFrame:
-        """Grant lines with typed values (missing values as NULL).
-
-        Text is cleaned in one projection and parsed in the next, so each
-        parsed value is computed from a column rather than from a repeated
-        copy of the cleaning expression.
-        """
-        g = self.extracts.patent_grants.select(
-            "line_no",
-            nullify_missing("patent_id").alias("patent_id"),
-            nullify_missing("patent_title").alias("title"),
-            nullify_missing("patent_date").alias("_date_text"),
-            nullify_missing("patent_type").alias("patent_type"),
-            nullify_missing("num_claims").alias("_claims_text"),
-            "withdrawn",
-        )
-        dated = g.withColumn("grant_date", parse_iso_date("_date_text"))
-        return dated.select(
-            "line_no", "patent_id", "title", "grant_date", F.year("grant_date").alias("year"), "patent_type",
-            parse_integer_text("_claims_text").alias("num_claims"), parse_flag("withdrawn").alias("withdrawn"),
-        )
+        """Grant lines with typed values (missing values as NULL)."""
+        return typed_grant_lines(self.extracts.patent_grants)
 
     @cached_property
     def grant_decisions(self) -> DataFrame:
         """Per patent id, its first grant line dated within the year window."""
-        in_window = self.grant_lines.where(
-            F.col("patent_id").isNotNull() & F.col("year").between(self.first_year, self.last_year)
-        )
-        return first_by(in_window, ["patent_id"], "line_no")
+        return first_by(in_year_window(self.grant_lines, self.first_year, self.last_year), ["patent_id"], "line_no")
 
     @cached_property
     def patent_core(self) -> DataFrame:
@@ -118,9 +151,7 @@ class CleanTables:
         """
         if self._kept_override is not None:
             return self._kept_override.select("patent_id")
-        lines = self.grant_lines.where(
-            F.col("patent_id").isNotNull() & F.col("year").between(self.first_year, self.last_year)
-        )
+        lines = in_year_window(self.grant_lines, self.first_year, self.last_year)
         packed = F.col("line_no") * 2 + F.when(F.col("title").isNull(), 1).otherwise(0)
         first = lines.groupBy("patent_id").agg(F.min(packed).alias("_first"))
         return first.where(F.pmod(F.col("_first"), F.lit(2)) == 0).select("patent_id")
@@ -128,9 +159,8 @@ class CleanTables:
     @cached_property
     def patent_years(self) -> DataFrame:
         """Kept patents with only their grant year and type (narrow, for counting)."""
-        in_window = self.grant_lines.where(
-            F.col("patent_id").isNotNull() & F.col("year").between(self.first_year, self.last_year)
-        ).withColumn("has_title", F.col("title").isNotNull())
+        in_window = in_year_window(self.grant_lines, self.first_year, self.last_year).withColumn(
+            "has_title", F.col("title").isNotNull())
         first = first_by(in_window, ["patent_id"], "line_no", ["has_title", "year", "patent_type"])
         return first.where(F.col("has_title")).select("patent_id", "year", "patent_type")
 
@@ -178,15 +208,7 @@ class CleanTables:
     @cached_property
     def inventor_mention_lines(self) -> DataFrame:
         """Inventor mentions on kept patents (ids matched exactly)."""
-        m = self.extracts.inventor_mentions.select(
-            "line_no",
-            "patent_id",
-            nullify_missing("inventor_id").alias("inventor_id"),
-            nullify_missing("inventor_sequence").alias("inventor_sequence"),
-            nullify_missing("disambig_inventor_name_first").alias("first_name"),
-            nullify_missing("disambig_inventor_name_last").alias("last_name"),
-            nullify_missing("location_id").alias("location_id"),
-        )
+        m = typed_inventor_mentions(self.extracts.inventor_mentions)
         return m.join(self.kept_patent_ids, "patent_id", "left_semi")
 
     @cached_property
@@ -218,15 +240,7 @@ class CleanTables:
     @cached_property
     def counted_assignee_mentions(self) -> DataFrame:
         """Named assignee mentions on kept patents."""
-        m = self.extracts.assignee_mentions.select(
-            "line_no",
-            "patent_id",
-            nullify_missing("assignee_id").alias("company_id"),
-            nullify_missing("assignee_sequence").alias("assignee_sequence"),
-            nullify_missing("disambig_assignee_organization").alias("name"),
-            nullify_missing("assignee_type").alias("assignee_type"),
-            nullify_missing("location_id").alias("location_id"),
-        ).where(F.col("company_id").isNotNull() & F.col("name").isNotNull())
+        m = named_assignee_mentions(self.extracts.assignee_mentions)
         return m.join(self.kept_patent_ids, "patent_id", "left_semi")
 
     @cached_property

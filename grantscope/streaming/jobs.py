@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grantscope.functions import nullify_missing, parse_flag, parse_integer_text, parse_iso_date
-from grantscope.plans.cleaning import FIRST_YEAR, LAST_YEAR
+from grantscope.functions import nullify_missing, parse_integer_text, parse_iso_date
+from grantscope.plans.cleaning import in_year_window, typed_grant_lines
 from grantscope.schemas import PATENT_INVENTORS, PATENTS
 from grantscope.sources.storage import exists
 from grantscope.streaming.first_arrivals import BatchLog, HighWaterMarks, first_line_per_key, new_keys
@@ -47,19 +47,9 @@ def _start(emitted: DataFrame, sink, state_dir: str, available_now: bool = True)
 
 def _grant_decisions(grant_lines: DataFrame) -> DataFrame:
     """Per patent id, the first grant line dated within the window, with its typed fields."""
-    grant_date = parse_iso_date(nullify_missing("patent_date"))
-    typed = grant_lines.select(
-        "line_no",
-        nullify_missing("patent_id").alias("patent_id"),
-        nullify_missing("patent_title").alias("title"),
-        grant_date.alias("grant_date"),
-        F.year(grant_date).alias("year"),
-        nullify_missing("patent_type").alias("patent_type"),
-        parse_integer_text(nullify_missing("num_claims")).alias("num_claims"),
-        parse_flag("withdrawn").alias("withdrawn"),
-    ).where(F.col("patent_id").isNotNull() & F.col("year").between(FIRST_YEAR, LAST_YEAR))
     return first_line_per_key(
-        typed, ["patent_id"], ["title", "grant_date", "year", "patent_type", "num_claims", "withdrawn"]
+        in_year_window(typed_grant_lines(grant_lines)), ["patent_id"],
+        ["title", "grant_date", "year", "patent_type", "num_claims", "withdrawn"],
     )
 
 

@@ -47,14 +47,18 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from grantscope.functions import (
     full_name,
     nullify_missing,
-    parse_flag,
     parse_integer_text,
     parse_integral_number,
     parse_iso_date,
     parse_number,
     strip_blanks,
 )
-from grantscope.plans.cleaning import FIRST_YEAR, LAST_YEAR
+from grantscope.plans.cleaning import (
+    in_year_window,
+    named_assignee_mentions,
+    typed_grant_lines,
+    typed_inventor_mentions,
+)
 from grantscope.schemas import EXTRACT_NAMES, WAREHOUSE, extract_schema
 from grantscope.sources.storage import exists
 
@@ -114,19 +118,6 @@ class _Store:
 
 
 # ------------------------------------------------------------------ line parsing
-def _grants(lines: DataFrame) -> DataFrame:
-    g = lines.select(
-        "line_no",
-        nullify_missing("patent_id").alias("patent_id"),
-        nullify_missing("patent_title").alias("title"),
-        parse_iso_date(nullify_missing("patent_date")).alias("grant_date"),
-        nullify_missing("patent_type").alias("patent_type"),
-        parse_integer_text(nullify_missing("num_claims")).alias("num_claims"),
-        parse_flag("withdrawn").alias("withdrawn"),
-    ).withColumn("year", F.year("grant_date"))
-    return g.where(F.col("patent_id").isNotNull() & F.col("year").between(FIRST_YEAR, LAST_YEAR))
-
-
 def _first(df: DataFrame, keys: list[str]) -> DataFrame:
     others = [c for c in df.columns if c not in keys and c != "line_no"]
     packed = F.min(F.struct("line_no", *others)).alias("_f")
@@ -163,7 +154,7 @@ def _schema(ddl: str) -> StructType:
 def _new_first_lines(lines: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """First line per key among this batch's lines, for each keyed log."""
     out = {}
-    out["decisions"] = _first(_grants(lines["patent_grants"]), ["patent_id"])
+    out["decisions"] = _first(in_year_window(typed_grant_lines(lines["patent_grants"])), ["patent_id"])
     out["abstracts"] = _first(lines["patent_abstracts"].select(
         "line_no", nullify_missing("patent_id").alias("patent_id"),
         nullify_missing("patent_abstract").alias("abstract")).where(F.col("patent_id").isNotNull()), ["patent_id"])
@@ -306,23 +297,12 @@ def advance(spark: SparkSession, state_dir: str, batch_id: int, lines: dict[str,
 
 
 def _inventor_mentions(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        "patent_id", "line_no", nullify_missing("inventor_id").alias("inventor_id"),
-        nullify_missing("inventor_sequence").alias("inventor_sequence"),
-        nullify_missing("disambig_inventor_name_first").alias("first_name"),
-        nullify_missing("disambig_inventor_name_last").alias("last_name"),
-        nullify_missing("location_id").alias("location_id"),
-    ).where(F.col("inventor_id").isNotNull())
+    return typed_inventor_mentions(lines).where(F.col("inventor_id").isNotNull()).select(
+        *StructType.fromDDL(INV_MENTION).names)
 
 
 def _assignee_mentions(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        "patent_id", "line_no", nullify_missing("assignee_id").alias("company_id"),
-        nullify_missing("assignee_sequence").alias("assignee_sequence"),
-        nullify_missing("disambig_assignee_organization").alias("name"),
-        nullify_missing("assignee_type").alias("assignee_type"),
-        nullify_missing("location_id").alias("location_id"),
-    ).where(F.col("company_id").isNotNull() & F.col("name").isNotNull())
+    return named_assignee_mentions(lines).select(*StructType.fromDDL(ASG_MENTION).names)
 
 
 def _inventor_row(ready: DataFrame, locations: DataFrame) -> DataFrame:
