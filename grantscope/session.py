@@ -63,3 +63,46 @@ def ship_code_to_workers() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(grantscope)
+
+
+# Target bytes per shuffle partition after map-side aggregation; AQE merges
+# smaller ones, so the initial count only has to be large enough for the
+# biggest shuffle.
+SHUFFLE_PARTITION_BYTES = 200 * 1024 * 1024
+# Share of the input bytes the largest shuffle carries: jobs project a few
+# id columns and pre-aggregate before shuffling.
+SHUFFLE_SHARE = 0.5
+MIN_SHUFFLE_PARTITIONS = 64
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def shuffle_partitions_for(input_bytes: int) -> int:
+    """Initial shuffle partition count for jobs reading ``input_bytes`` of extracts."""
+    wanted = -(-int(input_bytes * SHUFFLE_SHARE) // SHUFFLE_PARTITION_BYTES)
+    return max(MIN_SHUFFLE_PARTITIONS, min(MAX_SHUFFLE_PARTITIONS, wanted))
+
+
+def input_bytes(spark: SparkSession, source_dir: str) -> int:
+    """Bytes stored under ``source_dir``, from the file system's content summary."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def size_for_input(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """Set shuffle and scan partition sizes for the drop in ``source_dir``; returns what was set.
+
+    Scans split files into 256 MB pieces; shuffles start with enough partitions
+    for about 200 MB each of the largest shuffle, and adaptive execution merges
+    the small ones and splits skewed ones.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes(spark, source_dir))),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
