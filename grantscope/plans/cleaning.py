@@ -146,7 +146,7 @@ class CleanTables:
 
         The deciding line's title flag rides in the low bit of its line
         number (``2 * line_no + missing_title``), so ``min`` of that long
-        picks the first in-window line and carries its verdict.  Only ids and
+        picks the first in-window line and carries its outcome.  Only ids and
         longs are shuffled, never titles.
         """
         if self._kept_override is not None:

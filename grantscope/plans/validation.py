@@ -2,7 +2,7 @@
 
 These jobs explain what the cleaning jobs drop and why, so a data team can
 audit a load.  All run as ordinary scans and aggregations; none collects
-rows to the driver.
+rows to the Spark driver.
 """
 
 from __future__ import annotations
