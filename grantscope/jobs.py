@@ -315,3 +315,11 @@ def claims_by_type_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cpc_section_yearly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.cpc_section_yearly_counts(clean_tables(spark, source_dir))
+
+
+def inventor_team_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.inventor_team_sizes(clean_tables(spark, source_dir))
+
+
+def new_inventors_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.new_inventors_by_year(clean_tables(spark, source_dir))

@@ -201,3 +201,23 @@ def cpc_section_yearly_counts(t) -> DataFrame:
         .groupBy("cpc_section", "year")
         .agg(F.count(F.lit(1)).alias("patent_count"))
     )
+
+
+def inventor_team_sizes(t) -> DataFrame:
+    """Patents per grant year and team size (linked inventors; 0 for patents with none)."""
+    sizes = t.patent_inventors.groupBy("patent_id").agg(F.count(F.lit(1)).alias("team_size"))
+    per_patent = t.patent_years.select("patent_id", "year").join(sizes, "patent_id", "left")
+    return per_patent.groupBy("year", F.coalesce(F.col("team_size"), F.lit(0)).cast("int").alias("team_size")).agg(
+        F.count(F.lit(1)).alias("patent_count"))
+
+
+def new_inventors_by_year(t) -> DataFrame:
+    """Per grant year: inventors active that year and those whose first patent falls in it."""
+    linked = t.patent_inventors.select("patent_id", "inventor_id").join(
+        t.patent_years.select("patent_id", "year"), "patent_id")
+    active = linked.groupBy("year").agg(F.count_distinct("inventor_id").alias("active_inventors"))
+    first = linked.groupBy("inventor_id").agg(F.min("year").alias("year")).groupBy("year").agg(
+        F.count(F.lit(1)).alias("new_inventors"))
+    return active.join(first, "year", "left").select(
+        "year", F.coalesce(F.col("new_inventors"), F.lit(0)).cast("long").alias("new_inventors"),
+        "active_inventors")
