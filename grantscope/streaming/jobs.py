@@ -35,14 +35,33 @@ from grantscope.streaming.first_arrivals import BatchLog, HighWaterMarks, first_
 DEFAULT_BUCKETS = 16
 
 
-def _start(emitted: DataFrame, sink, state_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a streaming query whose stateful operators use ``state_partitions`` partitions.
+
+    The count is fixed by the first run and kept in the checkpoint; choose it
+    for the number of keys the state will hold, not for the session's batch
+    jobs.  The session setting is only changed while the query is created.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _start(emitted: DataFrame, sink, state_dir: str, available_now: bool = True,
+           state_partitions: int | None = None) -> StreamingQuery:
     writer = (
         emitted.writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state_partitions(writer, emitted.sparkSession, state_partitions)
 
 
 def _grant_decisions(grant_lines: DataFrame) -> DataFrame:
@@ -55,7 +74,7 @@ def _grant_decisions(grant_lines: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ yearly counts
 def start_yearly_trends(spark: SparkSession, grant_lines: DataFrame, state_dir: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Keep ``(year, patent_type) -> patents`` current; read it with :func:`read_yearly_trends`."""
     state_dir = state_dir.rstrip("/")
     marks = HighWaterMarks(spark, f"{state_dir}/marks")
@@ -74,7 +93,7 @@ def start_yearly_trends(spark: SparkSession, grant_lines: DataFrame, state_dir:
         snapshots.write(snapshot.coalesce(1), batch_id)
         marks.record(batch, "grants", "line_no", batch_id)
 
-    return _start(_grant_decisions(grant_lines), sink, state_dir, available_now)
+    return _start(_grant_decisions(grant_lines), sink, state_dir, available_now, state_partitions)
 
 
 def read_yearly_trends(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -95,7 +114,8 @@ def read_yearly_trends(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ inventor links
 def start_inventor_links(spark: SparkSession, mention_lines: DataFrame, kept_patent_ids: DataFrame,
-                         state_dir: str, available_now: bool = True) -> StreamingQuery:
+                         state_dir: str, available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Maintain the patent-inventor link table from streaming inventor mentions.
 
     ``kept_patent_ids`` is the finished patents table (static); mentions on
@@ -121,7 +141,7 @@ def start_inventor_links(spark: SparkSession, mention_lines: DataFrame, kept_pat
         ), batch_id)
         marks.record(batch, "mentions", "line_no", batch_id)
 
-    return _start(emitted, sink, state_dir, available_now)
+    return _start(emitted, sink, state_dir, available_now, state_partitions)
 
 
 def read_inventor_links(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -138,7 +158,7 @@ def _bucket(buckets: int):
 
 def start_patents_upsert(spark: SparkSession, grant_lines: DataFrame, abstract_lines: DataFrame,
                          application_lines: DataFrame, state_dir: str, buckets: int = DEFAULT_BUCKETS,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Merge arriving grant, abstract and application lines into the stored patents table."""
     state_dir = state_dir.rstrip("/")
     marks = HighWaterMarks(spark, f"{state_dir}/marks")
@@ -173,7 +193,7 @@ def start_patents_upsert(spark: SparkSession, grant_lines: DataFrame, abstract_l
 
     emitted = grants.unionByName(_as_stream_rows(abstracts, "abstract")).unionByName(
         _as_stream_rows(applications, "application"))
-    return _start(emitted, sink, state_dir, available_now)
+    return _start(emitted, sink, state_dir, available_now, state_partitions)
 
 
 def _as_stream_rows(first: DataFrame, kind: str) -> DataFrame:

@@ -61,6 +61,7 @@ from grantscope.plans.cleaning import (
 )
 from grantscope.schemas import EXTRACT_NAMES, WAREHOUSE, extract_schema
 from grantscope.sources.storage import exists
+from grantscope.streaming.jobs import start_with_state_partitions
 
 TABLES = tuple(WAREHOUSE)
 
@@ -343,7 +344,7 @@ def _split(batch: DataFrame) -> dict[str, DataFrame]:
 
 
 def start_warehouse_load(spark: SparkSession, streams: dict[str, DataFrame], state_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, batch_partitions: int | None = None) -> StreamingQuery:
     """Run :func:`advance` for every micro-batch of the eight extract streams."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         cached = batch.persist()
@@ -355,7 +356,7 @@ def start_warehouse_load(spark: SparkSession, streams: dict[str, DataFrame], sta
     writer = (_tagged_union(streams).writeStream.foreachBatch(sink)
               .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_with_state_partitions(writer, spark, batch_partitions)
 
 
 def finish_warehouse_load(spark: SparkSession, state_dir: str) -> None:
