@@ -88,10 +88,20 @@ def test_incremental_warehouse_load(spark, sf001, feed):
     from grantscope.streaming import warehouse_load
 
     wave, streams, state = feed(list(EXTRACT_NAMES))
-    _run_twice(wave, lambda: warehouse_load.start_warehouse_load(spark, streams(), state))
+    clean = CleanTables(Extracts(spark, sf001))
+    wave(True)
+    warehouse_load.start_warehouse_load(spark, streams(), state).awaitTermination()
+    early_rows = {}
+    for name in WAREHOUSE:
+        early = warehouse_load.read_table(spark, state, name)
+        # Rows written while input is still arriving are already final.
+        assert early.exceptAll(clean.table(name)).isEmpty(), name
+        early_rows[name] = early.count()
+    assert early_rows["patents"] > 0 and early_rows["patent_inventors"] > 0
+    wave(False)
+    warehouse_load.start_warehouse_load(spark, streams(), state).awaitTermination()
     partial = {t: warehouse_load.read_table(spark, state, t).count() for t in WAREHOUSE}
     warehouse_load.finish_warehouse_load(spark, state)
-    clean = CleanTables(Extracts(spark, sf001))
     for name in WAREHOUSE:
         got = warehouse_load.read_table(spark, state, name)
         assert partial[name] <= got.count()
