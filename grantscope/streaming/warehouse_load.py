@@ -191,6 +191,22 @@ def _key_of(name: str) -> str:
 def advance(spark: SparkSession, state_dir: str, batch_id: int, lines: dict[str, DataFrame],
             complete: bool = False) -> None:
     """Apply one batch of new lines (possibly none) and write every final row."""
+    held: list[DataFrame] = []
+
+    def hold(df: DataFrame) -> DataFrame:
+        """Keep a result that feeds two writes of this step (recomputable if lost)."""
+        held.append(df.persist())
+        return held[-1]
+
+    try:
+        _advance(spark, state_dir, batch_id, lines, complete, hold)
+    finally:
+        for df in held:
+            df.unpersist()
+
+
+def _advance(spark: SparkSession, state_dir: str, batch_id: int, lines: dict[str, DataFrame], complete: bool,
+             hold) -> None:
     store = _Store(spark, state_dir)
     logs: dict[str, DataFrame] = {}
     for name, fresh in _new_first_lines(lines).items():
@@ -240,6 +256,7 @@ def advance(spark: SparkSession, state_dir: str, batch_id: int, lines: dict[str,
         mentions = mentions.join(dropped, "patent_id", "left_anti")
         if complete:
             mentions = mentions.join(kept.select("patent_id"), "patent_id", "left_semi")
+        mentions = hold(mentions)
         status = mentions.join(kept.select("patent_id", F.lit(True).alias("_kept")), "patent_id", "left")
         per_key = status.groupBy(key).agg(
             F.min(F.when(F.col("_kept"), F.struct("line_no", *[c for c in mentions.columns
@@ -251,7 +268,7 @@ def advance(spark: SparkSession, state_dir: str, batch_id: int, lines: dict[str,
         located = ready.join(locations.select("location_id", F.lit(True).alias("_loc")), "location_id", "left")
         if not complete:
             located = located.where(F.col("location_id").isNull() | F.col("_loc").isNotNull())
-        new_rows = to_row(located.drop("_loc"), locations)
+        new_rows = hold(to_row(located.drop("_loc"), locations))
         store.write("tables", table, new_rows, batch_id)
         store.write("open", open_name, mentions.join(new_rows.select(key), key, "left_anti")
                     .select(*_schema(ddl).names), batch_id)
@@ -268,7 +285,9 @@ def advance(spark: SparkSession, state_dir: str, batch_id: int, lines: dict[str,
                                      "patent_id", "left_anti")
         if complete:
             candidates = candidates.join(kept.select("patent_id"), "patent_id", "left_semi")
-        ready_links = candidates.join(patents_now, "patent_id", "left_semi").join(entities_now, key, "left_semi")
+        candidates = hold(candidates)
+        ready_links = hold(
+            candidates.join(patents_now, "patent_id", "left_semi").join(entities_now, key, "left_semi"))
         link_rows = ready_links.select("patent_id", key, parse_integer_text(seq).alias(seq))
         store.write("tables", link_table, link_rows, batch_id)
         store.write("open", link_name, candidates.join(ready_links.select("patent_id", key),
