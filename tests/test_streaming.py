@@ -108,3 +108,36 @@ def test_incremental_warehouse_load(spark, sf001, feed):
         assert_same(got, clean.table(name).toPandas())
     links = warehouse_load.read_table(spark, state, "patent_inventors")
     assert links.join(warehouse_load.read_table(spark, state, "inventors"), "inventor_id", "left_anti").isEmpty()
+
+
+def _forget_last_commit(state):
+    commits = f"{state}/checkpoint/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    return last
+
+
+def test_replayed_batches_change_nothing(spark, sf001, feed):
+    wave, streams, state = feed(["patent_grants", "patent_abstracts", "patent_applications"])
+    wave(True)
+    wave(False)
+
+    def start_both():
+        s = streams()
+        streaming.start_patents_upsert(spark, s["patent_grants"], s["patent_abstracts"],
+                                       s["patent_applications"], f"{state}/patents", buckets=8).awaitTermination()
+        streaming.start_yearly_trends(spark, s["patent_grants"], f"{state}/yearly").awaitTermination()
+
+    start_both()
+    patents_before = streaming.read_patents(spark, f"{state}/patents").collect()
+    yearly_before = streaming.read_yearly_trends(spark, f"{state}/yearly").collect()
+    # As if the process died after the sinks wrote but before Spark recorded the batches.
+    replayed = {name: _forget_last_commit(f"{state}/{name}") for name in ("patents", "yearly")}
+    start_both()
+    for name, batch in replayed.items():
+        assert os.path.exists(f"{state}/{name}/checkpoint/commits/{batch}")
+    assert sorted(streaming.read_patents(spark, f"{state}/patents").collect(), key=str) == sorted(
+        patents_before, key=str)
+    assert streaming.read_yearly_trends(spark, f"{state}/yearly").collect() == yearly_before
