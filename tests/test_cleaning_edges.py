@@ -172,3 +172,17 @@ def test_profile_fails_without_a_required_column(spark, tmp_path):
                    f"{d}/patent_grants.parquet")
     with pytest.raises(MissingColumnError, match="patent_date"):
         jobs.extract_missing_profile(spark, d)
+
+
+def test_others_slice_exists_with_few_countries(spark, drop):
+    rows = [tuple(r) for r in jobs.top_with_others(spark, drop).collect()]
+    assert rows == [("JP", 1, 50.0), ("US", 1, 50.0), ("Others", 0, 0.0)]
+
+
+def test_growth_skips_missing_years(spark, drop):
+    rows = jobs.yoy_growth(spark, drop).collect()
+    years = [r.year for r in rows]
+    assert years == sorted(years) and 2001 not in years and len(years) >= 3
+    assert rows[0].growth_pct == 0.0 and rows[0].trend == "Growth"
+    for prev, cur in zip(rows, rows[1:]):
+        assert cur.growth_pct == pytest.approx(100 * (cur.patent_count / prev.patent_count - 1))
