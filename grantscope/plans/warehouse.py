@@ -118,16 +118,18 @@ def extract_line_counts(extracts: Extracts) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, audit: bool = True) -> LoadReport:
+def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, audit: bool = True,
+                   clean: CleanTables | None = None) -> LoadReport:
     """Load the six warehouse tables from the extracts in ``source_dir``.
 
     Parents load first.  The entity and link tables take their kept patents
     from the stored ``patents`` table, so they never recompute the grant
     decisions and always agree with the stored parent.  A link table whose
     parent was loaded by an earlier run is additionally checked against that
-    parent; links without one are refused as ``missing_parent``.
+    parent; links without one are refused as ``missing_parent``.  ``clean``
+    may pass already-built clean tables of the same drop.
     """
-    extracts = Extracts(spark, source_dir)
+    extracts = clean.extracts if clean is not None else Extracts(spark, source_dir)
     stored = StoredTables(spark, warehouse_dir)
     report = LoadReport()
 
@@ -139,7 +141,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, aud
         else:
             report.tables[name] = write_table(df, path, name)
 
-    base = CleanTables(extracts)
+    base = clean if clean is not None else CleanTables(extracts)
     load("patents", base.patents)
     clean = CleanTables(extracts, kept_patent_ids=stored.patents.select("patent_id"))
     load("inventors", clean.inventors)
