@@ -253,16 +253,16 @@ def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loading and layout
 def etl_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the six warehouse tables into a fresh folder; rows per table."""
-    report_ = warehouse.load_warehouse(spark, source_dir, new_run_dir(spark, "warehouse"),
+    loaded = warehouse.load_warehouse(spark, source_dir, new_run_dir(spark, "warehouse"),
                                        clean=clean_tables(spark, source_dir))
-    return report_.table_counts(spark)
+    return loaded.table_counts(spark)
 
 
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read from each extract and written to each table by a fresh load."""
-    report_ = warehouse.load_warehouse(spark, source_dir, new_run_dir(spark, "warehouse"),
+    loaded = warehouse.load_warehouse(spark, source_dir, new_run_dir(spark, "warehouse"),
                                        clean=clean_tables(spark, source_dir))
-    return report_.stage_counts(spark)
+    return loaded.stage_counts(spark)
 
 
 def table_layout(spark: SparkSession, source_dir: str) -> DataFrame:
