@@ -12,10 +12,12 @@ records rows read from each extract and written to each table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from grantscope.plans import queries as q
@@ -119,7 +121,7 @@ def extract_line_counts(extracts: Extracts) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, audit: bool = True,
-                   clean: CleanTables | None = None) -> LoadReport:
+                   clean: CleanTables | None = None, parallel_writes: int = 3) -> LoadReport:
     """Load the six warehouse tables from the extracts in ``source_dir``.
 
     Parents load first.  The entity and link tables take their kept patents
@@ -128,38 +130,52 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, aud
     parent was loaded by an earlier run is additionally checked against that
     parent; links without one are refused as ``missing_parent``.  ``clean``
     may pass already-built clean tables of the same drop.
+
+    Tables that do not depend on each other are written as concurrent Spark
+    jobs (up to ``parallel_writes``): the entity tables and classifications
+    after patents, then the two link tables after their parents.
     """
     extracts = clean.extracts if clean is not None else Extracts(spark, source_dir)
     stored = StoredTables(spark, warehouse_dir)
     report = LoadReport()
+    skipped: set[str] = set()
 
-    def load(name: str, df: DataFrame) -> None:
+    def load(name: str, df: DataFrame) -> int:
         path = stored.path(name)
         if holds_rows(spark, path, WAREHOUSE[name]):
-            report.tables[name] = stored.table(name).count()
-            report.skipped.append(name)
-        else:
-            report.tables[name] = write_table(df, path, name)
+            skipped.add(name)
+            return stored.table(name).count()
+        return write_table(df, path, name)
+
+    inherit = inheritable_thread_target(spark)
+
+    def wave(pool: ThreadPoolExecutor, jobs: dict[str, DataFrame]) -> None:
+        # Each write carries the caller's job group, tags and scheduler settings.
+        futures = {name: pool.submit(inherit(load), name, df) for name, df in jobs.items()}
+        for name, future in futures.items():
+            report.tables[name] = future.result()
 
     base = clean if clean is not None else CleanTables(extracts)
-    load("patents", base.patents)
-    clean = CleanTables(extracts, kept_patent_ids=stored.patents.select("patent_id"))
-    load("inventors", clean.inventors)
-    load("companies", clean.companies)
-
-    rejects: list[DataFrame] = [link_key_rejects(clean).select(
-        F.lit("patent_inventors").alias("table_name"), "patent_id", F.col("inventor_id").alias("entity_id"),
-        F.col("inventor_sequence").alias("detail"), "reason")]
-    for child, (parent, key) in CHILD_PARENTS.items():
-        links = clean.table(child)
-        if parent in report.skipped:
-            parent_keys = stored.table(parent).select(key)
-            rejects.append(links.join(parent_keys, key, "left_anti").select(
-                F.lit(child).alias("table_name"), "patent_id", F.col(key).alias("entity_id"),
-                F.lit(None).cast("string").alias("detail"), F.lit("missing_parent").alias("reason")))
-            links = links.join(parent_keys, key, "left_semi")
-        load(child, links)
-    load("patent_classifications", clean.patent_classifications)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        wave(pool, {"patents": base.patents})
+        clean = CleanTables(extracts, kept_patent_ids=stored.patents.select("patent_id"))
+        rejects: list[DataFrame] = [link_key_rejects(clean).select(
+            F.lit("patent_inventors").alias("table_name"), "patent_id", F.col("inventor_id").alias("entity_id"),
+            F.col("inventor_sequence").alias("detail"), "reason")]
+        wave(pool, {"inventors": clean.inventors, "companies": clean.companies,
+                    "patent_classifications": clean.patent_classifications})
+        links: dict[str, DataFrame] = {}
+        for child, (parent, key) in CHILD_PARENTS.items():
+            table = clean.table(child)
+            if parent in skipped:
+                parent_keys = stored.table(parent).select(key)
+                rejects.append(table.join(parent_keys, key, "left_anti").select(
+                    F.lit(child).alias("table_name"), "patent_id", F.col(key).alias("entity_id"),
+                    F.lit(None).cast("string").alias("detail"), F.lit("missing_parent").alias("reason")))
+                table = table.join(parent_keys, key, "left_semi")
+            links[child] = table
+        wave(pool, links)
+    report.skipped = [name for name in TABLE_ORDER if name in skipped]
     rejects.append(clean.classification_candidates.where(F.col("cpc_group").isNull()).select(
         F.lit("patent_classifications").alias("table_name"), "patent_id", F.lit(None).cast("string").alias(
             "entity_id"), F.lit(None).cast("string").alias("detail"), F.lit("null_key").alias("reason")))
