@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from grantscope.operators.ranking import with_position
 from grantscope.operators.trend import fit_trends, forecast
 from grantscope.plans import queries as q
+from grantscope.plans.concurrent import run_all
 from grantscope.sources.text_files import read_json, write_single_csv, write_single_json
 
 REPORT_TITLE = "Global Patent Intelligence Report"
@@ -120,11 +121,11 @@ REPORT_FILES = {
 def export_report_csvs(spark: SparkSession, t, out_dir: str) -> DataFrame:
     """Write the five ranking and trend results as single ordered CSV files."""
     out_dir = out_dir.rstrip("/")
-    rows = []
-    for file_name, fn in REPORT_FILES.items():
-        n = write_single_csv(fn(t), f"{out_dir}/{file_name}", f"{out_dir}/_staging_{file_name}")
-        rows.append((file_name, n))
-    return spark.createDataFrame(rows, "file_name string, row_count bigint")
+    written = run_all(spark, {
+        name: (lambda n=name, f=fn: write_single_csv(f(t), f"{out_dir}/{n}", f"{out_dir}/_staging_{n}"))
+        for name, fn in REPORT_FILES.items()
+    })
+    return spark.createDataFrame(list(written.items()), "file_name string, row_count bigint")
 
 
 def export_report_json(spark: SparkSession, t, out_dir: str) -> DataFrame:

@@ -12,15 +12,14 @@ records rows read from each extract and written to each table.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from grantscope.plans import queries as q
+from grantscope.plans.concurrent import run_all
 from grantscope.plans.cleaning import CleanTables
 from grantscope.plans.validation import grant_type_violations, link_key_rejects
 from grantscope.schemas import EXTRACT_NAMES, WAREHOUSE
@@ -147,34 +146,29 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, aud
             return stored.table(name).count()
         return write_table(df, path, name)
 
-    inherit = inheritable_thread_target(spark)
-
-    def wave(pool: ThreadPoolExecutor, jobs: dict[str, DataFrame]) -> None:
-        # Each write carries the caller's job group, tags and scheduler settings.
-        futures = {name: pool.submit(inherit(load), name, df) for name, df in jobs.items()}
-        for name, future in futures.items():
-            report.tables[name] = future.result()
+    def wave(jobs: dict[str, DataFrame]) -> None:
+        tasks = {name: (lambda n=name, d=df: load(n, d)) for name, df in jobs.items()}
+        report.tables.update(run_all(spark, tasks, parallel_writes))
 
     base = clean if clean is not None else CleanTables(extracts)
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        wave(pool, {"patents": base.patents})
-        clean = CleanTables(extracts, kept_patent_ids=stored.patents.select("patent_id"))
-        rejects: list[DataFrame] = [link_key_rejects(clean).select(
-            F.lit("patent_inventors").alias("table_name"), "patent_id", F.col("inventor_id").alias("entity_id"),
-            F.col("inventor_sequence").alias("detail"), "reason")]
-        wave(pool, {"inventors": clean.inventors, "companies": clean.companies,
-                    "patent_classifications": clean.patent_classifications})
-        links: dict[str, DataFrame] = {}
-        for child, (parent, key) in CHILD_PARENTS.items():
-            table = clean.table(child)
-            if parent in skipped:
-                parent_keys = stored.table(parent).select(key)
-                rejects.append(table.join(parent_keys, key, "left_anti").select(
-                    F.lit(child).alias("table_name"), "patent_id", F.col(key).alias("entity_id"),
-                    F.lit(None).cast("string").alias("detail"), F.lit("missing_parent").alias("reason")))
-                table = table.join(parent_keys, key, "left_semi")
-            links[child] = table
-        wave(pool, links)
+    wave({"patents": base.patents})
+    clean = CleanTables(extracts, kept_patent_ids=stored.patents.select("patent_id"))
+    rejects: list[DataFrame] = [link_key_rejects(clean).select(
+        F.lit("patent_inventors").alias("table_name"), "patent_id", F.col("inventor_id").alias("entity_id"),
+        F.col("inventor_sequence").alias("detail"), "reason")]
+    wave({"inventors": clean.inventors, "companies": clean.companies,
+          "patent_classifications": clean.patent_classifications})
+    links: dict[str, DataFrame] = {}
+    for child, (parent, key) in CHILD_PARENTS.items():
+        table = clean.table(child)
+        if parent in skipped:
+            parent_keys = stored.table(parent).select(key)
+            rejects.append(table.join(parent_keys, key, "left_anti").select(
+                F.lit(child).alias("table_name"), "patent_id", F.col(key).alias("entity_id"),
+                F.lit(None).cast("string").alias("detail"), F.lit("missing_parent").alias("reason")))
+            table = table.join(parent_keys, key, "left_semi")
+        links[child] = table
+    wave(links)
     report.skipped = [name for name in TABLE_ORDER if name in skipped]
     rejects.append(clean.classification_candidates.where(F.col("cpc_group").isNull()).select(
         F.lit("patent_classifications").alias("table_name"), "patent_id", F.lit(None).cast("string").alias(
@@ -239,8 +233,11 @@ def materialize_results(spark: SparkSession, source_dir: str, out_dir: str) -> D
     out_dir = out_dir.rstrip("/")
     load_warehouse(spark, source_dir, f"{out_dir}/warehouse", audit=False)
     tables = StoredTables(spark, f"{out_dir}/warehouse")
-    rows = [(name, write_table(fn(tables), f"{out_dir}/results/{name}", name)) for name, fn in SUMMARY_RESULTS.items()]
-    return spark.createDataFrame(rows, "result string, row_count bigint")
+    written = run_all(spark, {
+        name: (lambda n=name, f=fn: write_table(f(tables), f"{out_dir}/results/{n}", n))
+        for name, fn in SUMMARY_RESULTS.items()
+    })
+    return spark.createDataFrame(list(written.items()), "result string, row_count bigint")
 
 
 def read_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
@@ -257,11 +254,12 @@ def export_clean_csv(spark: SparkSession, source_dir: str, out_dir: str) -> Data
     base = CleanTables(extracts)
     kept = base.kept_patent_ids.checkpoint()
     clean = CleanTables(extracts, kept_patent_ids=kept)
-    rows = []
-    for name in TABLE_ORDER:
-        df = base.patents if name == "patents" else clean.table(name)
-        rows.append((name, write_csv(df, f"{out_dir.rstrip('/')}/{name}", name)))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    written = run_all(spark, {
+        name: (lambda n=name: write_csv(base.patents if n == "patents" else clean.table(n),
+                                        f"{out_dir.rstrip('/')}/{n}", n))
+        for name in TABLE_ORDER
+    })
+    return spark.createDataFrame(list(written.items()), "table_name string, row_count bigint")
 
 
 def register_tables(spark: SparkSession, warehouse_dir: str, database: str = "patents_warehouse") -> list[str]:
