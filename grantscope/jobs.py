@@ -327,3 +327,11 @@ def inventor_team_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_inventors_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.new_inventors_by_year(clean_tables(spark, source_dir))
+
+
+def company_sector_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.company_sector_counts(clean_tables(spark, source_dir))
+
+
+def withdrawn_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.withdrawn_by_year(clean_tables(spark, source_dir))

@@ -221,3 +221,24 @@ def new_inventors_by_year(t) -> DataFrame:
     return active.join(first, "year", "left").select(
         "year", F.coalesce(F.col("new_inventors"), F.lit(0)).cast("long").alias("new_inventors"),
         "active_inventors")
+
+
+def company_sector_counts(t) -> DataFrame:
+    """Patents per company and technology sector: each company's technology profile."""
+    sectors = t.patent_classifications.where(F.col("wipo_sector").isNotNull()).select("patent_id", "wipo_sector")
+    return (
+        t.patent_companies.select("patent_id", "company_id")
+        .join(sectors, "patent_id")
+        .groupBy("company_id", "wipo_sector")
+        .agg(F.count(F.lit(1)).alias("patent_count"))
+    )
+
+
+def withdrawn_by_year(t) -> DataFrame:
+    """Per grant year: patents, withdrawn patents and the withdrawn percentage."""
+    counts = t.patent_core.groupBy("year").agg(
+        F.count(F.lit(1)).alias("patents"),
+        F.count_if(F.col("withdrawn") == 1).alias("withdrawn"),
+    )
+    return counts.select("year", "patents", "withdrawn",
+                         (F.lit(100.0) * F.col("withdrawn") / F.col("patents")).alias("withdrawn_pct"))
