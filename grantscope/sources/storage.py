@@ -31,8 +31,8 @@ def write_finished(spark: SparkSession, folder: str) -> bool:
 def promote_single_part(spark: SparkSession, folder: str, target: str, suffix: str) -> str:
     """Move the one ``part-*<suffix>`` file of ``folder`` to ``target`` and drop ``folder``.
 
-    ``folder`` must be a staging folder this run created for the purpose;
-    ``target`` is replaced if present.
+    ``folder`` must be a staging folder this run just wrote for the purpose.
+    An existing ``target`` is never replaced: the call fails instead.
     """
     p, fs = _path(spark, folder)
     parts = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")
@@ -41,7 +41,7 @@ def promote_single_part(spark: SparkSession, folder: str, target: str, suffix: s
         raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
     t, tfs = _path(spark, target)
     if tfs.exists(t):
-        tfs.delete(t, False)
+        raise FileExistsError(f"{target} already exists; write reports into a fresh folder")
     tfs.mkdirs(t.getParent())
     if not fs.rename(parts[0], t):
         raise RuntimeError(f"could not move {parts[0]} to {target}")
