@@ -90,10 +90,14 @@ def holds_rows(spark: SparkSession, folder: str, schema) -> bool:
     return write_finished(spark, folder) and not spark.read.schema(schema).parquet(folder).isEmpty()
 
 
-def write_table(df: DataFrame, path: str, name: str) -> int:
-    """Overwrite ``path`` with ``df`` in one job and return the rows written."""
+def write_table(df: DataFrame, path: str, name: str, mode: str = "overwrite") -> int:
+    """Write ``df`` to ``path`` in one job and return the rows written.
+
+    The default replaces an unfinished earlier write of the same table; pass
+    ``errorifexists`` where the folder must be new.
+    """
     obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
     return int(obs.get["rows"])
 
 
@@ -201,9 +205,9 @@ def table_layout(spark: SparkSession, source_dir: str, layout_dir: str) -> DataF
     patents_dir = f"{layout_dir.rstrip('/')}/patents"
     classes_dir = f"{layout_dir.rstrip('/')}/patent_classifications"
     (clean.patents.sortWithinPartitions("year", "patent_type")
-     .write.mode("overwrite").partitionBy("year").parquet(patents_dir))
+     .write.mode("errorifexists").partitionBy("year").parquet(patents_dir))
     (clean.patent_classifications.sortWithinPartitions("cpc_section")
-     .write.mode("overwrite").partitionBy("cpc_section").parquet(classes_dir))
+     .write.mode("errorifexists").partitionBy("cpc_section").parquet(classes_dir))
     return read_laid_out(spark, patents_dir, "patents")
 
 
@@ -234,7 +238,7 @@ def materialize_results(spark: SparkSession, source_dir: str, out_dir: str) -> D
     load_warehouse(spark, source_dir, f"{out_dir}/warehouse", audit=False)
     tables = StoredTables(spark, f"{out_dir}/warehouse")
     written = run_all(spark, {
-        name: (lambda n=name, f=fn: write_table(f(tables), f"{out_dir}/results/{n}", n))
+        name: (lambda n=name, f=fn: write_table(f(tables), f"{out_dir}/results/{n}", n, mode="errorifexists"))
         for name, fn in SUMMARY_RESULTS.items()
     })
     return spark.createDataFrame(list(written.items()), "result string, row_count bigint")
