@@ -15,3 +15,23 @@ def test_runs_a_job_and_writes_parquet(spark, sf001, tmp_path):
                           capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert spark.read.parquet(out).count() == 20
+
+
+def test_writes_csv(spark, sf001, tmp_path):
+    from grantscope.schemas import WAREHOUSE
+    from grantscope.sources.text_files import read_csv
+
+    out = str(tmp_path / "patents_csv")
+    done = subprocess.run([sys.executable, "-m", "grantscope", "clean_patents", sf001, "--out", out,
+                           "--format", "csv"], capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert read_csv(spark, out, WAREHOUSE["patents"]).count() == 2063
+
+
+def test_forget_drop_rebuilds_plans(spark, sf001):
+    from grantscope import jobs
+
+    first = jobs.clean_tables(spark, sf001)
+    assert jobs.clean_tables(spark, sf001 + "/") is first
+    jobs.forget_drop(spark, sf001)
+    assert jobs.clean_tables(spark, sf001) is not first
