@@ -54,6 +54,35 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.select(*[F.col(f"l.{c}") for c in left.columns], *[F.col(f"r.{c}") for c in extra])
 
 
+def competition_ranks(df: DataFrame, measure: str, ranks: dict[str, Sequence[str]],
+                      dense: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """Add several count ranks at once, each ``1 + rows of its group with a larger measure``.
+
+    ``ranks`` maps an output column to its group columns (``[]`` for one
+    overall rank); ``dense`` likewise adds ``1 + distinct larger values``.
+    Equal values share a rank and the next rank skips; NULL group values form
+    one group.  One histogram over all group columns and the measure is built,
+    coarser histograms are summed from it, each is ranked with a small window,
+    and the ranks reach the rows through a single join.
+    """
+    dense = dense or {}
+    specs = {**{name: (list(g), False) for name, g in ranks.items()},
+             **{name: (list(g), True) for name, g in dense.items()}}
+    finest = sorted({c for g, _ in specs.values() for c in g}, key=list(df.columns).index)
+    base = df.groupBy(*finest, measure).agg(F.count(F.lit(1)).alias("_n"))
+    hist = base
+    for name, (group, is_dense) in specs.items():
+        coarse = base.groupBy(*group, measure).agg(F.sum("_n").alias("_m"))
+        order = Window.partitionBy(*group).orderBy(F.col(measure).desc())
+        if is_dense:
+            value = F.row_number().over(order)
+        else:
+            value = F.coalesce(F.sum("_m").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1
+        ranked = coarse.select(*group, measure, value.cast("long").alias(name))
+        hist = _null_safe_join(hist, ranked, [*group, measure])
+    return _null_safe_join(df, hist.drop("_n"), [*finest, measure])
+
+
 def competition_rank(df: DataFrame, measure: str, name: str, group: Sequence[str] = (),
                      dense_name: str | None = None) -> DataFrame:
     """Add ``name`` = 1 + rows of the same group with a larger ``measure``.
@@ -61,14 +90,5 @@ def competition_rank(df: DataFrame, measure: str, name: str, group: Sequence[str
     Equal values share a rank and the next rank skips.  NULL group values form
     one group.  With ``dense_name``, also add 1 + distinct larger values.
     """
-    group = list(group)
-    hist = df.groupBy(*group, measure).agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.partitionBy(*group).orderBy(F.col(measure).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    hist = hist.withColumn(name, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("long"))
-    if dense_name:
-        dense = Window.partitionBy(*group).orderBy(F.col(measure).desc())
-        hist = hist.withColumn(dense_name, F.row_number().over(dense).cast("long"))
-    hist = hist.drop("_n")
-    return _null_safe_join(df, hist, [*group, measure])
+    return competition_ranks(df, measure, {name: list(group)},
+                             {dense_name: list(group)} if dense_name else None)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.operators.growth import yoy_growth
-from grantscope.operators.ranking import competition_rank, top_k_per_group
+from grantscope.operators.ranking import competition_rank, competition_ranks, top_k_per_group
 from grantscope.operators.trend import fit_trends, forecast
 from grantscope.plans import queries as q
 
@@ -114,8 +114,7 @@ def sector_trend_forecast(t) -> DataFrame:
 def inventor_rankings_by_country(t) -> DataFrame:
     """Every inventor ranked within its country (NULL is one group) and overall."""
     counts = q.inventor_patent_counts(t)
-    ranked = competition_rank(counts, "patent_count", "country_rank", ["country"])
-    ranked = competition_rank(ranked, "patent_count", "global_rank")
+    ranked = competition_ranks(counts, "patent_count", {"country_rank": ["country"], "global_rank": []})
     return ranked.select("inventor_id", "full_name", "country", "patent_count", "global_rank", "country_rank")
 
 
