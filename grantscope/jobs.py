@@ -335,3 +335,7 @@ def company_sector_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def withdrawn_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.withdrawn_by_year(clean_tables(spark, source_dir))
+
+
+def cpc_class_top_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.cpc_class_top_companies(clean_tables(spark, source_dir))

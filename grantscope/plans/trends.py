@@ -241,3 +241,17 @@ def withdrawn_by_year(t) -> DataFrame:
     )
     return counts.select("year", "patents", "withdrawn",
                          (F.lit(100.0) * F.col("withdrawn") / F.col("patents")).alias("withdrawn_pct"))
+
+
+def cpc_class_top_companies(t, limit: int = 20) -> DataFrame:
+    """The ``limit`` companies with most classified patents in each CPC class (technology landscape)."""
+    classes = t.patent_classifications.where(F.col("cpc_class").isNotNull()).select("patent_id", "cpc_class")
+    counts = (
+        t.patent_companies.select("patent_id", "company_id")
+        .join(classes, "patent_id")
+        .groupBy("cpc_class", "company_id")
+        .agg(F.count(F.lit(1)).alias("patent_count"))
+    )
+    top = top_k_per_group(counts, ["cpc_class"], "patent_count", limit, ["company_id"])
+    return top.join(t.companies.select("company_id", "name"), "company_id").select(
+        "cpc_class", F.col("position").cast("int"), "company_id", "name", "patent_count")
