@@ -30,6 +30,9 @@ from grantscope.sources.storage import write_finished
 
 FORMAT_NAME = "zipped_tsv"
 BATCH_ROWS = 8192
+# Row groups of the staged copy.  Readers buffer a row group's column chunk per
+# task, so smaller groups keep long text columns (abstracts) within task memory.
+STAGED_ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
 def _open(path: str):
@@ -145,5 +148,6 @@ def stage_archive(spark: SparkSession, path: str, columns: Sequence[str], target
     does not parse the archive again.
     """
     if not write_finished(spark, target):
-        read_zipped_tsv(spark, path, columns).write.mode("overwrite").parquet(target)
+        (read_zipped_tsv(spark, path, columns).write.mode("overwrite")
+         .option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(target))
     return spark.read.parquet(target)
