@@ -1,8 +1,11 @@
+import os
 import subprocess
 import sys
 
 from grantscope.__main__ import available_jobs
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 def test_catalog_lists_jobs():
     jobs = available_jobs()
@@ -12,7 +15,7 @@ def test_catalog_lists_jobs():
 def test_runs_a_job_and_writes_parquet(spark, sf001, tmp_path):
     out = str(tmp_path / "top")
     done = subprocess.run([sys.executable, "-m", "grantscope", "top_countries", sf001, "--out", out],
-                          capture_output=True, text=True, timeout=600)
+                          capture_output=True, text=True, timeout=600, cwd=ROOT)
     assert done.returncode == 0, done.stderr[-2000:]
     assert spark.read.parquet(out).count() == 20
 
@@ -23,7 +26,7 @@ def test_writes_csv(spark, sf001, tmp_path):
 
     out = str(tmp_path / "patents_csv")
     done = subprocess.run([sys.executable, "-m", "grantscope", "clean_patents", sf001, "--out", out,
-                           "--format", "csv"], capture_output=True, text=True, timeout=600)
+                           "--format", "csv"], capture_output=True, text=True, timeout=600, cwd=ROOT)
     assert done.returncode == 0, done.stderr[-2000:]
     assert read_csv(spark, out, WAREHOUSE["patents"]).count() == 2063
 
