@@ -14,6 +14,7 @@ from grantscope.functions import truncate_rounded
 from grantscope.operators.growth import yoy_growth as add_growth
 from grantscope.operators.trend import fit_trends, forecast
 from grantscope.plans import queries as q
+from grantscope.plans.tables import Tables
 
 FORECAST_FIRST_YEAR = 2026
 FORECAST_LAST_YEAR = 2030
@@ -26,13 +27,13 @@ def _share(value: str) -> F.Column:
 
 
 # ----------------------------------------------------------------- yearly series
-def yoy_growth(t) -> DataFrame:
+def yoy_growth(t: Tables) -> DataFrame:
     """Yearly counts with growth over the previous year present."""
     trends = q.yearly_trends(t).select("year", "patent_count")
     return add_growth(trends, []).orderBy("year")
 
 
-def decade_totals(t) -> DataFrame:
+def decade_totals(t: Tables) -> DataFrame:
     """Patents per decade, labelled like ``2010s``; the last decade may be partial."""
     trends = q.yearly_trends(t)
     decade = (F.floor(F.col("year") / 10) * 10).cast("int")
@@ -44,12 +45,12 @@ def decade_totals(t) -> DataFrame:
     )
 
 
-def five_year_snapshots(t, step: int = 5) -> DataFrame:
+def five_year_snapshots(t: Tables, step: int = 5) -> DataFrame:
     """The single-year counts of years divisible by ``step``."""
     return q.yearly_trends(t).where(F.pmod(F.col("year"), F.lit(step)) == 0).select("year", "patent_count")
 
 
-def annotate_events(t, milestones: DataFrame) -> DataFrame:
+def annotate_events(t: Tables, milestones: DataFrame) -> DataFrame:
     """Labelled milestone years paired with that year's count; years without data skipped."""
     m = milestones.select(F.col("year").cast("int").alias("year"), F.col("label").cast("string").alias("label"))
     return (
@@ -60,7 +61,7 @@ def annotate_events(t, milestones: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------- slices and mixes
-def top_with_others(t, slices: int = 5, limit: int = 20) -> DataFrame:
+def top_with_others(t: Tables, slices: int = 5, limit: int = 20) -> DataFrame:
     """The first ``slices`` top countries plus an ``Others`` row for the rest of the top ``limit``.
 
     ``Others`` is always present (0 when there is nothing to fold in).
@@ -81,7 +82,7 @@ def top_with_others(t, slices: int = 5, limit: int = 20) -> DataFrame:
     ).drop("_pos")
 
 
-def inventor_nationality_mix(t, limit: int = 20) -> DataFrame:
+def inventor_nationality_mix(t: Tables, limit: int = 20) -> DataFrame:
     """How the top inventors split by (non-NULL) country."""
     top = q.top_inventors(t, limit).where(F.col("country").isNotNull())
     counts = top.groupBy("country").agg(F.count(F.lit(1)).alias("inventor_count"))
@@ -90,7 +91,7 @@ def inventor_nationality_mix(t, limit: int = 20) -> DataFrame:
     )
 
 
-def company_country_mix(t, limit: int = 20) -> DataFrame:
+def company_country_mix(t: Tables, limit: int = 20) -> DataFrame:
     """How the top companies split by (non-NULL) country: count, patent sum and share."""
     top = q.top_companies(t, limit).where(F.col("country").isNotNull())
     counts = top.groupBy("country").agg(
@@ -101,14 +102,14 @@ def company_country_mix(t, limit: int = 20) -> DataFrame:
     ).orderBy(F.col("patent_sum").desc(), "country")
 
 
-def sector_shares(t) -> DataFrame:
+def sector_shares(t: Tables) -> DataFrame:
     """Each sector's percentage of the patents that have a sector."""
     return q.sector_ranking(t).withColumn("share_pct", _share("patent_count")).orderBy(
         "sector_rank", "wipo_sector"
     )
 
 
-def country_growth_projection(t, rates: DataFrame, periods: int = 5, limit: int = 20) -> DataFrame:
+def country_growth_projection(t: Tables, rates: DataFrame, periods: int = 5, limit: int = 20) -> DataFrame:
     """What-if: each top country's count compounded ``periods`` years at a supplied rate.
 
     Countries without a rate are dropped.  The rates are an input, not a
@@ -124,7 +125,7 @@ def country_growth_projection(t, rates: DataFrame, periods: int = 5, limit: int
     )
 
 
-def headline_kpis(t) -> DataFrame:
+def headline_kpis(t: Tables) -> DataFrame:
     """One row: entity totals, the top inventor and the top country with its share."""
     totals = (
         t.kept_patent_ids.agg(F.count(F.lit(1)).alias("total_patents"))
@@ -141,19 +142,19 @@ def headline_kpis(t) -> DataFrame:
 
 
 # ----------------------------------------------------------------- trend models
-def linear_trend_fit(t) -> DataFrame:
+def linear_trend_fit(t: Tables) -> DataFrame:
     """Least-squares line of yearly count on year, with in-sample R^2."""
     fit = fit_trends(q.yearly_trends(t))
     return fit.select("slope", "intercept", F.col("linear_r2").alias("r2"), "n_years")
 
 
-def quadratic_trend_fit(t) -> DataFrame:
+def quadratic_trend_fit(t: Tables) -> DataFrame:
     """Degree-2 least squares on the centred year, with in-sample R^2."""
     fit = fit_trends(q.yearly_trends(t))
     return fit.select("mean_year", "c0", "c1", "c2", F.col("polynomial_r2").alias("r2"))
 
 
-def trend_forecast(t, first_year: int = FORECAST_FIRST_YEAR, last_year: int = FORECAST_LAST_YEAR) -> DataFrame:
+def trend_forecast(t: Tables, first_year: int = FORECAST_FIRST_YEAR, last_year: int = FORECAST_LAST_YEAR) -> DataFrame:
     """Both models' truncated predictions for each forecast year."""
     fc = forecast(fit_trends(q.yearly_trends(t)), [], first_year, last_year)
     return fc.select("year", "linear", "polynomial").orderBy("year")

@@ -9,6 +9,7 @@ from grantscope.functions import percent_half_up
 from grantscope.operators.ranking import top_k
 from grantscope.operators.sketches import approx_distinct, heavy_hitters
 from grantscope.plans import queries as q
+from grantscope.plans.tables import Tables
 
 # Relative standard deviation of the distinct-count sketches; the bounds
 # promised below are four standard deviations or more.
@@ -17,7 +18,7 @@ YEAR_RSD = 0.01
 HEAVY_HITTER_COUNTERS = 1000
 
 
-def approx_top_countries(t, limit: int = 20) -> DataFrame:
+def approx_top_countries(t: Tables, limit: int = 20) -> DataFrame:
     """Top inventor countries by estimated distinct patents, with the estimate's share of all patents."""
     estimates = q.inventor_countries(t).groupBy("country").agg(
         approx_distinct("patent_id", COUNTRY_RSD).alias("patent_count")
@@ -28,7 +29,7 @@ def approx_top_countries(t, limit: int = 20) -> DataFrame:
     )
 
 
-def approx_distinct_inventors_by_year(t) -> DataFrame:
+def approx_distinct_inventors_by_year(t: Tables) -> DataFrame:
     """Estimated distinct inventors linked to patents of each grant year (0 when none)."""
     years = t.patent_years.select("year").distinct()
     estimates = (
@@ -42,7 +43,7 @@ def approx_distinct_inventors_by_year(t) -> DataFrame:
     )
 
 
-def approx_top_inventors(t, limit: int = 20, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def approx_top_inventors(t: Tables, limit: int = 20, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """Inventors with the most links, found from heavy-hitter summaries instead of exact counts."""
     hitters = heavy_hitters(t.patent_inventors.select("inventor_id"), "inventor_id", counters)
     top = top_k(hitters, "estimate", limit, ["inventor_id"])

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from grantscope.functions import percent_half_up
 from grantscope.operators.ranking import top_k, with_position
+from grantscope.plans.tables import Tables
 
 FIRST_YEAR = 2000
 LAST_YEAR = 2025
 
 
 # ----------------------------------------------------------------- inventors
-def inventor_patent_counts(t) -> DataFrame:
+def inventor_patent_counts(t: Tables) -> DataFrame:
     """Every linked inventor with its number of links (distinct patents)."""
     counts = t.patent_inventors.groupBy("inventor_id").agg(F.count(F.lit(1)).alias("patent_count"))
     return counts.join(t.inventors.select("inventor_id", "full_name", "country"), "inventor_id").select(
@@ -29,12 +30,12 @@ def inventor_patent_counts(t) -> DataFrame:
     )
 
 
-def top_inventors(t, limit: int = 20) -> DataFrame:
+def top_inventors(t: Tables, limit: int = 20) -> DataFrame:
     """The ``limit`` inventors with the most patents; ties to the smaller id."""
     return top_k(inventor_patent_counts(t), "patent_count", limit, ["inventor_id"])
 
 
-def ranked_inventors(t, min_count: int = 5, limit: int = 50) -> DataFrame:
+def ranked_inventors(t: Tables, min_count: int = 5, limit: int = 50) -> DataFrame:
     """Inventors above ``min_count`` patents with global, dense and in-country ranks.
 
     The first ``limit`` candidates are cut before ranking: a candidate's ranks
@@ -57,13 +58,13 @@ def ranked_inventors(t, min_count: int = 5, limit: int = 50) -> DataFrame:
     return ranked.orderBy("global_rank", "inventor_id").drop("inventor_id")
 
 
-def rankings_by_country(t, country: str = "All") -> DataFrame:
+def rankings_by_country(t: Tables, country: str = "All") -> DataFrame:
     """The ranked inventors of one country (after the cut); ``All`` keeps all."""
     ranked = ranked_inventors(t)
     return ranked if country == "All" else ranked.where(F.col("country") == F.lit(country))
 
 
-def country_filter_choices(t) -> DataFrame:
+def country_filter_choices(t: Tables) -> DataFrame:
     """``All`` at position 1, then each country of the ranked inventors in text order."""
     countries = ranked_inventors(t).where(F.col("country").isNotNull()).select("country").distinct()
     numbered = countries.select(
@@ -74,7 +75,7 @@ def country_filter_choices(t) -> DataFrame:
 
 
 # ----------------------------------------------------------------- companies
-def company_patent_counts(t) -> DataFrame:
+def company_patent_counts(t: Tables) -> DataFrame:
     """Every linked company with its number of links, by id (never by name)."""
     counts = t.patent_companies.groupBy("company_id").agg(F.count(F.lit(1)).alias("patent_count"))
     return counts.join(t.companies.select("company_id", "name", "country"), "company_id").select(
@@ -82,12 +83,12 @@ def company_patent_counts(t) -> DataFrame:
     )
 
 
-def top_companies(t, limit: int = 20) -> DataFrame:
+def top_companies(t: Tables, limit: int = 20) -> DataFrame:
     """The ``limit`` companies owning the most patents; ties to the smaller id."""
     return top_k(company_patent_counts(t), "patent_count", limit, ["company_id"])
 
 
-def top_n_resorted(t, n: int = 10) -> DataFrame:
+def top_n_resorted(t: Tables, n: int = 10) -> DataFrame:
     """The first ``n`` (5 to 20) top companies numbered in ascending order for a bar chart."""
     if not 5 <= n <= 20:
         raise ValueError("n must be between 5 and 20")
@@ -98,7 +99,7 @@ def top_n_resorted(t, n: int = 10) -> DataFrame:
 
 
 # ----------------------------------------------------------------- countries
-def inventor_countries(t) -> DataFrame:
+def inventor_countries(t: Tables) -> DataFrame:
     """``(patent_id, country)`` pairs through stored inventor countries; blank excluded."""
     inv = t.inventors.select("inventor_id", "country").where(
         F.col("country").isNotNull() & (F.col("country") != "")
@@ -108,12 +109,12 @@ def inventor_countries(t) -> DataFrame:
     )
 
 
-def country_patent_counts(t) -> DataFrame:
+def country_patent_counts(t: Tables) -> DataFrame:
     """Distinct patents per inventor country (a patent counts once per country)."""
     return inventor_countries(t).groupBy("country").agg(F.count_distinct("patent_id").alias("patent_count"))
 
 
-def top_countries(t, limit: int = 20) -> DataFrame:
+def top_countries(t: Tables, limit: int = 20) -> DataFrame:
     """The ``limit`` countries with most patents and their exact share of all patents."""
     total = t.kept_patent_ids.agg(F.count(F.lit(1)).alias("_total"))
     top = top_k(country_patent_counts(t), "patent_count", limit, ["country"])
@@ -123,7 +124,7 @@ def top_countries(t, limit: int = 20) -> DataFrame:
 
 
 # ------------------------------------------------------------------- years
-def yearly_trends(t, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+def yearly_trends(t: Tables, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Patents per grant year and the number of distinct patent types in it."""
     return (
         t.patent_years.where(F.col("year").between(first_year, last_year))
@@ -134,7 +135,7 @@ def yearly_trends(t, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -
 
 
 # ------------------------------------------------------------------- leads
-def patents_with_leads(t) -> DataFrame:
+def patents_with_leads(t: Tables) -> DataFrame:
     """Each patent with its position-0 inventor and position-0 company.
 
     Both links are required; a patent with two leads of a kind gives one row
@@ -162,7 +163,7 @@ def patents_with_leads(t) -> DataFrame:
 
 
 # ----------------------------------------------------------------- sectors
-def sector_counts(t) -> DataFrame:
+def sector_counts(t: Tables) -> DataFrame:
     """Classified patents per non-NULL technology sector."""
     return (
         t.patent_classifications.where(F.col("wipo_sector").isNotNull())
@@ -171,7 +172,7 @@ def sector_counts(t) -> DataFrame:
     )
 
 
-def sector_ranking(t) -> DataFrame:
+def sector_ranking(t: Tables) -> DataFrame:
     """Sectors ranked by patent count (equal counts share a rank).
 
     The sector taxonomy is small and fixed, so one ordered window over the

@@ -18,6 +18,7 @@ from grantscope.operators.trend import fit_trends, forecast
 from grantscope.plans import queries as q
 from grantscope.plans.concurrent import run_all
 from grantscope.sources.text_files import read_json, write_single_csv, write_single_json
+from grantscope.plans.tables import Tables
 
 REPORT_TITLE = "Global Patent Intelligence Report"
 REPORT_PERIOD = "2000-2025"
@@ -71,7 +72,7 @@ def _ordered(df: DataFrame, order: list[str], fields: dict[str, F.Column], alias
     return df.agg(F.transform(gathered, lambda x: F.struct(*[x[k].alias(k) for k in fields])).alias(alias))
 
 
-def summary_report(t) -> DataFrame:
+def summary_report(t: Tables) -> DataFrame:
     """One row: totals, three top-10 lists, sectors, the yearly series and the forecast."""
     trends = q.yearly_trends(t)
     totals = (
@@ -118,7 +119,7 @@ REPORT_FILES = {
 }
 
 
-def export_report_csvs(spark: SparkSession, t, out_dir: str) -> DataFrame:
+def export_report_csvs(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     """Write the five ranking and trend results as single ordered CSV files."""
     out_dir = out_dir.rstrip("/")
     written = run_all(spark, {
@@ -128,7 +129,7 @@ def export_report_csvs(spark: SparkSession, t, out_dir: str) -> DataFrame:
     return spark.createDataFrame(list(written.items()), "file_name string, row_count bigint")
 
 
-def export_report_json(spark: SparkSession, t, out_dir: str) -> DataFrame:
+def export_report_json(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     """Write the summary report as ``report.json`` and return it parsed back."""
     target = f"{out_dir.rstrip('/')}/report.json"
     write_single_json(summary_report(t), target, f"{out_dir.rstrip('/')}/_staging_report")

@@ -15,10 +15,11 @@ from grantscope.operators.growth import yoy_growth
 from grantscope.operators.ranking import competition_rank, competition_ranks, top_k_per_group
 from grantscope.operators.trend import fit_trends, forecast
 from grantscope.plans import queries as q
+from grantscope.plans.tables import Tables
 
 
 # ------------------------------------------------------------------ yearly series
-def country_yearly_trends(t) -> DataFrame:
+def country_yearly_trends(t: Tables) -> DataFrame:
     """Distinct patents per inventor country and grant year."""
     years = t.patent_years.select("patent_id", "year")
     return (
@@ -29,7 +30,7 @@ def country_yearly_trends(t) -> DataFrame:
     )
 
 
-def company_yearly_trends(t) -> DataFrame:
+def company_yearly_trends(t: Tables) -> DataFrame:
     """Patents per company and grant year (links are distinct per patent)."""
     years = t.patent_years.select("patent_id", "year")
     return (
@@ -40,7 +41,7 @@ def company_yearly_trends(t) -> DataFrame:
     )
 
 
-def sector_yearly_trends(t) -> DataFrame:
+def sector_yearly_trends(t: Tables) -> DataFrame:
     """Classified patents per non-NULL sector and grant year."""
     years = t.patent_years.select("patent_id", "year")
     return (
@@ -52,7 +53,7 @@ def sector_yearly_trends(t) -> DataFrame:
     )
 
 
-def inventor_yearly_activity(t) -> DataFrame:
+def inventor_yearly_activity(t: Tables) -> DataFrame:
     """Patents per inventor and grant year, with the inventor's stored name."""
     years = t.patent_years.select("patent_id", "year")
     counts = (
@@ -66,7 +67,7 @@ def inventor_yearly_activity(t) -> DataFrame:
     )
 
 
-def patent_type_yearly_counts(t) -> DataFrame:
+def patent_type_yearly_counts(t: Tables) -> DataFrame:
     """Patents per grant year and non-NULL patent type."""
     return (
         t.patent_years.where(F.col("year").between(q.FIRST_YEAR, q.LAST_YEAR) & F.col("patent_type").isNotNull())
@@ -80,15 +81,15 @@ def _growth(series: DataFrame, key: str) -> DataFrame:
     return yoy_growth(series, [key]).select(key, "year", "patent_count", "growth_pct", "trend")
 
 
-def country_yoy_growth(t) -> DataFrame:
+def country_yoy_growth(t: Tables) -> DataFrame:
     return _growth(country_yearly_trends(t), "country")
 
 
-def company_yoy_growth(t) -> DataFrame:
+def company_yoy_growth(t: Tables) -> DataFrame:
     return _growth(company_yearly_trends(t), "company_id")
 
 
-def sector_yoy_growth(t) -> DataFrame:
+def sector_yoy_growth(t: Tables) -> DataFrame:
     return _growth(sector_yearly_trends(t), "wipo_sector")
 
 
@@ -98,33 +99,33 @@ def _forecast(series: DataFrame, key: str) -> DataFrame:
     return fc.select(key, "year", "linear", "polynomial", "linear_r2", "polynomial_r2")
 
 
-def country_trend_forecast(t) -> DataFrame:
+def country_trend_forecast(t: Tables) -> DataFrame:
     return _forecast(country_yearly_trends(t), "country")
 
 
-def company_trend_forecast(t) -> DataFrame:
+def company_trend_forecast(t: Tables) -> DataFrame:
     return _forecast(company_yearly_trends(t), "company_id")
 
 
-def sector_trend_forecast(t) -> DataFrame:
+def sector_trend_forecast(t: Tables) -> DataFrame:
     return _forecast(sector_yearly_trends(t), "wipo_sector")
 
 
 # ------------------------------------------------------------------ rankings
-def inventor_rankings_by_country(t) -> DataFrame:
+def inventor_rankings_by_country(t: Tables) -> DataFrame:
     """Every inventor ranked within its country (NULL is one group) and overall."""
     counts = q.inventor_patent_counts(t)
     ranked = competition_ranks(counts, "patent_count", {"country_rank": ["country"], "global_rank": []})
     return ranked.select("inventor_id", "full_name", "country", "patent_count", "global_rank", "country_rank")
 
 
-def company_rankings_by_country(t) -> DataFrame:
+def company_rankings_by_country(t: Tables) -> DataFrame:
     """Every company ranked within its country (NULL is one group)."""
     ranked = competition_rank(q.company_patent_counts(t), "patent_count", "country_rank", ["country"])
     return ranked.select("company_id", "name", "country", "patent_count", "country_rank")
 
 
-def top_inventors_per_country(t, limit: int = 20) -> DataFrame:
+def top_inventors_per_country(t: Tables, limit: int = 20) -> DataFrame:
     """The ``limit`` inventors with most patents in each inventor country."""
     counts = q.inventor_patent_counts(t).where(F.col("country").isNotNull() & (F.col("country") != ""))
     top = top_k_per_group(counts, ["country"], "patent_count", limit, ["inventor_id"])
@@ -133,7 +134,7 @@ def top_inventors_per_country(t, limit: int = 20) -> DataFrame:
     )
 
 
-def top_companies_per_year(t, limit: int = 20) -> DataFrame:
+def top_companies_per_year(t: Tables, limit: int = 20) -> DataFrame:
     """The ``limit`` companies with most patents in each grant year."""
     top = top_k_per_group(company_yearly_trends(t), ["year"], "patent_count", limit, ["company_id"])
     return top.join(t.companies.select("company_id", "name"), "company_id").select(
@@ -141,7 +142,7 @@ def top_companies_per_year(t, limit: int = 20) -> DataFrame:
     )
 
 
-def country_sector_counts(t) -> DataFrame:
+def country_sector_counts(t: Tables) -> DataFrame:
     """Distinct patents per inventor country and sector, with the sector's share of the country."""
     sectors = t.patent_classifications.where(F.col("wipo_sector").isNotNull()).select("patent_id", "wipo_sector")
     counts = (
@@ -161,7 +162,7 @@ def country_sector_counts(t) -> DataFrame:
 PENDENCY_ACCURACY = 10_000
 
 
-def grant_pendency_by_year(t) -> DataFrame:
+def grant_pendency_by_year(t: Tables) -> DataFrame:
     """Days from filing to grant per grant year: patents with a filing date, mean and median.
 
     The median is ``percentile_approx`` with a bounded sketch per year, so a
@@ -177,7 +178,7 @@ def grant_pendency_by_year(t) -> DataFrame:
     )
 
 
-def claims_by_type_yearly(t) -> DataFrame:
+def claims_by_type_yearly(t: Tables) -> DataFrame:
     """Per grant year and patent type: patents, patents with a claim count, total and mean claims."""
     return (
         t.patent_core.where(F.col("patent_type").isNotNull())
@@ -191,7 +192,7 @@ def claims_by_type_yearly(t) -> DataFrame:
     )
 
 
-def cpc_section_yearly_counts(t) -> DataFrame:
+def cpc_section_yearly_counts(t: Tables) -> DataFrame:
     """Classified patents per CPC section of their first inventional entry and grant year."""
     years = t.patent_years.select("patent_id", "year")
     return (
@@ -202,7 +203,7 @@ def cpc_section_yearly_counts(t) -> DataFrame:
     )
 
 
-def inventor_team_sizes(t) -> DataFrame:
+def inventor_team_sizes(t: Tables) -> DataFrame:
     """Patents per grant year and team size (linked inventors; 0 for patents with none)."""
     sizes = t.patent_inventors.groupBy("patent_id").agg(F.count(F.lit(1)).alias("team_size"))
     per_patent = t.patent_years.select("patent_id", "year").join(sizes, "patent_id", "left")
@@ -210,7 +211,7 @@ def inventor_team_sizes(t) -> DataFrame:
         F.count(F.lit(1)).alias("patent_count"))
 
 
-def new_inventors_by_year(t) -> DataFrame:
+def new_inventors_by_year(t: Tables) -> DataFrame:
     """Per grant year: inventors active that year and those whose first patent falls in it."""
     linked = t.patent_inventors.select("patent_id", "inventor_id").join(
         t.patent_years.select("patent_id", "year"), "patent_id")
@@ -222,7 +223,7 @@ def new_inventors_by_year(t) -> DataFrame:
         "active_inventors")
 
 
-def company_sector_counts(t) -> DataFrame:
+def company_sector_counts(t: Tables) -> DataFrame:
     """Patents per company and technology sector: each company's technology profile."""
     sectors = t.patent_classifications.where(F.col("wipo_sector").isNotNull()).select("patent_id", "wipo_sector")
     return (
@@ -233,7 +234,7 @@ def company_sector_counts(t) -> DataFrame:
     )
 
 
-def withdrawn_by_year(t) -> DataFrame:
+def withdrawn_by_year(t: Tables) -> DataFrame:
     """Per grant year: patents, withdrawn patents and the withdrawn percentage."""
     counts = t.patent_core.groupBy("year").agg(
         F.count(F.lit(1)).alias("patents"),
@@ -243,7 +244,7 @@ def withdrawn_by_year(t) -> DataFrame:
                          (F.lit(100.0) * F.col("withdrawn") / F.col("patents")).alias("withdrawn_pct"))
 
 
-def cpc_class_top_companies(t, limit: int = 20) -> DataFrame:
+def cpc_class_top_companies(t: Tables, limit: int = 20) -> DataFrame:
     """The ``limit`` companies with most classified patents in each CPC class (technology landscape)."""
     classes = t.patent_classifications.where(F.col("cpc_class").isNotNull()).select("patent_id", "cpc_class")
     counts = (

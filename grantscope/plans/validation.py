@@ -8,6 +8,7 @@ rows to the Spark driver.
 from __future__ import annotations
 
 from functools import reduce
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from grantscope.functions import is_integer_text, is_missing, nullify_missing, p
 from grantscope.schemas import EXTRACT_NAMES, KEY_WIDTHS
 from grantscope.sources.extracts import Extracts
 
+if TYPE_CHECKING:
+    from grantscope.plans.cleaning import CleanTables
+
 DEPENDENT_EXTRACTS = (
     "patent_abstracts", "patent_applications", "inventor_mentions", "assignee_mentions", "cpc_entries",
     "wipo_entries",
@@ -78,7 +82,7 @@ def grant_type_violations(extracts: Extracts) -> DataFrame:
     )
 
 
-def link_key_rejects(t) -> DataFrame:
+def link_key_rejects(t: CleanTables) -> DataFrame:
     """Candidate patent-inventor links that the link table's key refuses.
 
     Candidates are the distinct ``(patent, inventor, position text)`` triples

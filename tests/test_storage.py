@@ -113,3 +113,20 @@ def test_sql_runner_binds_parameters(spark, sf001):
 @pytest.mark.parametrize("name", ["etl_end_to_end", "stage_row_counts", "materialize_results"])
 def test_loading_jobs_run(spark, sf001, name):
     assert getattr(jobs, name)(spark, sf001).count() > 0
+
+
+def test_queries_give_the_same_answers_on_stored_tables(spark, sf001, scratch):
+    from grantscope.plans import analytics, approximate, queries, report, trends
+
+    target = f"{scratch}/wh"
+    warehouse.load_warehouse(spark, sf001, target, audit=False)
+    stored = warehouse.StoredTables(spark, target)
+    clean = CleanTables(Extracts(spark, sf001))
+    checks = [queries.top_inventors, queries.top_companies, queries.top_countries, queries.yearly_trends,
+              queries.patents_with_leads, queries.sector_ranking, queries.ranked_inventors,
+              analytics.headline_kpis, analytics.trend_forecast, trends.country_trend_forecast,
+              trends.inventor_rankings_by_country, trends.top_companies_per_year, trends.grant_pendency_by_year,
+              trends.claims_by_type_yearly, trends.inventor_team_sizes, approximate.approx_top_countries,
+              report.summary_report]
+    for fn in checks:
+        assert_same(fn(stored), fn(clean).toPandas())
