@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 from grantscope.operators.ranking import with_position
 from grantscope.operators.trend import fit_trends, forecast
 from grantscope.plans import queries as q
+from grantscope.plans.cleaning import CleanTables
+from grantscope.schemas import EXTRACT_NAMES
+from grantscope.session import input_bytes
+from grantscope.sources.extracts import extract_path
 from grantscope.plans.concurrent import run_all
 from grantscope.sources.text_files import read_json, write_single_csv, write_single_json
 from grantscope.plans.tables import Tables
@@ -72,8 +76,46 @@ def _ordered(df: DataFrame, order: list[str], fields: dict[str, F.Column], alias
     return df.agg(F.transform(gathered, lambda x: F.struct(*[x[k].alias(k) for k in fields])).alias(alias))
 
 
-def summary_report(t: Tables) -> DataFrame:
-    """One row: totals, three top-10 lists, sectors, the yearly series and the forecast."""
+class _ReportInputs:
+    """The few narrow tables the report reads, checkpointed once.
+
+    The report has about ten branches over the same inputs; derived from raw
+    extracts, each branch would redo the cleaning.  Checkpointing the narrow
+    projections it needs into the shared checkpoint folder cuts that lineage,
+    so the cleaning runs once and the branches scan the saved copies.
+    """
+
+    def __init__(self, t: Tables):
+        self.patent_years = t.patent_years.checkpoint()
+        self.kept_patent_ids = self.patent_years.select("patent_id")
+        self.inventors = t.inventors.select("inventor_id", "full_name", "country").checkpoint()
+        self.companies = t.companies.select("company_id", "name", "country").checkpoint()
+        self.patent_inventors = t.patent_inventors.select("patent_id", "inventor_id").checkpoint()
+        self.patent_companies = t.patent_companies.select("patent_id", "company_id").checkpoint()
+        self.patent_classifications = t.patent_classifications.select("patent_id", "wipo_sector").checkpoint()
+
+
+# Extract bytes above which the report saves its inputs before reading them:
+# below it, re-deriving the small inputs per branch is cheaper than writing them.
+CHECKPOINT_INPUT_BYTES = 256 * 1024 * 1024
+
+
+def _extract_bytes(t: CleanTables) -> int:
+    spark, source = t.extracts.spark, t.extracts.source_dir
+    return sum(input_bytes(spark, extract_path(source, name)) for name in EXTRACT_NAMES)
+
+
+def summary_report(t: Tables, checkpoint_inputs: bool | None = None) -> DataFrame:
+    """One row: totals, three top-10 lists, sectors, the yearly series and the forecast.
+
+    ``checkpoint_inputs`` saves the report's inputs once before the branches
+    read them.  By default that happens for tables derived from raw extracts
+    larger than :data:`CHECKPOINT_INPUT_BYTES`.
+    """
+    if checkpoint_inputs is None:
+        checkpoint_inputs = isinstance(t, CleanTables) and _extract_bytes(t) > CHECKPOINT_INPUT_BYTES
+    if checkpoint_inputs:
+        t = _ReportInputs(t)
     trends = q.yearly_trends(t)
     totals = (
         trends.agg(F.coalesce(F.sum("patent_count"), F.lit(0)).cast("long").alias("total_patents"))

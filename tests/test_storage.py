@@ -130,3 +130,8 @@ def test_queries_give_the_same_answers_on_stored_tables(spark, sf001, scratch):
               report.summary_report]
     for fn in checks:
         assert_same(fn(stored), fn(clean).toPandas())
+
+
+def test_report_with_saved_inputs_is_the_same(spark, sf001):
+    t = CleanTables(Extracts(spark, sf001))
+    assert_same(report.summary_report(t, checkpoint_inputs=True), report.summary_report(t, False).toPandas())
