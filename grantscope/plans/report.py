@@ -105,17 +105,24 @@ def _extract_bytes(t: CleanTables) -> int:
     return sum(input_bytes(spark, extract_path(source, name)) for name in EXTRACT_NAMES)
 
 
+def report_inputs(t: Tables, checkpoint_inputs: bool | None = None) -> Tables:
+    """The tables the report jobs read: ``t`` itself, or its narrow inputs saved once.
+
+    By default inputs are saved for tables derived from raw extracts larger
+    than :data:`CHECKPOINT_INPUT_BYTES`.
+    """
+    if checkpoint_inputs is None:
+        checkpoint_inputs = isinstance(t, CleanTables) and _extract_bytes(t) > CHECKPOINT_INPUT_BYTES
+    return _ReportInputs(t) if checkpoint_inputs else t
+
+
 def summary_report(t: Tables, checkpoint_inputs: bool | None = None) -> DataFrame:
     """One row: totals, three top-10 lists, sectors, the yearly series and the forecast.
 
     ``checkpoint_inputs`` saves the report's inputs once before the branches
-    read them.  By default that happens for tables derived from raw extracts
-    larger than :data:`CHECKPOINT_INPUT_BYTES`.
+    read them (see :func:`report_inputs`).
     """
-    if checkpoint_inputs is None:
-        checkpoint_inputs = isinstance(t, CleanTables) and _extract_bytes(t) > CHECKPOINT_INPUT_BYTES
-    if checkpoint_inputs:
-        t = _ReportInputs(t)
+    t = report_inputs(t, checkpoint_inputs)
     trends = q.yearly_trends(t)
     totals = (
         trends.agg(F.coalesce(F.sum("patent_count"), F.lit(0)).cast("long").alias("total_patents"))
@@ -163,6 +170,7 @@ REPORT_FILES = {
 
 def export_report_csvs(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     """Write the five ranking and trend results as single ordered CSV files."""
+    t = report_inputs(t)
     out_dir = out_dir.rstrip("/")
     written = run_all(spark, {
         name: (lambda n=name, f=fn: write_single_csv(f(t), f"{out_dir}/{n}", f"{out_dir}/_staging_{n}"))
