@@ -179,17 +179,22 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, aud
             "entity_id"), F.lit(None).cast("string").alias("detail"), F.lit("null_key").alias("reason")))
 
     quarantine = f"{stored.warehouse_dir}/_rejects"
+    tails: dict[str, object] = {}
     if not write_finished(spark, f"{quarantine}/refused_rows"):
-        write_table(reduce(DataFrame.unionByName, rejects), f"{quarantine}/refused_rows", "refused_rows")
+        tails["refused_rows"] = lambda: write_table(
+            reduce(DataFrame.unionByName, rejects), f"{quarantine}/refused_rows", "refused_rows")
     if not write_finished(spark, f"{quarantine}/grant_type_violations"):
-        write_table(grant_type_violations(extracts), f"{quarantine}/grant_type_violations", "violations")
-
+        tails["violations"] = lambda: write_table(
+            grant_type_violations(extracts), f"{quarantine}/grant_type_violations", "violations")
     if audit:
-        reads = [(f"read:{r['extract']}", int(r["rows"])) for r in extract_line_counts(extracts).collect()]
-        order = {n: i for i, n in enumerate(EXTRACT_NAMES)}
-        reads.sort(key=lambda s: order[s[0].split(":", 1)[1]])
-        report.stages = reads + [(f"written:{n}", report.tables[n]) for n in TABLE_ORDER]
-        write_table(report.stage_counts(spark), f"{stored.warehouse_dir}/_audit/stage_row_counts", "audit")
+        def write_audit() -> int:
+            reads = [(f"read:{r['extract']}", int(r["rows"])) for r in extract_line_counts(extracts).collect()]
+            order = {n: i for i, n in enumerate(EXTRACT_NAMES)}
+            reads.sort(key=lambda s: order[s[0].split(":", 1)[1]])
+            report.stages = reads + [(f"written:{n}", report.tables[n]) for n in TABLE_ORDER]
+            return write_table(report.stage_counts(spark), f"{stored.warehouse_dir}/_audit/stage_row_counts", "audit")
+        tails["audit"] = write_audit
+    run_all(spark, tails, parallel_writes)
     return report
 
 
