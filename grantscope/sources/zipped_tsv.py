@@ -35,23 +35,32 @@ BATCH_ROWS = 8192
 STAGED_ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
+def _uri(path: str) -> str:
+    """A URI pyarrow understands: plain paths and ``file:/...`` become ``file://...``."""
+    if "://" in path:
+        return path
+    if path.startswith("file:"):
+        return "file://" + path[len("file:"):]
+    return f"file://{path}"
+
+
 def _open(path: str):
     from pyarrow import fs
 
-    filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    filesystem, inner = fs.FileSystem.from_uri(_uri(path))
     return filesystem.open_input_file(inner)
 
 
 def _list_archives(path: str) -> list[str]:
     from pyarrow import fs
 
-    uri = path if "://" in path else f"file://{path}"
+    uri = _uri(path)
     filesystem, inner = fs.FileSystem.from_uri(uri)
     info = filesystem.get_file_info(inner)
     if info.type == fs.FileType.Directory:
         found = filesystem.get_file_info(fs.FileSelector(inner, recursive=False))
         names = sorted(f.path for f in found if f.path.endswith(".zip"))
-        prefix = uri[: len(uri) - len(inner)] if "://" in path else ""
+        prefix = uri[: len(uri) - len(inner)]
         return [prefix + n for n in names]
     return [path]
 

@@ -46,3 +46,9 @@ def test_missing_column_fails(spark, tmp_path):
     path = _archive(tmp_path / "bad.zip", "id\tother\n1\tx\n")
     with pytest.raises(Exception, match="lacks column"):
         read_zipped_tsv(spark, path, ["id", "name"]).collect()
+
+
+def test_file_uris_are_accepted(spark, tmp_path):
+    path = _archive(tmp_path / "u.zip", "id\n1\n2\n")
+    assert read_zipped_tsv(spark, f"file:{path}", ["id"]).count() == 2
+    assert read_zipped_tsv(spark, f"file://{tmp_path}", ["id"]).count() == 2
