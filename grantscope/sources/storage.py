@@ -47,3 +47,11 @@ def promote_single_part(spark: SparkSession, folder: str, target: str, suffix: s
         raise RuntimeError(f"could not move {parts[0]} to {target}")
     fs.delete(p, True)
     return target
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder`` (empty when it does not exist)."""
+    p, fs = _path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]

@@ -60,7 +60,7 @@ from grantscope.plans.cleaning import (
     typed_inventor_mentions,
 )
 from grantscope.schemas import EXTRACT_NAMES, WAREHOUSE, extract_schema
-from grantscope.sources.storage import exists
+from grantscope.sources.storage import child_names, exists, write_finished
 from grantscope.streaming.jobs import start_with_state_partitions
 
 TABLES = tuple(WAREHOUSE)
@@ -85,11 +85,13 @@ class _Store:
         df.write.mode("overwrite").parquet(f"{self.path(kind, name)}/batch_id={batch_id}")
 
     def _committed(self) -> list[int]:
+        """Batches whose commit marker folder finished writing."""
         marker_dir = f"{self.root}/commits"
-        if not exists(self.spark, marker_dir):
-            return []
-        df = self.spark.read.parquet(marker_dir)
-        return sorted(r[0] for r in df.select("batch_id").distinct().collect())
+        done = []
+        for name in child_names(self.spark, marker_dir):
+            if name.startswith("batch_id=") and write_finished(self.spark, f"{marker_dir}/{name}"):
+                done.append(int(name.split("=", 1)[1]))
+        return sorted(done)
 
     def commit(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], "marker int").write.mode("overwrite").parquet(
