@@ -35,7 +35,11 @@ def yoy_growth(t: Tables) -> DataFrame:
 
 def decade_totals(t: Tables) -> DataFrame:
     """Patents per decade, labelled like ``2010s``; the last decade may be partial."""
-    trends = q.yearly_trends(t)
+    return totals_by_decade(q.yearly_trends(t))
+
+
+def totals_by_decade(trends: DataFrame) -> DataFrame:
+    """Sum a ``(year, patent_count)`` series by labelled decade."""
     decade = (F.floor(F.col("year") / 10) * 10).cast("int")
     return (
         trends.groupBy(decade.alias("decade"))

@@ -73,3 +73,19 @@ def test_short_and_flat_series(spark):
 def test_declining_series_can_predict_below_zero(spark):
     fc = forecast(fit_trends(_series(spark, [300, 200, 100]).drop("g"))).orderBy("year").collect()
     assert fc[-1].linear < 0
+
+
+def test_published_growth_and_decade_totals(spark):
+    from grantscope.operators.growth import yoy_growth
+    from grantscope.plans.analytics import totals_by_decade
+
+    series = _series(spark, YEARLY).drop("g")
+    growth = {r.year: r for r in yoy_growth(series, []).collect()}
+    assert growth[2000].growth_pct == 0.0 and growth[2000].trend == "Growth"
+    assert round(growth[2001].growth_pct, 4) == 4.5292
+    assert round(growth[2005].growth_pct, 4) == -13.0002 and growth[2005].trend == "Decline"
+    assert round(growth[2008].growth_pct, 4) == 1.2471
+    assert round(growth[2010].growth_pct, 4) == 27.3608
+    decades = {r.label: r.patent_count for r in totals_by_decade(series).collect()}
+    assert decades == {"2000s": 1827983, "2010s": 3148609, "2020s": 2217504}
+    assert sum(YEARLY) == 7194096
