@@ -119,11 +119,15 @@ def country_growth_projection(t: Tables, rates: DataFrame, periods: int = 5, lim
     Countries without a rate are dropped.  The rates are an input, not a
     fitted model.
     """
+    return project_growth(q.top_countries(t, limit).select("country", "patent_count"), rates, periods)
+
+
+def project_growth(counts: DataFrame, rates: DataFrame, periods: int = 5) -> DataFrame:
+    """``patent_count * (1 + growth_rate/100)^periods`` per country with a rate, truncated."""
     r = rates.select(F.col("country").cast("string"), F.col("growth_rate").cast("double"))
-    top = q.top_countries(t, limit).select("country", "patent_count")
     projected = F.col("patent_count") * F.pow(F.lit(1.0) + F.col("growth_rate") / 100.0, F.lit(float(periods)))
     return (
-        top.join(r, "country")
+        counts.join(r, "country")
         .select("country", "patent_count", "growth_rate", truncate_rounded(projected).alias("predicted_2030"))
         .orderBy(F.col("patent_count").desc(), "country")
     )

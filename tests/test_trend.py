@@ -89,3 +89,13 @@ def test_published_growth_and_decade_totals(spark):
     decades = {r.label: r.patent_count for r in totals_by_decade(series).collect()}
     assert decades == {"2000s": 1827983, "2010s": 3148609, "2020s": 2217504}
     assert sum(YEARLY) == 7194096
+
+
+def test_published_projection(spark):
+    from grantscope.plans.analytics import project_growth
+
+    # Published national count and supplied rate; a country without a rate is dropped.
+    counts = spark.createDataFrame([("US", 3810610), ("ZZ", 5)], "country string, patent_count long")
+    rates = spark.createDataFrame([("US", 2.1), ("XK", 10.3)], "country string, growth_rate double")
+    rows = [tuple(r) for r in project_growth(counts, rates).collect()]
+    assert rows == [("US", 3810610, 2.1, 4227885)]
