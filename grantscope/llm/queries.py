@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantscope.llm import quality, toxicity
+from grantscope.llm.decontamination import benchmark_leaks
+from grantscope.llm.labelled import held_out
 from grantscope.llm.near_duplicates import near_duplicate_groups
 from grantscope.llm.packing import pack_documents
+from grantscope.llm.repeated_lines import without_repeated_runs
 from grantscope.llm.secret_scan import scan_documents
-from grantscope.llm.storage import read_table
+from grantscope.llm.storage import read_table, saved
+from grantscope.llm.surrogates import clashes, pseudonymised
 from grantscope.llm.token_files import read_documents, write_token_files
 from grantscope.llm.tokenizing import tokenizer_path
 from grantscope.llm.vector_search import nearest_vectors, quantised
@@ -21,6 +28,29 @@ def exact_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of a quarter of them."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held = held_out(folds=4, fold=2)
+    model = toxicity.train(docs, labels.where(~held))
+    return (docs.select("doc_id", held.alias("held_out"), toxicity.toxicity("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, by a model that never saw the labels of a third of them."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held = held_out(folds=3, fold=1)
+    model = quality.train(docs, labels.where(~held))
+    return (docs.select("doc_id", held.alias("held_out"), quality.quality("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1024 tokens."""
     pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_path())
@@ -33,6 +63,26 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates for the personal data in it, and where those stand.
+
+    The key lives for this run only, so nobody can map surrogates back.  The
+    result is checked over the whole corpus: two entities never share a surrogate.
+    """
+    docs = read_table(spark, folder, "documents")
+    replaced = saved(docs.select("doc_id", pseudonymised("text", token_bytes(32)).alias("new")).select("doc_id", "new.*"),
+                     "pseudonymised")
+    broken = clashes(replaced.select(F.explode("entities").alias("entity")).select("entity.*")).limit(5).collect()
+    if broken:
+        raise RuntimeError(f"surrogates are not one to one: {broken}")
+    return replaced
+
+
+def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that earlier documents hold."""
+    return without_repeated_runs(read_table(spark, folder, "documents"))
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back and digest each document's ids."""
     path = new_run_dir(spark, "token-files")
