@@ -16,7 +16,7 @@ from collections.abc import Iterator
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Characters handled at once: bounds the words held in memory for a long text.
 SEGMENT_CHARS = 1 << 20
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_600_000
 LONGEST_CACHED = 64
 
 WORD_START = re.compile(r" (?=\S)")
@@ -81,7 +81,7 @@ class WordEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes()
-                for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _segment(self, text: str) -> bytes:
         # Words follow a space that the split removed; the first part does not, and
