@@ -7,7 +7,7 @@ that write (loads, exports, layouts) write under a fresh folder inside the
 shared folder named by ``spark.checkpoint.dir``.
 
 The clean tables of a drop are lazy DataFrames built once per Spark
-application and shared by later jobs on the same drop, so each job only adds
+session and shared by later jobs on the same drop, so each job only adds
 its own steps to plans that are already analysed.  A drop folder is treated
 as immutable; after replacing its files in place call :func:`forget_drop`.
 """
@@ -23,15 +23,16 @@ from grantscope.session import new_run_dir
 from grantscope.sources.extracts import Extracts, read_side_table
 
 
-_DROPS: dict[tuple[str, str], CleanTables] = {}
+_DROPS: dict[tuple[str, int, str], CleanTables] = {}
 
 
-def _drop_key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, source_dir.rstrip("/")
+def _drop_key(spark: SparkSession, source_dir: str) -> tuple[str, int, str]:
+    # The stored plans keep their session alive, so its id is not used again.
+    return spark.sparkContext.applicationId, id(spark), source_dir.rstrip("/")
 
 
 def clean_tables(spark: SparkSession, source_dir: str) -> CleanTables:
-    """The (lazy) clean tables of one drop, shared by the jobs of this application."""
+    """The (lazy) clean tables of one drop, shared by the jobs of this session."""
     key = _drop_key(spark, source_dir)
     if key not in _DROPS:
         _DROPS[key] = CleanTables(Extracts(spark, source_dir))

@@ -17,14 +17,11 @@ from grantscope.operators.ranking import with_position
 from grantscope.operators.trend import fit_trends, forecast
 from grantscope.plans import queries as q
 from grantscope.plans.cleaning import CleanTables
-from grantscope.schemas import EXTRACT_NAMES
-from grantscope.session import input_bytes
-from grantscope.sources.extracts import extract_path
 from grantscope.plans.concurrent import run_all
 from grantscope.sources.text_files import read_json, write_single_csv, write_single_json
 from grantscope.plans.tables import Tables
 
-REPORT_TITLE = "Global Patent Intelligence Report"
+REPORT_TITLE = "Patent Grant Summary"
 REPORT_PERIOD = "2000-2025"
 ANALYTICS_TYPES = ["descriptive", "diagnostic", "predictive"]
 TOP_LIST_SIZE = 10
@@ -95,34 +92,17 @@ class _ReportInputs:
         self.patent_classifications = t.patent_classifications.select("patent_id", "wipo_sector").checkpoint()
 
 
-# Extract bytes above which the report saves its inputs before reading them:
-# below it, re-deriving the small inputs per branch is cheaper than writing them.
-CHECKPOINT_INPUT_BYTES = 256 * 1024 * 1024
+def report_inputs(t: Tables) -> Tables:
+    """The tables the report jobs read: stored ones as they are, others' narrow inputs saved once."""
+    return _ReportInputs(t) if isinstance(t, CleanTables) else t
 
 
-def _extract_bytes(t: CleanTables) -> int:
-    spark, source = t.extracts.spark, t.extracts.source_dir
-    return sum(input_bytes(spark, extract_path(source, name)) for name in EXTRACT_NAMES)
-
-
-def report_inputs(t: Tables, checkpoint_inputs: bool | None = None) -> Tables:
-    """The tables the report jobs read: ``t`` itself, or its narrow inputs saved once.
-
-    By default inputs are saved for tables derived from raw extracts larger
-    than :data:`CHECKPOINT_INPUT_BYTES`.
-    """
-    if checkpoint_inputs is None:
-        checkpoint_inputs = isinstance(t, CleanTables) and _extract_bytes(t) > CHECKPOINT_INPUT_BYTES
-    return _ReportInputs(t) if checkpoint_inputs else t
-
-
-def summary_report(t: Tables, checkpoint_inputs: bool | None = None) -> DataFrame:
+def summary_report(t: Tables) -> DataFrame:
     """One row: totals, three top-10 lists, sectors, the yearly series and the forecast.
 
-    ``checkpoint_inputs`` saves the report's inputs once before the branches
-    read them (see :func:`report_inputs`).
+    The inputs are saved once before the branches read them (see :func:`report_inputs`).
     """
-    t = report_inputs(t, checkpoint_inputs)
+    t = report_inputs(t)
     trends = q.yearly_trends(t)
     totals = (
         trends.agg(F.coalesce(F.sum("patent_count"), F.lit(0)).cast("long").alias("total_patents"))

@@ -1,5 +1,5 @@
 -- uses: yearly_trends, clean_inventors, clean_companies, top_inventors, top_companies, top_countries, sector_ranking, linear_trend_fit, quadratic_trend_fit, trend_forecast
-SELECT 'Global Patent Intelligence Report' AS title, '2000-2025' AS period,
+SELECT 'Patent Grant Summary' AS title, '2000-2025' AS period,
   (SELECT CAST(coalesce(SUM(patent_count), 0) AS BIGINT) FROM yearly_trends) AS total_patents,
   (SELECT COUNT(*) FROM clean_inventors) AS total_inventors,
   (SELECT COUNT(*) FROM clean_companies) AS total_companies,

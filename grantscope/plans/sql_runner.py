@@ -36,8 +36,17 @@ def run_sql(spark: SparkSession, tables, sql_text: str, args: dict[str, Any] | N
 
     ``tables`` is any tables object (clean or stored).  Parameters are bound
     through ``args`` (``:name`` markers), so values are never spliced into
-    the text.
+    the text.  Views of the caller that have these names are back in place
+    afterwards.
     """
-    for name in TABLE_ORDER:
-        getattr(tables, name).createOrReplaceTempView(name)
-    return spark.sql(sql_text, args=args or {})
+    held = {view.name for view in spark.catalog.listTables() if view.isTemporary} & set(TABLE_ORDER)
+    callers = {name: spark.table(name) for name in held}
+    try:
+        for name in TABLE_ORDER:
+            getattr(tables, name).createOrReplaceTempView(name)
+        return spark.sql(sql_text, args=args or {})
+    finally:
+        for name in TABLE_ORDER:
+            spark.catalog.dropTempView(name)
+        for name, view in callers.items():
+            view.createOrReplaceTempView(name)

@@ -34,9 +34,11 @@ def first_line_per_key(lines: DataFrame, keys: Sequence[str], payload: Sequence[
 class BatchLog:
     """Rows written per micro-batch under ``<path>/batch_id=<id>``, replay-safe."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        """``columns`` declares the stored rows, so that batches without any can be read too."""
         self.spark = spark
         self.path = path.rstrip("/")
+        self.columns = f"{columns}, batch_id long"
 
     def write(self, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
         """Replace this batch's rows; ``partition_by`` adds a sub-folder level for pruning."""
@@ -49,7 +51,7 @@ class BatchLog:
         """All rows, or those of batches ``< before`` / ``<= through``; None when nothing is stored."""
         if not exists(self.spark, self.path):
             return None
-        df = self.spark.read.parquet(self.path)
+        df = self.spark.read.schema(self.columns).parquet(self.path)
         if before is not None:
             df = df.where(F.col("batch_id") < before)
         if through is not None:
@@ -61,7 +63,7 @@ class HighWaterMarks:
     """Per-stream highest first line emitted by earlier batches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.log = BatchLog(spark, path)
+        self.log = BatchLog(spark, path, "stream string, mark long")
 
     def before(self, batch_id: int) -> DataFrame | None:
         """``(stream, mark)`` over batches before ``batch_id``."""

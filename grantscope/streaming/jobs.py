@@ -32,6 +32,11 @@ from grantscope.schemas import PATENT_INVENTORS, PATENTS
 from grantscope.sources.storage import exists
 from grantscope.streaming.first_arrivals import BatchLog, HighWaterMarks, first_line_per_key, new_keys
 
+# Rows that micro-batches store, as declared types: a batch may hold none.
+SNAPSHOT_COLUMNS = "year int, patent_type string, patents long"
+LINK_COLUMNS = "patent_id string, inventor_id string, inventor_sequence int"
+FIRST_LINE_COLUMNS = ("patent_id string, line_no long, title string, grant_date date, year int, patent_type string, "
+                      "num_claims int, withdrawn tinyint, abstract string, filing_date date, bucket int")
 DEFAULT_BUCKETS = 16
 
 
@@ -78,7 +83,7 @@ def start_yearly_trends(spark: SparkSession, grant_lines: DataFrame, state_dir:
     """Keep ``(year, patent_type) -> patents`` current; read it with :func:`read_yearly_trends`."""
     state_dir = state_dir.rstrip("/")
     marks = HighWaterMarks(spark, f"{state_dir}/marks")
-    snapshots = BatchLog(spark, f"{state_dir}/snapshots")
+    snapshots = BatchLog(spark, f"{state_dir}/snapshots", SNAPSHOT_COLUMNS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         decided = new_keys(batch, marks.before(batch_id), "grants")
@@ -98,7 +103,7 @@ def start_yearly_trends(spark: SparkSession, grant_lines: DataFrame, state_dir:
 
 def read_yearly_trends(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current yearly counts: patents and distinct patent types per year."""
-    snapshots = BatchLog(spark, f"{state_dir.rstrip('/')}/snapshots").read()
+    snapshots = BatchLog(spark, f"{state_dir.rstrip('/')}/snapshots", SNAPSHOT_COLUMNS).read()
     schema = "year int, patent_count bigint, patent_types bigint"
     if snapshots is None:
         return spark.createDataFrame([], schema)
@@ -123,7 +128,7 @@ def start_inventor_links(spark: SparkSession, mention_lines: DataFrame, kept_pat
     """
     state_dir = state_dir.rstrip("/")
     marks = HighWaterMarks(spark, f"{state_dir}/marks")
-    links = BatchLog(spark, f"{state_dir}/links")
+    links = BatchLog(spark, f"{state_dir}/links", LINK_COLUMNS)
     counted = (
         mention_lines.select(
             "line_no", "patent_id", nullify_missing("inventor_id").alias("inventor_id"),
@@ -145,7 +150,7 @@ def start_inventor_links(spark: SparkSession, mention_lines: DataFrame, kept_pat
 
 
 def read_inventor_links(spark: SparkSession, state_dir: str) -> DataFrame:
-    stored = BatchLog(spark, f"{state_dir.rstrip('/')}/links").read()
+    stored = BatchLog(spark, f"{state_dir.rstrip('/')}/links", LINK_COLUMNS).read()
     if stored is None:
         return spark.createDataFrame([], PATENT_INVENTORS)
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in PATENT_INVENTORS.fields])
@@ -162,7 +167,7 @@ def start_patents_upsert(spark: SparkSession, grant_lines: DataFrame, abstract_l
     """Merge arriving grant, abstract and application lines into the stored patents table."""
     state_dir = state_dir.rstrip("/")
     marks = HighWaterMarks(spark, f"{state_dir}/marks")
-    logs = {k: BatchLog(spark, f"{state_dir}/first/{k}") for k in ("grant", "abstract", "application")}
+    logs = {k: BatchLog(spark, f"{state_dir}/first/{k}", FIRST_LINE_COLUMNS) for k in ("grant", "abstract", "application")}
     table_dir = f"{state_dir}/patents"
 
     grants = _grant_decisions(grant_lines).select(
@@ -232,4 +237,4 @@ def read_patents(spark: SparkSession, state_dir: str) -> DataFrame:
     table = f"{state_dir.rstrip('/')}/patents"
     if not exists(spark, table):
         return spark.createDataFrame([], PATENTS)
-    return spark.read.parquet(table).select(*[F.col(f.name).cast(f.dataType) for f in PATENTS.fields])
+    return spark.read.schema(PATENTS).parquet(table).select(*PATENTS.fieldNames())

@@ -13,7 +13,7 @@ from grantscope.plans.cleaning import CleanTables
 from grantscope.schemas import WAREHOUSE
 from grantscope.sources.extracts import Extracts
 from grantscope.sources.text_files import read_csv, write_csv
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 
 
 def test_csv_round_trip_keeps_padding_quotes_newlines_and_null_vs_empty(spark, scratch):
@@ -98,7 +98,7 @@ def test_report_json_keeps_nulls(spark, sf001, scratch):
     assert_same(back, report.summary_report(t).toPandas())
     with open(f"{scratch}/report.json") as fh:
         doc = json.loads(fh.read())
-    assert doc["title"] == "Global Patent Intelligence Report"
+    assert doc["title"] == "Patent Grant Summary"
     assert len(doc["top_inventors"]) == 10
     assert any(e["country"] is None for e in doc["top_inventors"]) or "country" in doc["top_inventors"][0]
 
@@ -134,4 +134,4 @@ def test_queries_give_the_same_answers_on_stored_tables(spark, sf001, scratch):
 
 def test_report_with_saved_inputs_is_the_same(spark, sf001):
     t = CleanTables(Extracts(spark, sf001))
-    assert_same(report.summary_report(t, checkpoint_inputs=True), report.summary_report(t, False).toPandas())
+    assert_same(report.summary_report(t), duck(sf001, "summary_report"))

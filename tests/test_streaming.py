@@ -83,6 +83,21 @@ def test_patents_upsert(spark, sf001, feed):
     assert_same(got, CleanTables(Extracts(spark, sf001)).patents.toPandas())
 
 
+def test_patents_upsert_takes_extracts_one_after_another(spark, sf001, feed):
+    names = ["patent_grants", "patent_abstracts", "patent_applications"]
+    wave, streams, state = feed(names)
+    wave(True)
+    wave(False)
+    for arrived in range(1, len(names) + 1):
+        s = streams()
+        lines = [s[n] if i < arrived else s[n].where("false") for i, n in enumerate(names)]
+        streaming.start_patents_upsert(spark, *lines, f"{state}-{arrived}", buckets=2).awaitTermination()
+        stored = streaming.read_patents(spark, f"{state}-{arrived}")
+        clean = CleanTables(Extracts(spark, sf001)).patents
+        assert stored.count() == clean.count()
+        assert stored.where("abstract IS NOT NULL").isEmpty() == (arrived < 2)
+
+
 def test_incremental_warehouse_load(spark, sf001, feed):
     from grantscope.schemas import EXTRACT_NAMES, WAREHOUSE
     from grantscope.streaming import warehouse_load
