@@ -5,6 +5,8 @@
 
 Without ``--out`` the first rows are printed; with it the whole result is
 written as Parquet (or CSV with ``--format csv``), overwriting the folder.
+Jobs that write tables or reports of their own do so in the folder that
+``spark.checkpoint.dir`` names or, where it is unset, in ``--work-dir``.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?", help="folder holding the extract Parquet files")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--work-dir", help="shared folder for what jobs write (default: OUT.work)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -47,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     from grantscope.session import build_session
 
     spark = build_session(app_name=f"grantscope-{args.job}")
+    work_dir = args.work_dir or (args.out and args.out.rstrip("/") + ".work")
+    if work_dir and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(work_dir)
     result = catalog[args.job](spark, args.source_dir)
     if args.out and args.format == "csv":
         from grantscope.sources.text_files import write_csv

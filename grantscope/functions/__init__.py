@@ -6,6 +6,7 @@ from grantscope.functions.text import (
     full_name,
     is_integer_text,
     is_missing,
+    is_number_text,
     nullify_missing,
     parse_flag,
     parse_integer_text,
@@ -22,6 +23,7 @@ __all__ = [
     "growth_percent",
     "is_integer_text",
     "is_missing",
+    "is_number_text",
     "nullify_missing",
     "parse_flag",
     "parse_integer_text",

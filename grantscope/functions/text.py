@@ -112,10 +112,15 @@ def parse_integer_text(c: str | Column) -> Column:
     return F.when(is_integer_text(c), c.try_cast("int"))
 
 
+def is_number_text(c: str | Column) -> Column:
+    """True for decimal or scientific text, with or without a sign."""
+    return _col(c).rlike(_NUMBER_TEXT)
+
+
 def parse_number(c: str | Column) -> Column:
     """Double value of decimal or scientific text; NULL for anything else."""
     c = _col(c)
-    return F.when(c.rlike(_NUMBER_TEXT), c.try_cast("double"))
+    return F.when(is_number_text(c), c.try_cast("double"))
 
 
 def parse_integral_number(c: str | Column) -> Column:

@@ -16,7 +16,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.plans import analytics, approximate, queries, report, trends, validation, warehouse
+from grantscope.plans import (
+    analytics,
+    approximate,
+    places,
+    queries,
+    report,
+    trends,
+    validation,
+    warehouse,
+    wording,
+)
 from grantscope.plans.cleaning import CleanTables
 from grantscope.plans.sql_runner import SECTOR_LEADERS_SQL, run_sql
 from grantscope.session import new_run_dir
@@ -44,9 +54,19 @@ def forget_drop(spark: SparkSession, source_dir: str) -> None:
     _DROPS.pop(_drop_key(spark, source_dir), None)
 
 
+def _stored_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    folder = new_run_dir(spark, "clean-" + name.replace("_", "-"))
+    return warehouse.store_clean_table(clean_tables(spark, source_dir), name, folder)
+
+
+def _reported(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
+    """A result written as a headed CSV report and read back."""
+    return warehouse.stored_report(result, new_run_dir(spark, "report"), name)
+
+
 # ---------------------------------------------------------------- cleaning
 def clean_patents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_tables(spark, source_dir).patents
+    return _stored_table(spark, source_dir, "patents")
 
 
 def clean_locations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,40 +74,40 @@ def clean_locations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_inventors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_tables(spark, source_dir).inventors
+    return _stored_table(spark, source_dir, "inventors")
 
 
 def clean_patent_inventors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_tables(spark, source_dir).patent_inventors
+    return _stored_table(spark, source_dir, "patent_inventors")
 
 
 def clean_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_tables(spark, source_dir).companies
+    return _stored_table(spark, source_dir, "companies")
 
 
 def clean_patent_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_tables(spark, source_dir).patent_companies
+    return _stored_table(spark, source_dir, "patent_companies")
 
 
 def clean_classifications(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_tables(spark, source_dir).patent_classifications
+    return _stored_table(spark, source_dir, "patent_classifications")
 
 
 # ---------------------------------------------------------------- queries
 def top_inventors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return queries.top_inventors(clean_tables(spark, source_dir))
+    return _reported(spark, queries.top_inventors(clean_tables(spark, source_dir)), "top_inventors")
 
 
 def top_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return queries.top_companies(clean_tables(spark, source_dir))
+    return _reported(spark, queries.top_companies(clean_tables(spark, source_dir)), "top_companies")
 
 
 def top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return queries.top_countries(clean_tables(spark, source_dir))
+    return _reported(spark, queries.top_countries(clean_tables(spark, source_dir)), "top_countries")
 
 
 def yearly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return queries.yearly_trends(clean_tables(spark, source_dir))
+    return _reported(spark, queries.yearly_trends(clean_tables(spark, source_dir)), "yearly_trends")
 
 
 def patents_with_leads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,7 +115,7 @@ def patents_with_leads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sector_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return queries.sector_ranking(clean_tables(spark, source_dir))
+    return _reported(spark, queries.sector_ranking(clean_tables(spark, source_dir)), "sector_ranking")
 
 
 def ranked_inventors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,6 +130,10 @@ def top_n_resorted(spark: SparkSession, source_dir: str, n: int = 10) -> DataFra
     return queries.top_n_resorted(clean_tables(spark, source_dir), n)
 
 
+def top_inventors_resorted(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return queries.top_inventors_resorted(clean_tables(spark, source_dir), n)
+
+
 def country_filter_choices(spark: SparkSession, source_dir: str) -> DataFrame:
     return queries.country_filter_choices(clean_tables(spark, source_dir))
 
@@ -240,11 +264,18 @@ def extract_missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def grant_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validation.grant_type_violations(clean_tables(spark, source_dir).extracts)
+    refused = validation.grant_type_violations(clean_tables(spark, source_dir).extracts)
+    return warehouse.stored_rows(refused, new_run_dir(spark, "grant-type-violations"))
 
 
 def link_key_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validation.link_key_rejects(clean_tables(spark, source_dir))
+    refused = validation.link_key_rejects(clean_tables(spark, source_dir))
+    return warehouse.stored_rows(refused, new_run_dir(spark, "link-key-rejects"))
+
+
+def warehouse_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    refused = validation.warehouse_type_violations(clean_tables(spark, source_dir).extracts)
+    return warehouse.stored_rows(refused, new_run_dir(spark, "warehouse-type-violations"))
 
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -340,3 +371,24 @@ def withdrawn_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cpc_class_top_companies(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.cpc_class_top_companies(clean_tables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- places and wording
+def inventor_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return places.inventor_migration(clean_tables(spark, source_dir))
+
+
+def country_collaboration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return places.country_collaboration(clean_tables(spark, source_dir))
+
+
+def city_innovation_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    return places.city_innovation_map(clean_tables(spark, source_dir))
+
+
+def topic_term_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wording.topic_term_trends(clean_tables(spark, source_dir))
+
+
+def company_name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wording.company_name_groups(clean_tables(spark, source_dir))

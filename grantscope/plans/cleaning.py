@@ -151,10 +151,18 @@ class CleanTables:
         """
         if self._kept_override is not None:
             return self._kept_override.select("patent_id")
+        return self._deciding_lines.where(F.pmod(F.col("_first"), F.lit(2)) == 0).select("patent_id")
+
+    @cached_property
+    def untitled_patent_ids(self) -> DataFrame:
+        """Ids of patents refused because their deciding grant line has no title."""
+        return self._deciding_lines.where(F.pmod(F.col("_first"), F.lit(2)) == 1).select("patent_id")
+
+    @cached_property
+    def _deciding_lines(self) -> DataFrame:
         lines = in_year_window(self.grant_lines, self.first_year, self.last_year)
         packed = F.col("line_no") * 2 + F.when(F.col("title").isNull(), 1).otherwise(0)
-        first = lines.groupBy("patent_id").agg(F.min(packed).alias("_first"))
-        return first.where(F.pmod(F.col("_first"), F.lit(2)) == 0).select("patent_id")
+        return lines.groupBy("patent_id").agg(F.min(packed).alias("_first"))
 
     @cached_property
     def patent_years(self) -> DataFrame:
@@ -218,9 +226,15 @@ class CleanTables:
     @cached_property
     def inventors(self) -> DataFrame:
         """Each inventor's first counted mention, with its location."""
-        first = first_by(
-            self.counted_inventor_mentions, ["inventor_id"], "line_no", ["first_name", "last_name", "location_id"]
-        )
+        return self._inventors_from(self.counted_inventor_mentions)
+
+    def inventors_among(self, ids: DataFrame) -> DataFrame:
+        """The inventors in ``ids``; other inventors' mentions are left out before any are grouped."""
+        mentions = typed_inventor_mentions(self.extracts.inventor_mentions).join(ids, "inventor_id", "left_semi")
+        return self._inventors_from(mentions.join(self.kept_patent_ids, "patent_id", "left_semi"))
+
+    def _inventors_from(self, mentions: DataFrame) -> DataFrame:
+        first = first_by(mentions, ["inventor_id"], "line_no", ["first_name", "last_name", "location_id"])
         loc = self.locations.select("location_id", "country", "city", "state", "latitude", "longitude")
         joined = first.join(loc, "location_id", "left").withColumn(
             "full_name", full_name("first_name", "last_name")
@@ -246,9 +260,15 @@ class CleanTables:
     @cached_property
     def companies(self) -> DataFrame:
         """Each company's first named mention, with its location."""
-        first = first_by(
-            self.counted_assignee_mentions, ["company_id"], "line_no", ["name", "assignee_type", "location_id"]
-        )
+        return self._companies_from(self.counted_assignee_mentions)
+
+    def companies_among(self, ids: DataFrame) -> DataFrame:
+        """The companies in ``ids``; other companies' mentions are left out before any are grouped."""
+        mentions = named_assignee_mentions(self.extracts.assignee_mentions).join(ids, "company_id", "left_semi")
+        return self._companies_from(mentions.join(self.kept_patent_ids, "patent_id", "left_semi"))
+
+    def _companies_from(self, mentions: DataFrame) -> DataFrame:
+        first = first_by(mentions, ["company_id"], "line_no", ["name", "assignee_type", "location_id"])
         loc = self.locations.select("location_id", "country", "city")
         joined = first.join(loc, "location_id", "left").withColumn(
             "assignee_type", parse_integral_number("assignee_type")

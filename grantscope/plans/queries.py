@@ -30,9 +30,16 @@ def inventor_patent_counts(t: Tables) -> DataFrame:
     )
 
 
-def top_inventors(t: Tables, limit: int = 20) -> DataFrame:
-    """The ``limit`` inventors with the most patents; ties to the smaller id."""
-    return top_k(inventor_patent_counts(t), "patent_count", limit, ["inventor_id"])
+def top_inventors(t: Tables, limit: int = 20, min_count: int = 0) -> DataFrame:
+    """The ``limit`` inventors with the most patents, above ``min_count``; ties to the smaller id.
+
+    Links are counted first, so only the inventors that make the cut are looked up.
+    """
+    counts = t.patent_inventors.groupBy("inventor_id").agg(F.count(F.lit(1)).alias("patent_count"))
+    top = top_k(counts.where(F.col("patent_count") > min_count), "patent_count", limit, ["inventor_id"])
+    named = top.join(t.inventors_among(top.select("inventor_id")), "inventor_id")
+    return top_k(named.select("inventor_id", "full_name", "country", "patent_count"), "patent_count", limit,
+                 ["inventor_id"])
 
 
 def ranked_inventors(t: Tables, min_count: int = 5, limit: int = 50) -> DataFrame:
@@ -43,8 +50,7 @@ def ranked_inventors(t: Tables, min_count: int = 5, limit: int = 50) -> DataFram
     inside the cut, so the ranks are the ones over all candidates while the
     windows see only ``limit`` rows.
     """
-    cands = inventor_patent_counts(t).where(F.col("patent_count") > min_count)
-    cut = top_k(cands, "patent_count", limit, ["inventor_id"])
+    cut = top_inventors(t, limit, min_count)
     by_count = F.col("patent_count").desc()
     ranked = cut.select(
         "inventor_id",
@@ -85,17 +91,32 @@ def company_patent_counts(t: Tables) -> DataFrame:
 
 def top_companies(t: Tables, limit: int = 20) -> DataFrame:
     """The ``limit`` companies owning the most patents; ties to the smaller id."""
-    return top_k(company_patent_counts(t), "patent_count", limit, ["company_id"])
+    counts = t.patent_companies.groupBy("company_id").agg(F.count(F.lit(1)).alias("patent_count"))
+    top = top_k(counts, "patent_count", limit, ["company_id"])
+    named = top.join(t.companies_among(top.select("company_id")), "company_id")
+    return top_k(named.select("company_id", "name", "country", "patent_count"), "patent_count", limit, ["company_id"])
 
 
-def top_n_resorted(t: Tables, n: int = 10) -> DataFrame:
-    """The first ``n`` (5 to 20) top companies numbered in ascending order for a bar chart."""
+def _as_bars(top: DataFrame, key: str) -> DataFrame:
+    numbered = with_position(top, "patent_count", [key], "bar_position", ascending=True)
+    return numbered.orderBy("bar_position")
+
+
+def _check_bars(n: int) -> None:
     if not 5 <= n <= 20:
         raise ValueError("n must be between 5 and 20")
-    first_n = top_companies(t, n).select("company_id", "name", "patent_count")
-    return with_position(first_n, "patent_count", ["company_id"], "bar_position", ascending=True).orderBy(
-        "bar_position"
-    )
+
+
+def top_n_resorted(t: Tables, n: int = 10) -> DataFrame:
+    """The first ``n`` (5 to 20) top companies numbered in ascending order for a bar chart."""
+    _check_bars(n)
+    return _as_bars(top_companies(t, n).select("company_id", "name", "patent_count"), "company_id")
+
+
+def top_inventors_resorted(t: Tables, n: int = 10) -> DataFrame:
+    """The first ``n`` (5 to 20) top inventors numbered in ascending order for a bar chart."""
+    _check_bars(n)
+    return _as_bars(top_inventors(t, n).select("inventor_id", "full_name", "patent_count"), "inventor_id")
 
 
 # ----------------------------------------------------------------- countries

@@ -19,7 +19,7 @@ from grantscope.plans import queries as q
 from grantscope.plans.cleaning import CleanTables
 from grantscope.plans.concurrent import run_all
 from grantscope.sources.text_files import read_json, write_single_csv, write_single_json
-from grantscope.plans.tables import Tables
+from grantscope.plans.tables import EntityLookup, Tables
 
 REPORT_TITLE = "Patent Grant Summary"
 REPORT_PERIOD = "2000-2025"
@@ -73,7 +73,7 @@ def _ordered(df: DataFrame, order: list[str], fields: dict[str, F.Column], alias
     return df.agg(F.transform(gathered, lambda x: F.struct(*[x[k].alias(k) for k in fields])).alias(alias))
 
 
-class _ReportInputs:
+class _ReportInputs(EntityLookup):
     """The few narrow tables the report reads, checkpointed once.
 
     The report has about ten branches over the same inputs; derived from raw

@@ -43,3 +43,19 @@ class Tables(Protocol):
 
     @property
     def patent_classifications(self) -> DataFrame: ...
+
+    def inventors_among(self, ids: DataFrame) -> DataFrame:
+        """The inventors whose ``inventor_id`` is in ``ids``."""
+
+    def companies_among(self, ids: DataFrame) -> DataFrame:
+        """The companies whose ``company_id`` is in ``ids``."""
+
+
+class EntityLookup:
+    """Entities picked by id from tables that hold them ready."""
+
+    def inventors_among(self, ids: DataFrame) -> DataFrame:
+        return self.inventors.join(ids, "inventor_id", "left_semi")
+
+    def companies_among(self, ids: DataFrame) -> DataFrame:
+        return self.companies.join(ids, "company_id", "left_semi")

@@ -10,10 +10,17 @@ from __future__ import annotations
 from functools import reduce
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions import is_integer_text, is_missing, nullify_missing, parse_iso_date, strip_blanks
+from grantscope.functions import (
+    is_integer_text,
+    is_missing,
+    is_number_text,
+    nullify_missing,
+    parse_iso_date,
+    strip_blanks,
+)
 from grantscope.schemas import EXTRACT_NAMES, KEY_WIDTHS
 from grantscope.sources.extracts import Extracts
 
@@ -26,6 +33,21 @@ DEPENDENT_EXTRACTS = (
 )
 # Extracts whose patent ids may carry padding that the cleaning jobs strip.
 PADDED_ID_EXTRACTS = ("cpc_entries", "wipo_entries")
+# Texts longer than a digest are shuffled as one.
+DIGEST_FROM = 64
+
+# Longest text, in characters, that the warehouse takes from each extract column.
+TEXT_WIDTHS = {
+    "patent_abstracts": {"patent_id": 20},
+    "patent_applications": {"patent_id": 20},
+    "locations": {"disambig_city": 128, "disambig_state": 20, "disambig_country": 16},
+    "inventor_mentions": {"patent_id": 20, "inventor_id": 128, "disambig_inventor_name_first": 255,
+                          "disambig_inventor_name_last": 255},
+    "assignee_mentions": {"patent_id": 20, "assignee_id": 36, "disambig_assignee_organization": 256},
+    "cpc_entries": {"patent_id": 20, "cpc_section": 10, "cpc_class": 20, "cpc_subclass": 20, "cpc_group": 32,
+                    "cpc_type": 36},
+    "wipo_entries": {"patent_id": 20, "wipo_sector_title": 60, "wipo_field_title": 255},
+}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -38,7 +60,9 @@ def missing_profile(extracts: Extracts, names=EXTRACT_NAMES) -> DataFrame:
 
     Each extract is unpivoted to ``(column_name, value)`` and aggregated once;
     the distinct count is planned as a pre-aggregation on ``(column, value)``,
-    so a column with one dominant value does not concentrate in one task.
+    so a column with one dominant value does not concentrate in one task.  Long
+    texts are told apart by their digests, which keeps abstracts out of the
+    shuffle.  An extract without lines has a row of zeros per column.
     """
     frames = []
     for name in names:
@@ -46,14 +70,16 @@ def missing_profile(extracts: Extracts, names=EXTRACT_NAMES) -> DataFrame:
         df = extracts.as_stored(name)
         cols = [c for c in df.columns if c != "line_no"]
         long = df.select(*cols).unpivot([], cols, "column_name", "value")
-        frames.append(
-            long.groupBy("column_name").agg(
-                F.lit(name).alias("table_name"),
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_if(is_missing("value")).alias("missing"),
-                F.count_distinct(nullify_missing("value")).alias("distinct_values"),
-            ).select("table_name", "column_name", "row_count", "missing", "distinct_values")
+        listed = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+        present = nullify_missing("value")
+        counts = long.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(is_missing("value")).alias("missing"),
+            F.count_distinct(F.when(F.length("value") > DIGEST_FROM, F.sha2(present, 256)).otherwise(present))
+            .alias("distinct_values"),
         )
+        frames.append(listed.join(counts, "column_name", "left").na.fill(0).select(
+            F.lit(name).alias("table_name"), "column_name", "row_count", "missing", "distinct_values"))
     return _union(frames)
 
 
@@ -82,6 +108,56 @@ def grant_type_violations(extracts: Extracts) -> DataFrame:
     )
 
 
+def _fits_integer(column: str) -> Column:
+    return is_integer_text(column) & F.col(column).try_cast("int").isNotNull()
+
+
+def _fits_integral(column: str) -> Column:
+    whole = F.regexp_replace(column, r"[.]0+\z", "")
+    return is_integer_text(whole) & whole.try_cast("int").isNotNull()
+
+
+# Extract columns that become dates and numbers, with the test each value must pass.
+TYPED_COLUMNS = {
+    "patent_applications": {"filing_date": lambda c: parse_iso_date(c).isNotNull()},
+    "locations": {"latitude": is_number_text, "longitude": is_number_text},
+    "inventor_mentions": {"inventor_sequence": _fits_integer},
+    "assignee_mentions": {"assignee_sequence": _fits_integer, "assignee_type": _fits_integral},
+    "wipo_entries": {"wipo_field_id": is_number_text},
+}
+
+
+def warehouse_type_violations(extracts: Extracts) -> DataFrame:
+    """Values of all extracts but the grants that are present yet too long or of the wrong type.
+
+    One row per line and offending column, with the text as it stands.  Padding
+    around classification entries' patent ids does not count towards their length.
+    """
+    frames = []
+    for name, widths in TEXT_WIDTHS.items():
+        checks = {}
+        for column, width in widths.items():
+            padded = column == "patent_id" and name in PADDED_ID_EXTRACTS
+            checks[column] = F.length(strip_blanks(column) if padded else F.col(column)) > width
+        checks |= {column: ~fits(column) for column, fits in TYPED_COLUMNS.get(name, {}).items()}
+        found = F.array(*[
+            F.when(~is_missing(column) & bad, F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value")))
+            for column, bad in checks.items()
+        ])
+        frames.append(extracts[name].select("line_no", F.explode(F.array_compact(found)).alias("v")).select(
+            F.lit(name).alias("table_name"), "line_no", "v.column_name", "v.value"))
+    return _union(frames)
+
+
+def repeated_company_links(t: CleanTables) -> DataFrame:
+    """Later listings of a company on a patent, with another position than an earlier one."""
+    listed = t.counted_assignee_mentions.groupBy("patent_id", "company_id", "assignee_sequence").agg(
+        F.min("line_no").alias("first_line"))
+    first = listed.groupBy("patent_id", "company_id").agg(F.min("first_line").alias("kept_line"))
+    return listed.join(first, ["patent_id", "company_id"]).where(F.col("first_line") > F.col("kept_line")).select(
+        "patent_id", "company_id", "assignee_sequence")
+
+
 def link_key_rejects(t: CleanTables) -> DataFrame:
     """Candidate patent-inventor links that the link table's key refuses.
 

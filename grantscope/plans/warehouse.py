@@ -21,11 +21,17 @@ from pyspark.sql import functions as F
 from grantscope.plans import queries as q
 from grantscope.plans.concurrent import run_all
 from grantscope.plans.cleaning import CleanTables
-from grantscope.plans.validation import grant_type_violations, link_key_rejects
+from grantscope.plans.tables import EntityLookup
+from grantscope.plans.validation import (
+    grant_type_violations,
+    link_key_rejects,
+    repeated_company_links,
+    warehouse_type_violations,
+)
 from grantscope.schemas import EXTRACT_NAMES, WAREHOUSE
 from grantscope.sources.extracts import Extracts
 from grantscope.sources.storage import write_finished
-from grantscope.sources.text_files import write_csv
+from grantscope.sources.text_files import read_csv, write_csv, write_single_csv
 
 TABLE_ORDER = tuple(WAREHOUSE)
 CHILD_PARENTS = {
@@ -34,7 +40,7 @@ CHILD_PARENTS = {
 }
 
 
-class StoredTables:
+class StoredTables(EntityLookup):
     """The warehouse tables as stored under one folder, read with their declared schemas."""
 
     def __init__(self, spark: SparkSession, warehouse_dir: str):
@@ -117,12 +123,44 @@ class LoadReport:
         return spark.createDataFrame(self.stages, "stage string, row_count bigint")
 
 
-def extract_line_counts(extracts: Extracts) -> DataFrame:
+def extract_line_counts(extracts: Extracts, names=EXTRACT_NAMES) -> DataFrame:
     """Lines of every extract, repeats included, in one job."""
-    frames = [extracts[n].agg(F.lit(n).alias("extract"), F.count(F.lit(1)).alias("rows")) for n in EXTRACT_NAMES]
+    frames = [extracts[n].agg(F.lit(n).alias("extract"), F.count(F.lit(1)).alias("rows")) for n in names]
     return reduce(DataFrame.unionByName, frames)
 
 
+def stored_rows(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_report(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """A small ordered result written as the headed file ``<name>.csv`` in ``folder`` and read back."""
+    target = f"{folder}/{name}.csv"
+    write_single_csv(df, target, f"{folder}/_staging-{name}")
+    return read_csv(df.sparkSession, target, df.schema)
+
+
+def store_clean_table(clean: CleanTables, name: str, folder: str) -> DataFrame:
+    """Write one clean table into the new folder ``folder`` and return its stored rows.
+
+    Beside patents stand the lines read and rows written (``_audit``), beside
+    patent_inventors the refused links with a reason (``_rejects``).
+    """
+    spark = clean.extracts.spark
+    path = f"{folder}/{name}"
+    written = write_table(clean.table(name), path, name, mode="errorifexists")
+    if name == "patents":
+        read = extract_line_counts(clean.extracts, ("patent_grants", "patent_abstracts", "patent_applications"))
+        stages = read.select(F.concat(F.lit("read:"), "extract").alias("stage"), F.col("rows").alias("row_count"))
+        wrote = spark.createDataFrame([("written:patents", written)], stages.schema)
+        stages.unionByName(wrote).write.parquet(f"{folder}/_audit/stage_row_counts")
+    if name == "patent_inventors":
+        link_key_rejects(clean).write.parquet(f"{folder}/_rejects/patent_inventors")
+    return StoredTables(spark, folder).table(name)
+
+
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, audit: bool = True,
                    clean: CleanTables | None = None, parallel_writes: int = 3) -> LoadReport:
     """Load the six warehouse tables from the extracts in ``source_dir``.
@@ -160,6 +198,12 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, aud
     rejects: list[DataFrame] = [link_key_rejects(clean).select(
         F.lit("patent_inventors").alias("table_name"), "patent_id", F.col("inventor_id").alias("entity_id"),
         F.col("inventor_sequence").alias("detail"), "reason")]
+    rejects.append(repeated_company_links(clean).select(
+        F.lit("patent_companies").alias("table_name"), "patent_id", F.col("company_id").alias("entity_id"),
+        F.col("assignee_sequence").alias("detail"), F.lit("duplicate_key").alias("reason")))
+    rejects.append(base.untitled_patent_ids.select(
+        F.lit("patents").alias("table_name"), "patent_id", F.lit(None).cast("string").alias("entity_id"),
+        F.lit(None).cast("string").alias("detail"), F.lit("missing_title").alias("reason")))
     wave({"inventors": clean.inventors, "companies": clean.companies,
           "patent_classifications": clean.patent_classifications})
     links: dict[str, DataFrame] = {}
@@ -186,6 +230,9 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, aud
     if not write_finished(spark, f"{quarantine}/grant_type_violations"):
         tails["violations"] = lambda: write_table(
             grant_type_violations(extracts), f"{quarantine}/grant_type_violations", "violations")
+    if not write_finished(spark, f"{quarantine}/warehouse_type_violations"):
+        tails["other_violations"] = lambda: write_table(
+            warehouse_type_violations(extracts), f"{quarantine}/warehouse_type_violations", "other_violations")
     if audit:
         def write_audit() -> int:
             reads = [(f"read:{r['extract']}", int(r["rows"])) for r in extract_line_counts(extracts).collect()]
