@@ -186,3 +186,74 @@ def test_growth_skips_missing_years(spark, drop):
     assert rows[0].growth_pct == 0.0 and rows[0].trend == "Growth"
     for prev, cur in zip(rows, rows[1:]):
         assert cur.growth_pct == pytest.approx(100 * (cur.patent_count / prev.patent_count - 1))
+
+
+def test_values_too_long_or_of_the_wrong_type(spark, drop, tmp_path):
+    found = {tuple(r) for r in jobs.warehouse_type_violations(spark, drop).collect()}
+    assert found == {("patent_applications", 1, "filing_date", "2001-02-30"),
+                     ("patent_applications", 3, "filing_date", "1074-08-14")}
+    d = str(tmp_path)
+    _write(d, "patent_abstracts", [dict(patent_id="p" * 21), dict(patent_id="p" * 20)])
+    _write(d, "patent_applications", [])
+    _write(d, "locations", [dict(latitude="1.2.3", longitude="-1.5e2"), dict(latitude="+.5", longitude="NA")])
+    _write(d, "inventor_mentions", [dict(inventor_sequence="2147483648"), dict(inventor_sequence="-2147483648")])
+    _write(d, "assignee_mentions", [dict(assignee_type="2.5"), dict(assignee_type="3.00"), dict(assignee_type="x")])
+    _write(d, "cpc_entries", [dict(patent_id=" " + "p" * 20), dict(patent_id=" " + "p" * 21, cpc_section="A" * 11)])
+    _write(d, "wipo_entries", [dict(wipo_field_id="4.0"), dict(wipo_field_id="four")])
+    assert {tuple(r) for r in jobs.warehouse_type_violations(spark, d).collect()} == {
+        ("patent_abstracts", 1, "patent_id", "p" * 21), ("locations", 1, "latitude", "1.2.3"),
+        ("inventor_mentions", 1, "inventor_sequence", "2147483648"), ("assignee_mentions", 1, "assignee_type", "2.5"),
+        ("assignee_mentions", 3, "assignee_type", "x"), ("cpc_entries", 2, "patent_id", " " + "p" * 21),
+        ("cpc_entries", 2, "cpc_section", "A" * 11), ("wipo_entries", 2, "wipo_field_id", "four")}
+
+
+def test_company_names_without_case_accents_and_trailing_spaces(spark, drop):
+    from grantscope.plans.wording import folded
+
+    assert folded("Société X") == folded("SOCIETE X ") and folded("Weiß") == folded("WEISS")
+    assert folded("Ørsted") != folded("Orsted") and folded(" X") != folded("X") and folded("ﬁn") == "fin"
+    assert sorted(map(tuple, jobs.company_name_groups(spark, drop).collect())) == [("Acme ", 2, 1, 2), ("X Ltd", 1, 1, 1)]
+
+
+def test_every_refused_row_is_kept_with_a_reason(spark, drop, tmp_path):
+    import os
+
+    from grantscope.plans.warehouse import StoredTables, load_warehouse
+
+    target = f"{tmp_path}/wh"
+    load_warehouse(spark, drop, target)
+    refused = lambda: {(r.table_name, r.patent_id, r.entity_id, r.reason)
+                       for r in spark.read.parquet(f"{target}/_rejects/refused_rows").collect()}
+    first = refused()
+    assert first == {("patents", "pnotitle", None, "missing_title"), ("patent_classifications", "pcty", None, "null_key"),
+                     ("patent_inventors", "plead", None, "null_key"),
+                     ("patent_inventors", "pmulti", "i-twice", "duplicate_key")}
+    # An inventor missing from the stored parent table, with the links still to be loaded.
+    others = StoredTables(spark, target).inventors.where("inventor_id != 'i-lead'").collect()
+    spark.createDataFrame(others, StoredTables(spark, target).inventors.schema).write.mode("overwrite").parquet(
+        f"{target}/inventors")
+    os.remove(f"{target}/patent_inventors/_SUCCESS")
+    os.remove(f"{target}/_rejects/refused_rows/_SUCCESS")
+    load_warehouse(spark, drop, target)
+    assert refused() == first | {("patent_inventors", "plead", "i-lead", "missing_parent")}
+
+
+def test_profile_lists_the_columns_of_an_empty_extract(spark, tmp_path):
+    from grantscope.plans.validation import missing_profile
+    from grantscope.sources.extracts import Extracts
+
+    _write(str(tmp_path), "patent_abstracts", [])
+    rows = missing_profile(Extracts(spark, str(tmp_path)), ["patent_abstracts"]).collect()
+    assert sorted(map(tuple, rows)) == [("patent_abstracts", "patent_abstract", 0, 0, 0), ("patent_abstracts", "patent_id", 0, 0, 0)]
+
+
+def test_inventors_who_move(spark, drop, tmp_path):
+    d = str(tmp_path)
+    _write(d, "patent_grants", [G("a", "2001-01-01"), G("b", "2001-02-01"), G("c", "2001-03-01"), G("d", "2005-01-01"),
+                                G("e", "2007-01-01"), G("f", "2003-01-01")])
+    _write(d, "locations", [dict(location_id=c, disambig_country=c) for c in ("US", "JP", "DE")])
+    at = lambda patent, place: dict(patent_id=patent, inventor_id="i", location_id=place)
+    _write(d, "inventor_mentions", [at("a", "US"), at("a", "US"), at("b", "JP"), at("c", "JP"), at("d", "DE"),
+                                    at("e", "JP"), at("f", None)])
+    moves = {tuple(r) for r in jobs.inventor_migration(spark, d).collect()}
+    assert moves == {("JP", "DE", 2005, 1), ("DE", "JP", 2007, 1)}

@@ -75,7 +75,7 @@ def test_load_is_resumable(spark, sf001, scratch):
     assert stages["read:patent_grants"] == 2530 and stages["written:patents"] == first.tables["patents"]
     rejects = spark.read.parquet(f"{target}/_rejects/refused_rows")
     assert set(r.reason for r in rejects.select("reason").distinct().collect()) <= {
-        "null_key", "duplicate_key", "missing_parent"}
+        "null_key", "duplicate_key", "missing_parent", "missing_title"}
 
 
 def test_report_files(spark, sf001, scratch):
@@ -135,3 +135,12 @@ def test_queries_give_the_same_answers_on_stored_tables(spark, sf001, scratch):
 def test_report_with_saved_inputs_is_the_same(spark, sf001):
     t = CleanTables(Extracts(spark, sf001))
     assert_same(report.summary_report(t), duck(sf001, "summary_report"))
+
+
+def test_reports_and_clean_tables_are_written(spark, sf001):
+    top = jobs.top_inventors(spark, sf001)
+    with open(top.inputFiles()[0].removeprefix("file:")) as fh:
+        assert [r["inventor_id"] for r in csv.DictReader(fh)] == [r.inventor_id for r in top.collect()]
+    folder = os.path.dirname(os.path.dirname(jobs.clean_patents(spark, sf001).inputFiles()[0]))
+    stages = {r.stage: r.row_count for r in spark.read.parquet(f"{folder}/_audit/stage_row_counts").collect()}
+    assert stages["read:patent_grants"] == 2530 and stages["written:patents"] == 2063 and len(stages) == 4
