@@ -1,61 +1,23 @@
 """Approximate aggregates for very large inputs.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): each
-  partition keeps a fixed-size register array per group and only those
-  arrays are shuffled, however many rows a group has.
-* Heavy hitters use mergeable Misra-Gries summaries.  Each partition keeps at
-  most ``counters`` keys and their counts; when it must drop keys it
-  subtracts the ``(counters + 1)``-th largest count from all of them.  Every
-  estimate is then an undercount by at most ``rows / (counters + 1)``, and the
-  per-partition summaries add up to a summary of the whole input with the
-  same bound.  Only ``counters`` rows per partition are shuffled.
+Both keep a state of fixed size per partition and shuffle only that, however
+many rows there are: registers for distinct counts, and a table of the most
+frequent keys for heavy hitters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from grantscope.session import ship_code_to_workers
-
-
-def _prune(counts: pd.Series, counters: int) -> pd.Series:
-    """Reduce a key->count series to at most ``counters`` keys, Misra-Gries style."""
-    if len(counts) <= counters:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="mergesort")
-    floor = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - floor
-    return kept[kept > 0]
-
-
-def _summaries(key: str, counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf[key].dropna().value_counts()
-            counts = batch if counts.empty else counts.add(batch, fill_value=0).astype("int64")
-            if len(counts) > 4 * counters:
-                counts = _prune(counts, counters)
-        counts = _prune(counts, counters)
-        if not counts.empty:
-            yield pd.DataFrame({key: counts.index.astype(str), "estimate": counts.to_numpy(dtype="int64")})
-    return summarize
 
 
-def heavy_hitters(df: DataFrame, key: str, counters: int = 1000) -> DataFrame:
-    """Estimated count per frequent ``key`` (string column); undercounts by at most rows/(counters+1).
+def heavy_hitters(df: DataFrame, key: str, limit: int, tracked: int = 10_000) -> DataFrame:
+    """At most ``limit`` of the most frequent values of ``key`` with an estimated count.
 
-    Keys absent from the result occur at most rows/(counters+1) times.
+    An estimate is off by at most 3.5 / ``tracked`` of all rows.
     """
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("estimate", T.LongType())])
-    ship_code_to_workers()
-    partial = df.select(F.col(key).cast("string").alias(key)).mapInPandas(_summaries(key, counters), schema)
-    return partial.groupBy(key).agg(F.sum("estimate").cast("long").alias("estimate"))
+    top = df.where(F.col(key).isNotNull()).agg(F.call_function("approx_top_k", F.col(key), F.lit(limit), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top").alias(key, "estimate"))
 
 
 def approx_distinct(col: str, relative_error: float) -> F.Column:

@@ -15,7 +15,6 @@ from grantscope.plans.tables import Tables
 # promised below are four standard deviations or more.
 COUNTRY_RSD = 0.005
 YEAR_RSD = 0.01
-HEAVY_HITTER_COUNTERS = 1000
 
 
 def approx_top_countries(t: Tables, limit: int = 20) -> DataFrame:
@@ -43,10 +42,9 @@ def approx_distinct_inventors_by_year(t: Tables) -> DataFrame:
     )
 
 
-def approx_top_inventors(t: Tables, limit: int = 20, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Inventors with the most links, found from heavy-hitter summaries instead of exact counts."""
-    hitters = heavy_hitters(t.patent_inventors.select("inventor_id"), "inventor_id", counters)
-    top = top_k(hitters, "estimate", limit, ["inventor_id"])
-    return top.join(t.inventors.select("inventor_id", "full_name", "country"), "inventor_id").select(
+def approx_top_inventors(t: Tables, limit: int = 20) -> DataFrame:
+    """Inventors with the most links, found from summaries of frequent ids instead of exact counts."""
+    top = heavy_hitters(t.patent_inventors.select("inventor_id"), "inventor_id", limit)
+    return top.join(t.inventors_among(top.select("inventor_id")), "inventor_id").select(
         "inventor_id", "full_name", "country", F.col("estimate").alias("patent_count")
     )

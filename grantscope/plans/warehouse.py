@@ -248,17 +248,17 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, aud
 def table_layout(spark: SparkSession, source_dir: str, layout_dir: str) -> DataFrame:
     """Store patents partitioned by year (clustered by type) and classifications by CPC section.
 
-    Rows are sorted within each task rather than shuffled by year, so no task
-    receives a whole year; each task writes one file per year it holds.  The
+    Rows are rebalanced by folder, which keeps the files few and splits a large
+    year over several tasks, and sorted within each task.  The
     returned DataFrame reads the stored patents back, so a filter on ``year``
     prunes to that year's folder.
     """
     clean = CleanTables(Extracts(spark, source_dir))
     patents_dir = f"{layout_dir.rstrip('/')}/patents"
     classes_dir = f"{layout_dir.rstrip('/')}/patent_classifications"
-    (clean.patents.sortWithinPartitions("year", "patent_type")
+    (clean.patents.hint("rebalance", "year").sortWithinPartitions("year", "patent_type")
      .write.mode("errorifexists").partitionBy("year").parquet(patents_dir))
-    (clean.patent_classifications.sortWithinPartitions("cpc_section")
+    (clean.patent_classifications.hint("rebalance", "cpc_section").sortWithinPartitions("cpc_section")
      .write.mode("errorifexists").partitionBy("cpc_section").parquet(classes_dir))
     return read_laid_out(spark, patents_dir, "patents")
 

@@ -56,12 +56,13 @@ def test_heavy_hitter_bound_with_many_partitions_and_a_dominant_key(spark):
     keys = ["hot"] * 3000 + [f"k{rnd.randint(0, 400)}" for _ in range(6000)]
     rnd.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(9)
-    counters = 50
-    est = {r.k: r.estimate for r in heavy_hitters(df, "k", counters).collect()}
+    tracked = 96
+    est = {r.k: r.estimate for r in heavy_hitters(df, "k", 20, tracked).collect()}
     exact = {}
     for k in keys:
         exact[k] = exact.get(k, 0) + 1
-    bound = len(keys) / (counters + 1)
-    assert est["hot"] <= exact["hot"] and exact["hot"] - est["hot"] <= bound
-    for k, n in exact.items():
-        assert 0 <= n - est.get(k, 0) <= bound
+    bound = len(keys) * 3.5 / tracked
+    assert "hot" in est and len(est) <= 20
+    for k, n in est.items():
+        assert abs(n - exact[k]) <= bound
+    assert all(k in est for k, n in exact.items() if n > 2 * bound)
