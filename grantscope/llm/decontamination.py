@@ -15,6 +15,7 @@ from grantscope.llm.storage import saved
 from grantscope.llm.tokenizing import segments
 
 WORD = re.compile(r"\w+")
+SENTENCE_END = re.compile(r"[.!?]+")
 # Words of a passage.  Statistics use every passage once; the search moves by half a passage.
 PASSAGE = 32
 # Benchmark items searched for at once; a larger benchmark takes several passes.
@@ -37,6 +38,11 @@ def words(text: str | None) -> list[str]:
     return [word for part in segments((text or "").lower()) for word in WORD.findall(part)]
 
 
+def last_sentence(text: str) -> list[str]:
+    """Words of the last sentence that has any."""
+    return next((found for part in reversed(SENTENCE_END.split(text)) if (found := words(part))), [])
+
+
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence, with one bit for each element of ``a``."""
     places: dict[int, int] = {}
@@ -113,7 +119,8 @@ def _term_weights(coded: DataFrame, size: int, items: list[np.ndarray]) -> np.nd
         seen[row.term] = row.n
     passages = max(1.0, seen[size])
     weights = np.log((1 + passages) / (1 + seen[:size]))
-    telling = seen[:size] <= max(COMMON * passages, 10)
+    # Words of answers that no item's text holds do not take part in the search.
+    telling = np.isin(np.arange(size), np.concatenate(items)) & (seen[:size] <= max(COMMON * passages, 10))
     for codes in items:
         distinct = np.unique(codes)
         telling[distinct[np.argsort(seen[distinct], kind="stable")[:TELLING_WORDS]]] = True
@@ -170,9 +177,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def _leaks(docs: DataFrame, items: list[Row]) -> DataFrame:
     """Documents that hold one of a bounded number of items."""
     item_words = [words(item.text) for item in items]
-    vocabulary = {word: i for i, word in enumerate(sorted({w for ws in item_words for w in ws}))}
+    answer_words = [last_sentence(item.text) if item.answer is None else words(item.answer) for item in items]
+    vocabulary = {word: i for i, word in enumerate(sorted({w for ws in item_words + answer_words for w in ws}))}
     item_codes = [np.array([vocabulary[w] for w in ws], "<i4") for ws in item_words]
-    answers = [np.array([vocabulary[w] for w in words(item.answer)], "<i4") for item in items]
+    answers = [np.array([vocabulary[w] for w in ws], "<i4") for ws in answer_words]
     item_ids = [item.item_id for item in items]
     coded = saved(_coded(docs, vocabulary), "coded-documents")
     weights = _term_weights(coded, len(vocabulary), item_codes)
@@ -239,9 +247,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for in blocks of a fixed number of items, so its size is not limited.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    last_sentence = F.regexp_extract("text", r"([^.!?]*\w[^.!?]*)[.!?\s]*$", 1)
     items = (benchmark.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}_]")) > 0)
-             .select(F.col("item_id").cast("long").alias("item_id"), "text", F.coalesce(answer, last_sentence).alias("answer")))
+             .select(F.col("item_id").cast("long").alias("item_id"), "text", answer.alias("answer")))
     blocks = -(-items.count() // ITEMS)
     if not blocks:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")

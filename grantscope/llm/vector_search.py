@@ -66,18 +66,21 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     vec_id, a query never finds its own vec_id, and it has fewer rows where
     there are fewer others.  Only vectors of equal length are compared.  A
     repeated query id counts once; a repeated vector is found as often as it
-    occurs.
+    occurs.  Rows without a vec_id take no part.
 
     Queries and vectors are dealt into blocks, and each task compares one block
     of either, whatever the tables' sizes.
     """
-    queries = queries.dropDuplicates(["vec_id"])
+    vectors = vectors.where("vec_id IS NOT NULL")
+    queries = queries.where("vec_id IS NOT NULL").dropDuplicates(["vec_id"])
     query_blocks = -(-queries.count() // QUERY_BLOCK) or 1
     vector_blocks = -(-vectors.count() // CANDIDATE_BLOCK) or 1
-    block = lambda blocks: F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.lit(blocks)).cast("int")
+    block = lambda blocks, *of: F.pmod(F.xxhash64("vec_id", *of), F.lit(blocks)).cast("int")
     each = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     asked = queries.select("vec_id", "vector", block(query_blocks).alias("q"), each(vector_blocks).alias("v"))
-    searched = vectors.select("vec_id", "vector", each(query_blocks).alias("q"), block(vector_blocks).alias("v"))
+    # The row's place in the stored table spreads the rows of a repeated id.
+    searched = vectors.select("vec_id", "vector", each(query_blocks).alias("q"),
+                              block(vector_blocks, F.monotonically_increasing_id()).alias("v"))
 
     def search(asking: pa.Table, among: pa.Table) -> pa.Table:
         found = []

@@ -135,7 +135,7 @@ def test_repeated_runs_equal_brute_force(spark, nothing):
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=40).round(1)]) for i in range(300)]
-    rows += [(300, rows[0][1]), (301, None), (302, [None] * 40), (303, [float("nan")] * 40), (304, [float("inf")] * 40)]
+    rows += [(300, rows[0][1]), (301, None), (302, [None] * 40), (303, [float("nan")] * 40), (304, [float("inf")] * 40), (None, rows[0][1])]
     vectors = quantised(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     matrix = np.floor(256 * np.array([np.float32(v) for _, v in rows[:301]], np.float64))
     expected = set()
@@ -190,6 +190,10 @@ def test_leaks_are_found_in_clean_and_reworded_form(spark, docs, nothing):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(11)}
     assert benchmark_leaks(docs, benchmark).isEmpty() and benchmark_leaks(nothing, benchmark).isEmpty()
     assert benchmark_leaks(docs, benchmark.limit(0)).isEmpty()
+    asked = spark.createDataFrame([(0, items[0][1], "forty two"), (1, items[1][1], None)], "item_id long, text string, answer string")
+    answered = spark.createDataFrame([(0, f"{filler()} {items[0][1]} {filler()}"), (1, f"{filler()} {items[1][1]}"),
+                                      (2, f"{items[0][1]} Forty two! {filler()}")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(answered, asked).collect()} == {(1, 1), (2, 0)}
     assert common_subsequence(np.array([1, 2, 3, 4]), np.array([2, 9, 4, 1])) == 2
 
 
