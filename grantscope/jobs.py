@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantscope.plans import (
     analytics,
     approximate,
+    charts,
     places,
     queries,
     report,
@@ -322,6 +323,12 @@ def export_report_json(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.export_report_json(spark, clean_tables(spark, source_dir), new_run_dir(spark, "reports"))
 
 
+def report_charts(spark: SparkSession, source_dir: str, bars: int = 10) -> DataFrame:
+    rates, milestones = (read_side_table(spark, source_dir, name) for name in ("growth_rates", "year_milestones"))
+    return charts.export_charts(spark, clean_tables(spark, source_dir), rates, milestones,
+                                new_run_dir(spark, "charts"), bars)
+
+
 def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sector leaders: companies with at least 3 patents in a sector, ranked within it."""
     return run_sql(spark, clean_tables(spark, source_dir), SECTOR_LEADERS_SQL, {"min_patents": 3})

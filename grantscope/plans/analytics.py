@@ -65,25 +65,26 @@ def annotate_events(t: Tables, milestones: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------- slices and mixes
-def top_with_others(t: Tables, slices: int = 5, limit: int = 20) -> DataFrame:
-    """The first ``slices`` top countries plus an ``Others`` row for the rest of the top ``limit``.
+def country_slices(t: Tables, slices: int = 5, limit: int = 20) -> DataFrame:
+    """The first ``slices`` top countries and ``Others`` for the rest of the top ``limit``, numbered by ``slice``.
 
     ``Others`` is always present (0 when there is nothing to fold in).
-    Percentages are of the sum over these rows, not of all patents.
     """
     top = q.top_countries(t, limit).select("country", "patent_count")
     ranked = top.withColumn(
-        "_pos", F.row_number().over(Window.orderBy(F.col("patent_count").desc(), F.col("country")))
+        "slice", F.row_number().over(Window.orderBy(F.col("patent_count").desc(), F.col("country")))
     )
-    head = ranked.where(F.col("_pos") <= slices).select("_pos", "country", "patent_count")
-    rest = ranked.where(F.col("_pos") > slices).agg(
-        F.lit(slices + 1).alias("_pos"), F.lit("Others").alias("country"),
+    head = ranked.where(F.col("slice") <= slices).select("slice", "country", "patent_count")
+    rest = ranked.where(F.col("slice") > slices).agg(
+        F.lit(slices + 1).alias("slice"), F.lit("Others").alias("country"),
         F.coalesce(F.sum("patent_count"), F.lit(0)).cast("long").alias("patent_count"),
     )
-    both = head.unionByName(rest)
-    return both.select("_pos", "country", "patent_count", _share("patent_count").alias("slice_pct")).orderBy(
-        "_pos"
-    ).drop("_pos")
+    return head.unionByName(rest)
+
+
+def top_with_others(t: Tables, slices: int = 5, limit: int = 20) -> DataFrame:
+    """The slices of :func:`country_slices` with their percentages, of the sum over these rows and not of all patents."""
+    return country_slices(t, slices, limit).withColumn("slice_pct", _share("patent_count")).orderBy("slice").drop("slice")
 
 
 def inventor_nationality_mix(t: Tables, limit: int = 20) -> DataFrame:
