@@ -19,7 +19,9 @@ def _document_key():
 
 def _numbered_lines(docs: DataFrame) -> DataFrame:
     """Every line as (doc_id, key, line, name, words); equal lines have equal names."""
-    return (docs.select("doc_id", _document_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    # The key has a step of its own: beside the lines, every line would hash the whole text again.
+    return (docs.select("doc_id", "text", _document_key().alias("key"))
+            .select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
             .select("doc_id", "key", "line", F.xxhash64("content").alias("name"),
                     F.greatest(F.regexp_count("content", F.lit(r"\S+")), F.lit(1)).cast("long").alias("words")))
 
