@@ -104,7 +104,13 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """
     deleted = later_copies(docs, min_words).withColumnRenamed("key", "document_key")
     rows = docs.select(F.struct("*").alias("document"), _document_key().alias("document_key"))
-    kept = F.array_join(F.filter(F.split("document.text", "\n"), lambda line, at: ~F.array_contains("lines", at)), "\n")
+
+    def without_deleted(lines):
+        # A set difference of line numbers takes time in proportion to a text's lines.
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lines")
+        return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
+
+    kept = F.transform(F.array(F.split("document.text", "\n")), without_deleted)[0]
     text = F.when(F.col("lines").isNull(), F.col("document.text")).otherwise(kept)
     return (rows.join(deleted.hint("shuffle_hash"), "document_key", "left")
             .select(F.col("document").withField("text", text).alias("document")).select("document.*"))
