@@ -18,15 +18,15 @@ WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"[.!?]+")
 # Words of a passage.  Statistics use every passage once; the search moves by half a passage.
 PASSAGE = 32
-# Benchmark items searched for at once; a larger benchmark takes several passes.
-ITEMS = 2048
+# Passages of benchmark items searched for at once; a larger benchmark is read for in several turns.
+SOUGHT = 2048
 DIMENSIONS = 192
 # Words in more than this share of all passages tell little, unless an item has
 # fewer than so many rarer ones: an item copied all over the corpus keeps those.
 COMMON = 0.003
 TELLING_WORDS = 4
 LEAST_COSINE = 0.45
-# Share of an item's weight that a passage must hold at least, to be compared at all.
+# Share of an item passage's weight that a passage must hold at least, to be compared at all.
 LEAST_MASS = 0.3
 LEAST_OVERLAP = 0.75
 LEAST_ANSWER = 0.5
@@ -170,6 +170,12 @@ def _semantic_axes(coded: DataFrame, weights: np.ndarray) -> np.ndarray:
     return np.linalg.svd(np.linalg.solve(root, image.T).T, full_matrices=False)[0].astype(np.float32)
 
 
+def _item_passages(codes: np.ndarray) -> list[np.ndarray]:
+    """An item's words in passages; the last one of a long item reaches back to be as long as the others."""
+    last = max(0, len(codes) - PASSAGE)
+    return [codes[min(at, last):][:PASSAGE] for at in range(0, len(codes), PASSAGE)]
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
@@ -183,9 +189,11 @@ def _leaks(docs: DataFrame, items: list[Row]) -> DataFrame:
     answers = [np.array([vocabulary[w] for w in ws], "<i4") for ws in answer_words]
     item_ids = [item.item_id for item in items]
     coded = saved(_coded(docs, vocabulary), "coded-documents")
-    weights = _term_weights(coded, len(vocabulary), item_codes)
+    sought = [(i, passage) for i, codes in enumerate(item_codes) for passage in _item_passages(codes)]
+    item_of = np.array([i for i, _ in sought])
+    weights = _term_weights(coded, len(vocabulary), [passage for _, passage in sought])
     axes = _semantic_axes(coded, weights) * weights[:, None]
-    meanings = np.array([axes[codes].sum(axis=0) for codes in item_codes])
+    meanings = np.array([axes[codes].sum(axis=0) for _, codes in sought])
     targets, mass = _unit(meanings), np.linalg.norm(meanings, axis=1)
 
     def confirmed(codes: np.ndarray, item: int, middle: int) -> float:
@@ -213,17 +221,19 @@ def _leaks(docs: DataFrame, items: list[Row]) -> DataFrame:
             filled = np.flatnonzero(length > LEAST_MASS * max(mass.min(), 1e-6))
             first = counts.cumsum() - counts
             best: dict[tuple[int, int], float] = {}
-            for at in range(0, len(filled), 4096):
-                some = filled[at:at + 4096]
+            step = min(4096, max(1, 4096 * SOUGHT // len(targets)))
+            for at in range(0, len(filled), step):
+                some = filled[at:at + step]
                 shared = passages[some] @ targets.T
                 near = shared >= np.maximum(LEAST_COSINE * length[some, None], LEAST_MASS * mass)
-                for row, item in zip(*np.nonzero(near)):
+                rows, passage = np.nonzero(near)
+                for row, item in sorted(set(zip(rows.tolist(), item_of[passage].tolist()))):
                     document = int(owner[some[row]])
                     middle = int(some[row] - first[document] + 1) * half
-                    if best.get((document, int(item)), 0.0) < 1:
-                        overlap = confirmed(codes[document], int(item), middle)
-                        if overlap > best.get((document, int(item)), 0.0):
-                            best[document, int(item)] = overlap
+                    if best.get((document, item), 0.0) < 1:
+                        overlap = confirmed(codes[document], item, middle)
+                        if overlap > best.get((document, item), 0.0):
+                            best[document, item] = overlap
             if best:
                 yield pa.RecordBatch.from_arrays([
                     pa.array([ids[d] for d, _ in best], pa.int64()), pa.array([item_ids[i] for _, i in best], pa.int64()),
@@ -236,20 +246,21 @@ def _leaks(docs: DataFrame, items: list[Row]) -> DataFrame:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it holds.
 
-    Passages and items are compared by cosine in the space of the corpus's
-    leading singular vectors, which also finds reworded items.  A passage close
-    to an item counts if the text around it holds, in order, at least three
+    Passages of documents and of items are compared by cosine in the space of
+    the corpus's leading singular vectors, which also finds reworded items,
+    however long they are.  A passage close to one of an item counts if the text around it holds, in order, at least three
     quarters of the item's words (``overlap``) and half of its answer: the
     benchmark's ``answer`` column, or else the item's last sentence.
 
     Items without any word are never found, nor are they in documents without
     one.  Repeated rows are reported once for each.  The benchmark is searched
-    for in blocks of a fixed number of items, so its size is not limited.
+    for in blocks of about the same number of passages, so its size is not limited.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = (benchmark.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}_]")) > 0)
              .select(F.col("item_id").cast("long").alias("item_id"), "text", answer.alias("answer")))
-    blocks = -(-items.count() // ITEMS)
+    passages = F.ceil(F.regexp_count("text", F.lit(r"[\p{L}\p{N}_]+")) / PASSAGE)
+    blocks = -(-(items.agg(F.sum(passages)).first()[0] or 0) // SOUGHT)
     if not blocks:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))

@@ -197,6 +197,18 @@ def test_leaks_are_found_in_clean_and_reworded_form(spark, docs, nothing):
     assert common_subsequence(np.array([1, 2, 3, 4]), np.array([2, 9, 4, 1])) == 2
 
 
+def test_long_benchmark_items_are_found(spark):
+    rng = random.Random(5)
+    text = lambda n: " ".join("".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(3)) for _ in range(n))
+    items = [(i, text(300)) for i in range(4)]
+    part = " ".join(items[3][1].split()[:150])
+    rows = [(i, f"{text(90)} {items[i][1]} {text(90)}") for i in range(3)] + [(3, f"{text(90)} {part} {text(300)}")]
+    rows += [(i, text(400)) for i in range(4, 40)]
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.overlap) for r in found} == {(i, i, 1.0) for i in range(3)}
+
+
 @pytest.mark.parametrize("module, label, least", [(toxicity, "toxic", 0.8), (quality, "quality", 0.95)])
 def test_classifiers_tell_held_out_documents_apart(spark, data_root, docs, nothing, module, label, least):
     corpus, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
