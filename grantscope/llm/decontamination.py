@@ -15,7 +15,6 @@ from grantscope.llm.storage import saved
 from grantscope.llm.tokenizing import segments
 
 WORD = re.compile(r"\w+")
-SENTENCE_END = re.compile(r"[.!?]+")
 # Words of a passage.  Statistics use every passage once; the search moves by half a passage.
 PASSAGE = 32
 # Passages of benchmark items searched for at once; a larger benchmark is read for in several turns.
@@ -38,11 +37,6 @@ def words(text: str | None) -> list[str]:
     return [word for part in segments((text or "").lower()) for word in WORD.findall(part)]
 
 
-def last_sentence(text: str) -> list[str]:
-    """Words of the last sentence that has any."""
-    return next((found for part in reversed(SENTENCE_END.split(text)) if (found := words(part))), [])
-
-
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence, with one bit for each element of ``a``."""
     places: dict[int, int] = {}
@@ -183,7 +177,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def _leaks(docs: DataFrame, items: list[Row]) -> DataFrame:
     """Documents that hold one of a bounded number of items."""
     item_words = [words(item.text) for item in items]
-    answer_words = [last_sentence(item.text) if item.answer is None else words(item.answer) for item in items]
+    answer_words = [words(item.answer) for item in items]
     vocabulary = {word: i for i, word in enumerate(sorted({w for ws in item_words + answer_words for w in ws}))}
     item_codes = [np.array([vocabulary[w] for w in ws], "<i4") for ws in item_words]
     answers = [np.array([vocabulary[w] for w in ws], "<i4") for ws in answer_words]
@@ -197,7 +191,7 @@ def _leaks(docs: DataFrame, items: list[Row]) -> DataFrame:
     targets, mass = _unit(meanings), np.linalg.norm(meanings, axis=1)
 
     def confirmed(codes: np.ndarray, item: int, middle: int) -> float:
-        """How much of the item the text around a place holds in order; 0 unless its answer is there too."""
+        """How much of the item the text around a place holds in order; 0 unless its answer, if any, is there too."""
         reach = len(item_codes[item]) + PASSAGE // 2
         around = codes[max(0, middle - reach):middle + reach]
         around = around[around >= 0]
@@ -248,9 +242,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Passages of documents and of items are compared by cosine in the space of
     the corpus's leading singular vectors, which also finds reworded items,
-    however long they are.  A passage close to one of an item counts if the text around it holds, in order, at least three
-    quarters of the item's words (``overlap``) and half of its answer: the
-    benchmark's ``answer`` column, or else the item's last sentence.
+    however long they are.  A passage close to one of an item counts if the text
+    around it holds, in order, at least three quarters of the item's words
+    (``overlap``) and, where the benchmark has an ``answer`` for it, half of that.
 
     Items without any word are never found, nor are they in documents without
     one.  Repeated rows are reported once for each.  The benchmark is searched

@@ -194,6 +194,9 @@ def test_leaks_are_found_in_clean_and_reworded_form(spark, docs, nothing):
     answered = spark.createDataFrame([(0, f"{filler()} {items[0][1]} {filler()}"), (1, f"{filler()} {items[1][1]}"),
                                       (2, f"{items[0][1]} Forty two! {filler()}")], "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(answered, asked).collect()} == {(1, 1), (2, 0)}
+    ended = spark.createDataFrame([(0, f"{items[0][1]} Why?"), (1, f"{items[1][1]} {word()} {word()}.")], "item_id long, text string")
+    unended = spark.createDataFrame([(i, f"{filler()} {items[i][1]} {filler()}") for i in range(3)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(unended, ended).collect()} == {(0, 0), (1, 1)}
     assert common_subsequence(np.array([1, 2, 3, 4]), np.array([2, 9, 4, 1])) == 2
 
 
