@@ -42,8 +42,9 @@ PATTERNS = {
     "ip": re.compile(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"),
     "phone": re.compile(r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
     "account": re.compile(r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)"),
-    "person": re.compile(rf"(?:\b(?:{'|'.join(TITLES)})\.? |\b(?=(?:{GIVEN}) ))({CAPITALISED}(?: {CAPITALISED})?)"),
+    "person": re.compile(rf"(?:\b(?:{'|'.join(TITLES)})\.? |\b(?=(?:{GIVEN})\b))({CAPITALISED}(?: {CAPITALISED})?)"),
 }
+NAME_WORD = re.compile(rf"\b{CAPITALISED}")
 ROUNDS = 6
 
 
@@ -92,15 +93,15 @@ def _name(word: str, key: bytes) -> str:
 
 
 def _like(surrogate: str, original: str) -> str:
-    """``surrogate`` with the upper and lower case of ``original``."""
-    return "".join(s.upper() if o.isupper() else s for s, o in zip(surrogate, original))
+    """``surrogate`` with the upper and lower case of ``original``, whose last letter also speaks for any beyond it."""
+    return "".join(s.upper() if original[min(i, len(original) - 1)].isupper() else s for i, s in enumerate(surrogate))
 
 
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The replacement for an entity, in the same format; case does not matter to which one it is."""
     low = "".join(c.lower() if len(c.lower()) == 1 else c for c in value)
     if kind == "person":
-        return _like(" ".join(_name(word, key) for word in low.split(" ")), value)
+        return " ".join(_like(_name(word, key), original) for word, original in zip(low.split(" "), value.split(" ")))
     if kind == "email":
         name, _, ending = low.rpartition(".")
         return _like(f"{_letters(name, key, kind)}.{ending}", value)
@@ -119,22 +120,43 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return re.sub(r"\d", lambda _: next(new), value)
 
 
+def _apart(spans: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """``spans`` in order; where two overlap, the first and longest counts."""
+    kept, end = [], 0
+    for span in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if span[0] >= end:
+            kept.append(span)
+            end = span[1]
+    return kept
+
+
+def _mentions(text: str, names: set[str]) -> Iterator[tuple[int, int, str]]:
+    """Capitalised words of ``text`` that are one of ``names``, in the genitive too."""
+    for match in NAME_WORD.finditer(text):
+        word = match[0].lower()
+        if word in names:
+            yield *match.span(), "person"
+        elif word.endswith("s") and word[:-1] in names:
+            yield match.start(), match.end() - 1, "person"
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
-    """Spans (start, end, kind) of personal data; where two overlap, the first and longest counts."""
+    """Spans (start, end, kind) of personal data, which do not overlap.
+
+    Each word of a name found anywhere in the text is found again wherever it
+    stands alone.
+    """
     spans = []
     for kind, pattern in PATTERNS.items():
         if kind == "email" and "@" not in text:
             continue
         for match in pattern.finditer(text):
+            start, end = match.span(1 if kind == "person" else 0)
             if kind != "ip" or all(int(part) < 256 for part in match[0].split(".")):
-                spans.append((*match.span(match.re.groups), kind))
-    spans.sort(key=lambda span: (span[0], -span[1]))
-    kept, end = [], 0
-    for span in spans:
-        if span[0] >= end:
-            kept.append(span)
-            end = span[1]
-    return kept
+                spans.append((start, end, kind))
+    spans = _apart(spans)
+    names = {word.lower() for start, end, kind in spans if kind == "person" for word in text[start:end].split(" ")}
+    return _apart([*spans, *_mentions(text, names)]) if names else spans
 
 
 def replace_entities(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
@@ -156,7 +178,8 @@ def pseudonymised(text: Column | str, key: bytes) -> Column:
     """A text column as a struct of ``text`` with surrogates and ``entities``.
 
     Entities are e-mail and IP addresses, phone and account numbers, and names
-    that follow a title or begin with a known given name.  Positions are those
+    that follow a title or begin with a known given name, with all capitalised
+    mentions of their words in the same text.  Positions are those
     in the new text; originals appear only as keyed digests.  A missing text
     stays missing and an empty one empty, both without entities.
     """

@@ -176,6 +176,14 @@ def test_surrogates_keep_format_and_distinctness(spark, docs, nothing):
     assert nothing.select(pseudonymised("text", key)).isEmpty()
 
 
+def test_later_mentions_of_a_name_get_its_surrogate():
+    # The people are made up for the test.
+    new, found = replace_entities("Schmidt rief an. Frau Anna Schmidt kam; SCHMIDT ging, Schmidts Hund und Anna. Peter!", b"test")
+    first, last = found[1]["surrogate"].split(" ")
+    assert new.startswith(f"{last} rief an. Frau {first} {last} kam; {last.upper()} ging, {last}s Hund und {first}. ")
+    assert len(found) == 6 and not re.search("schmidt|anna|peter", new.lower())
+
+
 def test_leaks_are_found_in_clean_and_reworded_form(spark, docs, nothing):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(3))
