@@ -37,11 +37,27 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "
 
 CAPITALISED = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+"
 GIVEN = "|".join(name.capitalize() for row in GIVEN_NAMES for name in row)
+# Phone numbers as written with a country code, and in each language's countries.
+# An IP address, card or further phone number after a space is not part of the number before it.
+OTHER = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)|\d{4}[ -]\d{4}[ -]\d{4}|0\d{2,4}[ /-]\d{3}"
+INTERNATIONAL = (r"(?<![\w+])\+(?:[17](?:\)?[ \u00a0\u202f./-]?\(?\d){10}"
+                 rf"|\d(?:\)?(?:[ \u00a0\u202f](?!{OTHER})|[./-])?\(?\d){{6,14}})(?!\d)")
+NATIONAL = "|".join((
+    r"1?[2-9]\d\d[2-9]\d{6}",  # 2125550100
+    r"0[1-9]([ .-]?)\d\d(?:\1\d\d){3}",  # 01 42 68 53 00
+    r"(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))"
+    r"(?:\d{5,8}(?:-\d{1,5})?|\d{3,4}[ -]\d{3,4}|\d{3} \d\d \d\d|\d\d(?: \d\d){1,2} \d{2,3})",  # 030 12345678, 020 7946 0958
+    r"0[1-9]\d{8,10}",  # 01701234567
+    r"[6-9]\d\d([ -]?)\d{3}\2\d{3}|[89]\d \d{3} \d\d \d\d|[89]\d\d \d\d \d\d \d\d",  # 612 345 678, 91 234 56 78
+))
+COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     "ip": re.compile(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"),
-    "phone": re.compile(r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
-    "account": re.compile(r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)"),
+    "phone": re.compile(rf"(?<![\w+])(?<!\d[.,/-])(?:{NATIONAL})(?![.,]?\w)|{INTERNATIONAL}"
+                        r"|(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
+    # Passes over international phone numbers, so that no account number begins inside one.
+    "account": re.compile(rf"{INTERNATIONAL}|((?<![\d.])\d(?:[ -]?\d){{12,18}}(?!\d))"),
     "person": re.compile(rf"(?:\b(?:{'|'.join(TITLES)})\.? |\b(?=(?:{GIVEN})\b))({CAPITALISED}(?: {CAPITALISED})?)"),
 }
 NAME_WORD = re.compile(rf"\b{CAPITALISED}")
@@ -109,7 +125,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "ip":
         number = _permuted(int.from_bytes(bytes(map(int, value.split("."))), "big"), 1 << 32, key, kind)
         return ".".join(map(str, number.to_bytes(4, "big")))
-    kept = len(re.match(r"\+\d*", value)[0]) - 1 if value.startswith("+") else 0
+    kept = COUNTRY_CODE.match(digits).end() if value.startswith("+") else 0
     if kind == "account":
         # The check digit stays as right, or as wrong by as much, as it was.
         off = int(digits[-1]) - _luhn_digit(digits[:-1])
@@ -151,8 +167,8 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         if kind == "email" and "@" not in text:
             continue
         for match in pattern.finditer(text):
-            start, end = match.span(1 if kind == "person" else 0)
-            if kind != "ip" or all(int(part) < 256 for part in match[0].split(".")):
+            start, end = match.span(1 if kind in ("person", "account") else 0)
+            if start >= 0 and (kind != "ip" or all(int(part) < 256 for part in match[0].split("."))):
                 spans.append((start, end, kind))
     spans = _apart(spans)
     names = {word.lower() for start, end, kind in spans if kind == "person" for word in text[start:end].split(" ")}

@@ -176,6 +176,25 @@ def test_surrogates_keep_format_and_distinctness(spark, docs, nothing):
     assert nothing.select(pseudonymised("text", key)).isEmpty()
 
 
+@pytest.mark.parametrize("number", [
+    # Made up for the test.
+    "+49 30 12345678", "+33 1 42 68 53 00", "+34 612 345 678", "+493012345678", "+44 (0)20 7946 0958",
+    "2125550100", "(212) 555-0100", "020 7946 0958", "030 12345678", "030/12345678", "0170 1234567", "(089) 123456-78",
+    "01 42 68 53 00", "0142685300", "612 345 678", "612345678", "91 234 56 78", "912 34 56 78",
+])
+def test_phone_numbers_of_all_languages_are_replaced(number):
+    new, found = replace_entities(f"Tel. {number}, 01.02.2023 10:30, 3.698765432", b"test")
+    assert [(f["kind"], len(f["surrogate"])) for f in found] == [("phone", len(number))]
+    assert number not in new and new.endswith(", 01.02.2023 10:30, 3.698765432")
+    assert re.sub(r"\d", "0", new[5:5 + len(number)]) == re.sub(r"\d", "0", number)
+
+
+def test_phone_numbers_end_where_other_data_begins():
+    # Made up for the test.
+    text = "+1 (826) 555-4081 190.137.223.204, +49 30 123456 4111 1111 1111 1111, +49 30 123456 030 654321"
+    assert [f["kind"] for f in replace_entities(text, b"test")[1]] == ["phone", "ip", "phone", "account", "phone", "phone"]
+
+
 def test_later_mentions_of_a_name_get_its_surrogate():
     # The people are made up for the test.
     new, found = replace_entities("Schmidt rief an. Frau Anna Schmidt kam; SCHMIDT ging, Schmidts Hund und Anna. Peter!", b"test")
