@@ -7,7 +7,7 @@ from secrets import token_bytes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm import quality, toxicity
+from grantscope.llm import language_model, quality, toxicity
 from grantscope.llm.decontamination import benchmark_leaks
 from grantscope.llm.labelled import held_out
 from grantscope.llm.near_duplicates import near_duplicate_groups
@@ -19,6 +19,7 @@ from grantscope.llm.surrogates import clashes, pseudonymised
 from grantscope.llm.token_files import read_documents, write_token_files
 from grantscope.llm.tokenizing import tokenizer_path
 from grantscope.llm.vector_search import nearest_vectors, quantised
+from grantscope.llm.whitening import whitened_components
 from grantscope.session import new_run_dir
 
 
@@ -99,3 +100,16 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed("secrets").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight strongest principal components of all, scaled to unit variance."""
+    vectors = quantised(read_table(spark, folder, "embeddings"), scale=1024)
+    return whitened_components(vectors.withColumn("vector", F.transform("vector", lambda x: x + 100_000)), components=8)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, by a language model that never saw a seventh of them."""
+    held = F.coalesce(held_out(folds=7, fold=2), F.lit(False))
+    return (language_model.scored(read_table(spark, folder, "documents"), ~held)
+            .withColumn("held_out", held))
