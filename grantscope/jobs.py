@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from grantscope.plans import (
     analytics,
     approximate,
+    catalogue,
     charts,
+    lookups,
     places,
     queries,
     report,
@@ -302,6 +304,18 @@ def table_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.table_layout(spark, source_dir, new_run_dir(spark, "layout"))
 
 
+def entity_lookup_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventors stored by country and city and companies by name, all rows read back."""
+    stored = lookups.store_entities(spark, clean_tables(spark, source_dir), new_run_dir(spark, "lookups"))
+    return lookups.entity_rows(stored)
+
+
+def warehouse_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six tables in a database of their own, and every column with its statistics."""
+    folder = new_run_dir(spark, "catalogue")
+    return catalogue.build_catalogue(spark, source_dir, folder, folder.rsplit("/", 1)[-1].replace("-", "_"))
+
+
 def materialize_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.materialize_results(spark, source_dir, new_run_dir(spark, "summaries"))
 

@@ -323,7 +323,7 @@ def register_tables(spark: SparkSession, warehouse_dir: str, database: str = "pa
 
     Tables already registered are left as they are.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{warehouse_dir.rstrip('/')}/_catalogue'")
     names = []
     for name, schema in WAREHOUSE.items():
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -61,6 +61,12 @@ class Extracts:
             *[(F.col(c).cast("long") if c == "line_no" else F.col(c).cast("string")).alias(c) for c in raw.columns]
         )
 
+    def files(self, name: str) -> DataFrame:
+        """The files that hold the extract: path, size and time of change."""
+        return self.spark.read.parquet(extract_path(self.source_dir, name)).select(
+            F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_modification_time").alias("changed")).distinct()
+
     @cached_property
     def patent_grants(self) -> DataFrame:
         return read_extract(self.spark, self.source_dir, "patent_grants")
