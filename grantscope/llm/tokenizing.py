@@ -63,12 +63,15 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             steps = json.load(file)
         splitter = steps.get("pre_tokenizer") or {}
         self.by_word = (steps.get("normalizer") is None and splitter.get("type") == "ByteLevel"
-                        and splitter.get("use_regex", True) and not splitter.get("add_prefix_space"))
+                        and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
+                        and not any(token[flag] for token in steps["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")))
+        # Added tokens stand for themselves, and the text on either side of one is encoded alone.
+        added = sorted((token["content"] for token in steps["added_tokens"]), key=len, reverse=True)
+        self.added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
@@ -77,7 +80,9 @@ class WordEncoder:
             return b""
         if not self.by_word:
             return self._ids([text])[0]
-        return b"".join(map(self._segment, segments(text)))
+        parts = self.added.split(text) if self.added else [text]
+        return b"".join(self._ids([part])[0] if place % 2 else b"".join(map(self._segment, segments(part)))
+                        for place, part in enumerate(parts) if part)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes()

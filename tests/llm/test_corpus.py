@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from grantscope.llm import quality, toxicity
 from grantscope.llm.decontamination import benchmark_leaks, common_subsequence
@@ -37,10 +38,14 @@ def nothing(spark):
 
 
 def test_words_encode_as_whole_texts_do():
-    coder = WordEncoder(tokenizer_path())
-    texts = ["it's  two   spaces", " lead", "trail  ", "a\n \nb", "tab\t x y", "<|endoftext|>", "é ñ 日本 語", " ", "a \n\n  b"]
-    for text in texts + [" ".join(texts) * 3]:
-        whole = coder.tokenizer.encode(text, add_special_tokens=False).ids
+    coder, plain = WordEncoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+    texts = ["it's  two   spaces", " lead", "trail  ", "a\n \nb", "tab\t x y", "a<|endoftext|>b", "é ñ 日本 語", " ", "a \n\n  b",
+             "two   <|endoftext|>  <|endoftext|><|endoftext|> x"]
+    rng = random.Random(5)
+    pieces = [" ", "  ", "\n", "<|endoftext|>", "<|endof", "word", "'s", "é", "12", "<", "\t"]
+    texts += ["".join(rng.choices(pieces, k=rng.randrange(1, 14))) for _ in range(500)]
+    for text in texts + [" ".join(texts)]:
+        whole = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(coder.encode(text), "<u4").tolist() == whole, text
 
 
