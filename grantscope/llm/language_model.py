@@ -98,6 +98,15 @@ class Sequences:
         return Chain(states[:, :self.starts[1]].sum(axis=1, dtype=np.float64), moves * chain.transition, classes)
 
 
+def _to_planes(places: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers byte by byte: all lowest bytes first, so that the many zeros compress."""
+    return places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(planes: memoryview | pa.Buffer) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _batches(rows: Iterable[np.ndarray], tokens: int) -> Iterator[list[np.ndarray]]:
     held, size = [], 0
     for row in rows:
@@ -131,7 +140,7 @@ def encoded(docs: DataFrame, learns: Column) -> DataFrame:
             size = len(rows)
             yield pa.record_batch({
                 "chunk": pa.array(np.full(size, chunk)), "doc_id": pa.array(ids, pa.int64()), "learns": pa.array(learning, pa.bool_()),
-                "places": pa.array([row.tobytes() for row in rows], pa.binary()),
+                "places": pa.array(map(_to_planes, rows), pa.binary()),
                 "classes": pa.array([class_of[row].tobytes() for row in rows], pa.binary()),
                 "word": pa.nulls(size, pa.string()), "place": pa.nulls(size, pa.int32()), "count": pa.nulls(size, pa.int64())})
             size = len(known)
@@ -175,10 +184,10 @@ def baum_welch_round(docs: DataFrame, chain: Chain) -> Chain:
             found = Sequences(some).expected_counts(chain)
             total += np.hstack((found.emission, found.initial[:, None], found.transition.T))
         seen = np.flatnonzero(total.any(axis=0))
-        yield pa.record_batch([pa.array(seen), *map(pa.array, total[:, seen])], names=["event", *names])
+        yield pa.record_batch([pa.array(seen), *map(pa.array, total[:, seen].astype(np.float32))], names=["event", *names])
 
     sums = (docs.where("learns").select("classes")
-            .mapInArrow(count, ", ".join(["event long", *(f"{name} double" for name in names)]))
+            .mapInArrow(count, ", ".join(["event long", *(f"{name} float" for name in names)]))
             .groupBy("event").agg(*(F.sum(name).alias(name) for name in names)).toPandas())
     total = np.zeros((states, classes + 1 + states))
     total[:, sums["event"]] = sums[names].T
@@ -218,10 +227,10 @@ def scored(docs: DataFrame, learns: Column, states: int = STATES, rounds: int =
     for each word class.  Missing texts are empty; repeated rows count, and are
     returned, as often as they occur.
     """
-    table = saved(encoded(docs, learns), "encoded")
+    table = saved(encoded(docs, learns), "encoded", compression="zstd")
     texts, words = table.where("word IS NULL"), table.where("word IS NOT NULL")
     word_class = F.crc32(F.col("word").cast("binary")) % WORD_CLASSES
-    counts = saved(words.where("count > 0").groupBy("word").agg(F.sum("count").alias("total")), "word-counts")
+    counts = saved(words.where("count > 0").groupBy("word").agg(F.sum("count").alias("total")), "word-counts", compression="zstd")
     by_class = (counts.groupBy(word_class.alias("class"))
                 .agg(F.sum("total").alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("total") == 1).alias("once"),
                      F.count_if(F.col("total") == 2).alias("twice")).toPandas())
@@ -243,7 +252,7 @@ def scored(docs: DataFrame, learns: Column, states: int = STATES, rounds: int =
         # An unseen word is all that a class without words can draw.
         left = np.where(tokens > 0, discount * distinct / np.maximum(tokens, 1), 1)[class_of]
         drawn = np.log10(np.where(count > 0, (count - discount) / np.maximum(tokens[class_of], 1), left))
-        rows = [np.frombuffer(row.as_buffer(), np.uint32) for row in docs.column("places")]
+        rows = [_from_planes(row.as_buffer()) for row in docs.column("places")]
         likely = [value for some in _batches(rows, BATCH_TOKENS) for value in
                   Sequences([np.append(class_of[row], END) for row in some]).log10_likelihoods(chain)]
         end = np.log10((ends + 1) / (total + vocabulary + 1))
