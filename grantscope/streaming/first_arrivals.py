@@ -40,12 +40,9 @@ class BatchLog:
         self.path = path.rstrip("/")
         self.columns = f"{columns}, batch_id long"
 
-    def write(self, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
-        """Replace this batch's rows; ``partition_by`` adds a sub-folder level for pruning."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(f"{self.path}/batch_id={batch_id}")
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Replace this batch's rows."""
+        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, before: int | None = None, through: int | None = None) -> DataFrame | None:
         """All rows, or those of batches ``< before`` / ``<= through``; None when nothing is stored."""

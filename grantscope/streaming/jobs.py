@@ -15,13 +15,15 @@ The results equal the batch jobs over the whole input:
 * ``patent_inventors``: one link per patent and inventor, positioned by the
   first mention, against a finished patents table.
 * ``patents``: grant decisions, first abstracts and first applications are
-  each kept as their first lines arrive, and the stored patents table is
-  merged by ``patent_id``: only the hash buckets a batch touched are
-  rewritten (copy-on-write), with dynamic partition overwrite.
+  each kept as their first lines arrive, and are merged into the stored
+  patents table by ``patent_id``.  A batch adds what it brought; the parts
+  of a patent meet when the table is read.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,15 +31,15 @@ from pyspark.sql.streaming import StreamingQuery
 from grantscope.functions import nullify_missing, parse_integer_text, parse_iso_date
 from grantscope.plans.cleaning import in_year_window, typed_grant_lines
 from grantscope.schemas import PATENT_INVENTORS, PATENTS
-from grantscope.sources.storage import exists
 from grantscope.streaming.first_arrivals import BatchLog, HighWaterMarks, first_line_per_key, new_keys
+from grantscope.streaming.merged_table import MergedTable
 
 # Rows that micro-batches store, as declared types: a batch may hold none.
 SNAPSHOT_COLUMNS = "year int, patent_type string, patents long"
 LINK_COLUMNS = "patent_id string, inventor_id string, inventor_sequence int"
-FIRST_LINE_COLUMNS = ("patent_id string, line_no long, title string, grant_date date, year int, patent_type string, "
-                      "num_claims int, withdrawn tinyint, abstract string, filing_date date, bucket int")
-DEFAULT_BUCKETS = 16
+# A patent's columns as they arrive: from its grant line, its abstract and its application.
+PATENT_COLUMNS = ("patent_id string, title string, abstract string, filing_date date, grant_date date, year int, "
+                  "patent_type string, num_claims int, withdrawn tinyint")
 
 
 def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
@@ -157,23 +159,18 @@ def read_inventor_links(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ patents merge
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("patent_id"), F.lit(buckets)).cast("int")
+def _patents_table(spark: SparkSession, state_dir: str) -> MergedTable:
+    return MergedTable(spark, f"{state_dir.rstrip('/')}/patents", "patent_id", PATENT_COLUMNS)
 
 
 def start_patents_upsert(spark: SparkSession, grant_lines: DataFrame, abstract_lines: DataFrame,
-                         application_lines: DataFrame, state_dir: str, buckets: int = DEFAULT_BUCKETS,
-                         available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+                         application_lines: DataFrame, state_dir: str, available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Merge arriving grant, abstract and application lines into the stored patents table."""
-    state_dir = state_dir.rstrip("/")
-    marks = HighWaterMarks(spark, f"{state_dir}/marks")
-    logs = {k: BatchLog(spark, f"{state_dir}/first/{k}", FIRST_LINE_COLUMNS) for k in ("grant", "abstract", "application")}
-    table_dir = f"{state_dir}/patents"
+    marks = HighWaterMarks(spark, f"{state_dir.rstrip('/')}/marks")
+    table = _patents_table(spark, state_dir)
 
-    grants = _grant_decisions(grant_lines).select(
-        F.lit("grant").alias("stream"), "patent_id", "line_no", "title", "grant_date", "year", "patent_type",
-        "num_claims", "withdrawn", F.lit(None).cast("string").alias("abstract"),
-        F.lit(None).cast("date").alias("filing_date"))
+    grants = _grant_decisions(grant_lines)
     abstracts = first_line_per_key(
         abstract_lines.select("line_no", nullify_missing("patent_id").alias("patent_id"),
                               nullify_missing("patent_abstract").alias("abstract"))
@@ -182,59 +179,22 @@ def start_patents_upsert(spark: SparkSession, grant_lines: DataFrame, abstract_l
         application_lines.select("line_no", nullify_missing("patent_id").alias("patent_id"),
                                  parse_iso_date(nullify_missing("filing_date")).alias("filing_date"))
         .where(F.col("patent_id").isNotNull()), ["patent_id"], ["filing_date"])
+    firsts = [first.withColumn("stream", F.lit(stream))
+              for stream, first in (("grant", grants), ("abstract", abstracts), ("application", applications))]
+    emitted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), firsts)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_keys(batch, marks.before(batch_id), F.col("stream")).withColumn("bucket", _bucket(buckets))
-        fresh = fresh.persist()
+        batch = batch.persist()
         try:
-            for kind, log in logs.items():
-                log.write(fresh.where(F.col("stream") == kind).drop("stream"), batch_id, partition_by="bucket")
-            touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-            if touched:
-                _rewrite_buckets(spark, logs, batch_id, touched, table_dir)
+            fresh = new_keys(batch, marks.before(batch_id), F.col("stream"))
+            table.add(fresh.select(*PATENTS.fieldNames()), batch_id)
             marks.record(batch, F.col("stream"), "line_no", batch_id)
         finally:
-            fresh.unpersist()
+            batch.unpersist()
 
-    emitted = grants.unionByName(_as_stream_rows(abstracts, "abstract")).unionByName(
-        _as_stream_rows(applications, "application"))
     return _start(emitted, sink, state_dir, available_now, state_partitions)
 
 
-def _as_stream_rows(first: DataFrame, kind: str) -> DataFrame:
-    cols = {
-        "stream": F.lit(kind), "patent_id": F.col("patent_id"), "line_no": F.col("line_no"),
-        "title": F.lit(None).cast("string"), "grant_date": F.lit(None).cast("date"),
-        "year": F.lit(None).cast("int"), "patent_type": F.lit(None).cast("string"),
-        "num_claims": F.lit(None).cast("int"), "withdrawn": F.lit(None).cast("tinyint"),
-        "abstract": F.col("abstract") if "abstract" in first.columns else F.lit(None).cast("string"),
-        "filing_date": F.col("filing_date") if "filing_date" in first.columns else F.lit(None).cast("date"),
-    }
-    return first.select(*[v.alias(k) for k, v in cols.items()])
-
-
-def _rewrite_buckets(spark: SparkSession, logs: dict[str, BatchLog], batch_id: int, touched: list[int],
-                     table_dir: str) -> None:
-    """Recompute the patents of the touched buckets from the first-line logs and replace them."""
-    def upto(kind: str, cols: list[str]) -> DataFrame:
-        df = logs[kind].read(through=batch_id)
-        return df.where(F.col("bucket").isin(touched)).select(*cols)
-
-    kept = upto("grant", ["bucket", "patent_id", "title", "grant_date", "year", "patent_type", "num_claims",
-                          "withdrawn"]).where(F.col("title").isNotNull())
-    merged = (
-        kept.join(upto("abstract", ["patent_id", "abstract"]), "patent_id", "left")
-        .join(upto("application", ["patent_id", "filing_date"]), "patent_id", "left")
-    )
-    rows = merged.select("bucket", *[F.col(f.name).cast(f.dataType) for f in PATENTS.fields])
-    # Kept patents never become dropped, so every touched bucket has rows and
-    # dynamic overwrite replaces exactly the touched buckets.
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_dir))
-
-
 def read_patents(spark: SparkSession, state_dir: str) -> DataFrame:
-    table = f"{state_dir.rstrip('/')}/patents"
-    if not exists(spark, table):
-        return spark.createDataFrame([], PATENTS)
-    return spark.read.schema(PATENTS).parquet(table).select(*PATENTS.fieldNames())
+    """The patents whose deciding grant line has a title, with all that has arrived for them."""
+    return _patents_table(spark, state_dir).read().where(F.col("title").isNotNull()).select(*PATENTS.fieldNames())

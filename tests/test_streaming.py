@@ -3,12 +3,14 @@
 import os
 import shutil
 import time
+from pathlib import Path
 
 import pytest
 
 from grantscope.plans.cleaning import CleanTables
 from grantscope.sources.extracts import Extracts, read_extract, read_extract_stream
 from grantscope.streaming import jobs as streaming
+from grantscope.streaming.merged_table import MergedTable
 from tests.oracle import assert_same
 
 
@@ -76,7 +78,7 @@ def test_patents_upsert(spark, sf001, feed):
     def start():
         s = streams()
         return streaming.start_patents_upsert(spark, s["patent_grants"], s["patent_abstracts"],
-                                              s["patent_applications"], state, buckets=8)
+                                              s["patent_applications"], state)
     _run_twice(wave, start)
     got = streaming.read_patents(spark, state)
     assert got.count() == got.select("patent_id").distinct().count()
@@ -91,7 +93,7 @@ def test_patents_upsert_takes_extracts_one_after_another(spark, sf001, feed):
     for arrived in range(1, len(names) + 1):
         s = streams()
         lines = [s[n] if i < arrived else s[n].where("false") for i, n in enumerate(names)]
-        streaming.start_patents_upsert(spark, *lines, f"{state}-{arrived}", buckets=2).awaitTermination()
+        streaming.start_patents_upsert(spark, *lines, f"{state}-{arrived}").awaitTermination()
         stored = streaming.read_patents(spark, f"{state}-{arrived}")
         clean = CleanTables(Extracts(spark, sf001)).patents
         assert stored.count() == clean.count()
@@ -142,7 +144,7 @@ def test_replayed_batches_change_nothing(spark, sf001, feed):
     def start_both():
         s = streams()
         streaming.start_patents_upsert(spark, s["patent_grants"], s["patent_abstracts"],
-                                       s["patent_applications"], f"{state}/patents", buckets=8).awaitTermination()
+                                       s["patent_applications"], f"{state}/patents").awaitTermination()
         streaming.start_yearly_trends(spark, s["patent_grants"], f"{state}/yearly").awaitTermination()
 
     start_both()
@@ -156,3 +158,21 @@ def test_replayed_batches_change_nothing(spark, sf001, feed):
     assert sorted(streaming.read_patents(spark, f"{state}/patents").collect(), key=str) == sorted(
         patents_before, key=str)
     assert streaming.read_yearly_trends(spark, f"{state}/yearly").collect() == yearly_before
+
+
+def test_a_small_batch_leaves_stored_rows_alone(spark, scratch):
+    table = MergedTable(spark, scratch, "id", "id long, a string, b string")
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(scratch).rglob("*.parquet")}
+    add = lambda rows, batch: table.add(spark.createDataFrame(rows, "id long, a string, b string"), batch)
+    add([(i, f"{i * 7919:x}" * 20, None) for i in range(5000)], 0)
+    for batch in range(1, 6):
+        before = files()
+        add([(batch, None, "b"), (10_000 + batch, "new", None)], batch)
+        assert before.items() <= files().items()
+    assert [p.name for p in Path(f"{scratch}/bases").iterdir()] == ["0"]
+    add([(5, None, "b"), (10_005, "new", None)], 5)
+    rows = {r.id: (r.a, r.b) for r in table.read().collect()}
+    assert len(rows) == 5005 and rows[10_005] == ("new", None) and rows[5] == (f"{5 * 7919:x}" * 20, "b")
+    add([(i, None, f"{i * 104729:x}" * 20) for i in range(6, 5000)], 6)
+    assert sorted(p.name for p in Path(f"{scratch}/bases").iterdir()) == ["0", "6"]
+    assert {r.id: r.a for r in table.read().collect()} == {i: a for i, (a, _) in rows.items()}
