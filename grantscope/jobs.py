@@ -25,6 +25,7 @@ from grantscope.plans import (
     places,
     queries,
     report,
+    sectors,
     trends,
     validation,
     warehouse,
@@ -361,6 +362,13 @@ def approx_top_inventors(spark: SparkSession, source_dir: str) -> DataFrame:
     return approximate.approx_top_inventors(clean_tables(spark, source_dir))
 
 
+def inventors_by_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct inventors of every span of grant years, from one stored sketch a year."""
+    path = new_run_dir(spark, "inventor-sketches")
+    approximate.store_inventor_sketches(clean_tables(spark, source_dir), path)
+    return approximate.inventors_by_span(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- portfolio measures
 def grant_pendency_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.grant_pendency_by_year(clean_tables(spark, source_dir))
@@ -394,6 +402,14 @@ def cpc_class_top_companies(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.cpc_class_top_companies(clean_tables(spark, source_dir))
 
 
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.forecast_backtest(clean_tables(spark, source_dir))
+
+
+def missing_sector_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sectors.missing_sector_prediction(clean_tables(spark, source_dir))
+
+
 # ---------------------------------------------------------------- places and wording
 def inventor_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return places.inventor_migration(clean_tables(spark, source_dir))

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions import truncate_rounded
@@ -79,9 +79,11 @@ def fit_trends(points: DataFrame, group: Sequence[str] = (), x: str = "year", y:
     )
 
 
-def forecast(fits: DataFrame, group: Sequence[str] = (), first_year: int = 2026, last_year: int = 2030) -> DataFrame:
+def forecast(fits: DataFrame, group: Sequence[str] = (), first_year: int | Column = 2026,
+             last_year: int | Column = 2030) -> DataFrame:
     """Both models' predictions for each forecast year, truncated to whole counts.
 
+    The years may be columns of ``fits``, for spans that differ by group.
     Predictions are rounded to 6 places and then truncated toward zero, so
     they may be negative; a NULL model predicts NULL.
     """

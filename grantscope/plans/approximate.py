@@ -48,3 +48,27 @@ def approx_top_inventors(t: Tables, limit: int = 20) -> DataFrame:
     return top.join(t.inventors_among(top.select("inventor_id")), "inventor_id").select(
         "inventor_id", "full_name", "country", F.col("estimate").alias("patent_count")
     )
+
+
+# 2^14 registers: a relative standard error of about 0.8%.
+SKETCH_SIZE = 14
+
+
+def store_inventor_sketches(t: Tables, path: str) -> None:
+    """Store one sketch of the linked inventors of each grant year in the new folder ``path``."""
+    linked = t.patent_inventors.join(t.patent_years.select("patent_id", "year"), "patent_id")
+    (linked.groupBy("year").agg(F.hll_sketch_agg("inventor_id", SKETCH_SIZE).alias("inventors"))
+     .coalesce(1).write.mode("errorifexists").parquet(path))
+
+
+def distinct_inventors_between(sketches: DataFrame, spans: DataFrame) -> DataFrame:
+    """Estimated distinct inventors of each span of years (first_year, last_year), from stored sketches alone."""
+    within = F.col("year").between(F.col("first_year"), F.col("last_year"))
+    return (spans.join(sketches, within, "left").groupBy("first_year", "last_year")
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("inventors")), F.lit(0)).alias("inventors")))
+
+
+def inventors_by_span(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct inventors of every span between two years that have patents."""
+    first, last = (sketches.select(F.col("year").alias(name)) for name in ("first_year", "last_year"))
+    return distinct_inventors_between(sketches, first.join(last, F.col("first_year") <= F.col("last_year")))

@@ -111,6 +111,33 @@ def sector_trend_forecast(t: Tables) -> DataFrame:
     return _forecast(sector_yearly_trends(t), "wipo_sector")
 
 
+def forecast_backtest(t: Tables, years_ahead: int = 5) -> DataFrame:
+    """How far both trend models were off in years that have already happened, worldwide and per country.
+
+    Every year of a series with two earlier ones serves as a cutoff: the models
+    are fitted up to it and predict the ``years_ahead`` calendar years after it,
+    as far as the series has them.  Returns the mean error in percent of the
+    true count per ``country`` (null for all patents) and distance.
+    """
+    world = q.yearly_trends(t).select(F.lit("").alias("series"), "year", "patent_count")
+    countries = country_yearly_trends(t).select(F.col("country").alias("series"), "year", "patent_count")
+    # A series is one short array, at most a point a year.
+    series = world.unionByName(countries).groupBy("series").agg(
+        F.sort_array(F.collect_list(F.struct("year", "patent_count"))).alias("points"))
+    cutoffs = (series.select("series", "points", F.posexplode("points").alias("place", "last")).where("place >= 2")
+               .select("series", F.col("last.year").alias("cutoff"), "place", "points"))
+    known = cutoffs.select("series", "cutoff", F.inline(F.slice("points", 1, F.col("place") + 1)))
+    ahead = F.col("year") - F.col("cutoff")
+    actual = cutoffs.select("series", "cutoff", F.inline("points")).where(ahead.between(1, years_ahead))
+    fits = fit_trends(known, ["series", "cutoff"])
+    predicted = forecast(fits, ["series", "cutoff"], F.col("cutoff") + 1, F.col("cutoff") + years_ahead)
+    error = lambda model: F.avg(F.lit(100.0) * F.abs(F.col(model) - F.col("patent_count")) / F.col("patent_count"))
+    return (predicted.join(actual, ["series", "cutoff", "year"])
+            .groupBy(F.nullif("series", F.lit("")).alias("country"), ahead.cast("int").alias("years_ahead"))
+            .agg(F.count("*").alias("predictions"), error("linear").alias("linear_error_pct"),
+                 error("polynomial").alias("polynomial_error_pct")))
+
+
 # ------------------------------------------------------------------ rankings
 def inventor_rankings_by_country(t: Tables) -> DataFrame:
     """Every inventor ranked within its country (NULL is one group) and overall."""
