@@ -113,14 +113,16 @@ class CleanTables:
     """The six warehouse tables (plus locations) derived from raw extracts."""
 
     def __init__(self, extracts: Extracts, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR,
-                 kept_patent_ids: DataFrame | None = None):
+                 kept_patent_ids: DataFrame | None = None, kept_mentions: dict[str, DataFrame] | None = None):
         """``kept_patent_ids`` lets the link and entity tables use an already
         stored patents table (one ``patent_id`` column) instead of deriving the
-        kept set again from the grant extract."""
+        kept set again from the grant extract.  ``kept_mentions`` does the same
+        for the mentions on those patents, by name of their extract."""
         self.extracts = extracts
         self.first_year = first_year
         self.last_year = last_year
         self._kept_override = kept_patent_ids
+        self._mentions = kept_mentions or {}
 
     # ------------------------------------------------------------------ patents
     @cached_property
@@ -216,6 +218,8 @@ class CleanTables:
     @cached_property
     def inventor_mention_lines(self) -> DataFrame:
         """Inventor mentions on kept patents (ids matched exactly)."""
+        if "inventor_mentions" in self._mentions:
+            return self._mentions["inventor_mentions"]
         m = typed_inventor_mentions(self.extracts.inventor_mentions)
         return m.join(self.kept_patent_ids, "patent_id", "left_semi")
 
@@ -254,6 +258,8 @@ class CleanTables:
     @cached_property
     def counted_assignee_mentions(self) -> DataFrame:
         """Named assignee mentions on kept patents."""
+        if "assignee_mentions" in self._mentions:
+            return self._mentions["assignee_mentions"]
         m = named_assignee_mentions(self.extracts.assignee_mentions)
         return m.join(self.kept_patent_ids, "patent_id", "left_semi")
 

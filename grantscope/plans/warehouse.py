@@ -6,8 +6,8 @@ its marker exists.  A rerun skips tables that are complete and hold rows and
 rewrites any other (never started, interrupted, or empty), so stopping a load
 at any point and running it again neither loses nor repeats a row.
 
-Refused rows are kept beside the tables with a reason, and an audit table
-records rows read from each extract and written to each table.
+Refused rows are kept beside the tables with a reason, and audit tables
+record rows read from each extract, kept of it and written to each table.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from grantscope.functions import nullify_missing
 from grantscope.plans import queries as q
 from grantscope.plans.concurrent import run_all
-from grantscope.plans.cleaning import CleanTables
+from grantscope.plans.cleaning import CleanTables, in_year_window
 from grantscope.plans.tables import EntityLookup
 from grantscope.plans.validation import (
     grant_type_violations,
@@ -129,6 +130,18 @@ def extract_line_counts(extracts: Extracts, names=EXTRACT_NAMES) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def kept_line_counts(clean: CleanTables) -> DataFrame:
+    """Lines of each extract but the mentions that can take part in a table: dated in the window, or with an id."""
+    lines = {name: clean.extracts[name] for name in EXTRACT_NAMES}
+    kept = {"patent_grants": in_year_window(clean.grant_lines, clean.first_year, clean.last_year),
+            "cpc_entries": lines["cpc_entries"].where("cpc_type = 'inventional'")}
+    for name, key in (("patent_abstracts", "patent_id"), ("patent_applications", "patent_id"),
+                      ("locations", "location_id"), ("wipo_entries", "patent_id")):
+        kept[name] = lines[name].where(nullify_missing(key).isNotNull())
+    return reduce(DataFrame.unionByName, [df.agg(F.lit(f"kept:{name}").alias("stage"), F.count("*").alias("row_count"))
+                                          for name, df in kept.items()])
+
+
 def stored_rows(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to the new folder ``path`` and read back."""
     df.write.mode("errorifexists").parquet(path)
@@ -194,7 +207,14 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, aud
 
     base = clean if clean is not None else CleanTables(extracts)
     wave({"patents": base.patents})
-    clean = CleanTables(extracts, kept_patent_ids=stored.patents.select("patent_id"))
+    # Entities, links and refusals all start from the mentions on kept patents, so those are filtered once.
+    filtered = CleanTables(extracts, kept_patent_ids=stored.patents.select("patent_id"))
+    mentions = {"inventor_mentions": filtered.inventor_mention_lines, "assignee_mentions": filtered.counted_assignee_mentions}
+    folder = f"{stored.warehouse_dir}/_kept"
+    missing = [name for name in mentions if not write_finished(spark, f"{folder}/{name}")]
+    run_all(spark, {name: (lambda n=name: write_table(mentions[n], f"{folder}/{n}", f"kept-{n}")) for name in missing}, parallel_writes)
+    mentions = {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in mentions.items()}
+    clean = CleanTables(extracts, kept_patent_ids=stored.patents.select("patent_id"), kept_mentions=mentions)
     rejects: list[DataFrame] = [link_key_rejects(clean).select(
         F.lit("patent_inventors").alias("table_name"), "patent_id", F.col("inventor_id").alias("entity_id"),
         F.col("inventor_sequence").alias("detail"), "reason")]
@@ -241,6 +261,9 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, aud
             report.stages = reads + [(f"written:{n}", report.tables[n]) for n in TABLE_ORDER]
             return write_table(report.stage_counts(spark), f"{stored.warehouse_dir}/_audit/stage_row_counts", "audit")
         tails["audit"] = write_audit
+        counted = [df.agg(F.lit(f"kept:{name}").alias("stage"), F.count("*").alias("row_count")) for name, df in mentions.items()]
+        tails["kept"] = lambda: write_table(reduce(DataFrame.unionByName, counted, kept_line_counts(base)),
+                                            f"{stored.warehouse_dir}/_audit/kept_row_counts", "kept")
     run_all(spark, tails, parallel_writes)
     return report
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grantscope import jobs
 from grantscope.plans import report, warehouse
 from grantscope.plans.cleaning import CleanTables
-from grantscope.schemas import WAREHOUSE
+from grantscope.schemas import EXTRACT_NAMES, WAREHOUSE
 from grantscope.sources.extracts import Extracts
 from grantscope.sources.text_files import read_csv, write_csv
 from tests.oracle import assert_same, duck
@@ -144,3 +144,14 @@ def test_reports_and_clean_tables_are_written(spark, sf001):
     folder = os.path.dirname(os.path.dirname(jobs.clean_patents(spark, sf001).inputFiles()[0]))
     stages = {r.stage: r.row_count for r in spark.read.parquet(f"{folder}/_audit/stage_row_counts").collect()}
     assert stages["read:patent_grants"] == 2530 and stages["written:patents"] == 2063 and len(stages) == 4
+
+
+def test_a_load_records_kept_lines(spark, sf001, scratch):
+    warehouse.load_warehouse(spark, sf001, scratch)
+    kept = {r.stage.split(":")[1]: r.row_count for r in spark.read.parquet(f"{scratch}/_audit/kept_row_counts").collect()}
+    clean, extracts = CleanTables(Extracts(spark, sf001)), Extracts(spark, sf001)
+    assert kept.keys() == set(EXTRACT_NAMES)
+    assert kept["inventor_mentions"] == clean.inventor_mention_lines.count()
+    assert kept["assignee_mentions"] == clean.counted_assignee_mentions.count()
+    dates = extracts.patent_grants.select("patent_date").toPandas().patent_date.str.extract(r"^(20[01]\d|202[0-5])-\d\d-\d\d$")[0]
+    assert 0 <= dates.notna().sum() - kept["patent_grants"] < 10
