@@ -70,8 +70,8 @@ class WordEncoder:
                         and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
                         and not any(token[flag] for token in steps["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")))
         # Added tokens stand for themselves, and the text on either side of one is encoded alone.
-        added = sorted((token["content"] for token in steps["added_tokens"]), key=len, reverse=True)
-        self.added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
+        self.added = sorted((token["content"] for token in steps["added_tokens"]), key=len, reverse=True)
+        self.at_added = re.compile(f"({'|'.join(map(re.escape, self.added))})")
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
@@ -80,7 +80,8 @@ class WordEncoder:
             return b""
         if not self.by_word:
             return self._ids([text])[0]
-        parts = self.added.split(text) if self.added else [text]
+        # Few texts hold an added token, and a plain search rules the others out fastest.
+        parts = self.at_added.split(text) if any(token in text for token in self.added) else [text]
         return b"".join(self._ids([part])[0] if place % 2 else b"".join(map(self._segment, segments(part)))
                         for place, part in enumerate(parts) if part)
 
