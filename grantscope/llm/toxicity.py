@@ -22,9 +22,14 @@ BUCKETS = 1 << 22
 STEM_LETTERS = 4
 
 SAMPLE_ROWS = 8_000
+# Terms chosen because they tell much alone, and because they do beside others.
 FEATURES = 1024
+PAIRED_FEATURES = 128
 LEAST_DOCUMENTS = 3
+# In fewer documents the effect of two terms together can't be told from chance.
+PAIRED_DOCUMENTS = 10
 FACTORS = 4
+BATCH = 256
 
 
 def term_buckets(text: str | None) -> set[int]:
@@ -71,10 +76,40 @@ def informative_buckets(documents: list[np.ndarray], labels: np.ndarray) -> np.n
     return np.sort(buckets[best[told[best] > 0]])
 
 
-def fit(documents: list[np.ndarray], labels: np.ndarray, steps: int = 150, rate: float = 0.05,
-        shrinkage: float = 1e-4) -> FactorizationMachine:
-    """Fit a machine on the buckets of labelled documents by Adam on the logistic loss.
-
+def _descend(terms: list[np.ndarray], labels: np.ndarray, size: int, bias: float, epochs: int,
+             rate: float = 0.01, shrinkage: float = 1e-3) -> tuple[float, np.ndarray]:
+    """The bias, and each term's weight and factors, after Adam on the logistic loss of small batches."""
+    random = np.random.default_rng(0)
+    parameters = np.zeros((size, 1 + FACTORS), np.float32)
+    parameters[:, 1:] = random.normal(0, 0.02, (size, FACTORS))
+    slope, spread, step = np.zeros_like(parameters), np.zeros_like(parameters), 0
+    for _ in range(epochs):
+        order = random.permutation(len(terms))
+        for rows in np.split(order, range(BATCH, len(order), BATCH)):
+            step += 1
+            present = np.zeros((len(rows), size), np.float32)
+            for place, row in enumerate(rows):
+                present[place, terms[row]] = 1
+            sums = present @ parameters
+            squares = present @ (parameters[:, 1:] ** 2).sum(axis=1)
+            score = np.clip(bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - squares) / 2, -30, 30)
+            error = ((1 / (1 + np.exp(-score)) - labels[rows]) / len(rows)).astype(np.float32)
+            gradient = present.T @ (np.column_stack([np.ones_like(error), sums[:, 1:]]) * error[:, None])
+            gradient[:, 1:] -= parameters[:, 1:] * gradient[:, :1]
+            gradient += shrinkage * parameters
+            slope = 0.9 * slope + 0.1 * gradient
+            spread = 0.999 * spread + 0.001 * gradient ** 2
+            parameters -= rate * (slope / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
+            bias -= rate * float(error.sum())
+    return bias, parameters
+
+
+def fit(documents: list[np.ndarray], labels: np.ndarray, epochs: int = 40) -> FactorizationMachine:
+    """Fit a machine on the buckets of labelled documents.
+
+    A first machine over all terms that are not rare shows which ones matter beside others,
+    however little they tell alone: those with the largest factors.  The final
+    one learns from them and from the terms that tell most by themselves.
     Without documents of both labels there is nothing to tell apart, and every
     text scores the share of positive ones.
     """
@@ -83,27 +118,17 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, steps: int = 150, rate:
     bias = float(np.log(prior / (1 - prior))) if prior else -30.0
     if not 0 < positives < n:
         return FactorizationMachine({}, bias if positives else -30.0, np.zeros(0), np.zeros((0, FACTORS)))
-    buckets = informative_buckets(documents, labels)
-    present = np.zeros((n, len(buckets)), np.float32)
-    for row, terms in enumerate(documents):
-        at = np.searchsorted(buckets, terms)
-        at[at == len(buckets)] = 0
-        present[row, at[buckets[at] == terms]] = 1
-    parameters = np.zeros((len(buckets), 1 + FACTORS), np.float32)
-    parameters[:, 1:] = np.random.default_rng(0).normal(0, 0.01, (len(buckets), FACTORS))
-    slope, spread = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, steps + 1):
-        weights, factors = parameters[:, 0], parameters[:, 1:]
-        sums = present @ factors
-        score = bias + present @ weights + ((sums ** 2).sum(axis=1) - present @ (factors ** 2).sum(axis=1)) / 2
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels).astype(np.float32) / n
-        gradient = np.column_stack([
-            present.T @ error, present.T @ (error[:, None] * sums) - factors * (present.T @ error)[:, None],
-        ]) + shrinkage * parameters
-        slope = 0.9 * slope + 0.1 * gradient
-        spread = 0.999 * spread + 0.001 * gradient ** 2
-        parameters -= rate * (slope / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
-        bias -= rate * float(error.sum())
+
+    def learnt(buckets: np.ndarray, epochs: int) -> tuple[float, np.ndarray]:
+        terms = [np.searchsorted(buckets, d[np.isin(d, buckets)]) for d in documents]
+        return _descend(terms, labels, len(buckets), bias, epochs)
+
+    found, seen = np.unique(np.concatenate(documents), return_counts=True)
+    everything = found[seen >= PAIRED_DOCUMENTS]
+    strength = (learnt(everything, epochs // 2)[1][:, 1:] ** 2).sum(axis=1)
+    paired = everything[np.argsort(-strength, kind="stable")[:PAIRED_FEATURES]]
+    buckets = np.union1d(informative_buckets(documents, labels), paired)
+    bias, parameters = learnt(buckets, epochs)
     return FactorizationMachine({int(b): i for i, b in enumerate(buckets)}, bias, parameters[:, 0], parameters[:, 1:])
 
 

@@ -260,6 +260,23 @@ def test_classifiers_tell_held_out_documents_apart(spark, data_root, docs, nothi
     assert nothing.select(score("text", untaught)).isEmpty() and docs.select(score("text", untaught)).count() == len(ROWS)
 
 
+@pytest.mark.parametrize("toxic", [lambda a, b: a and b, lambda a, b: a == b])
+def test_toxicity_of_word_pairs_is_learnt(toxic):
+    # In the second case neither word tells anything alone.
+    rng = random.Random(6)
+
+    def made(n):
+        for _ in range(n):
+            a, b = rng.random() < 0.5, rng.random() < 0.5
+            words = [f"w{rng.randrange(3000)}" for _ in range(20)] + ["alpha"] * a + ["beta"] * b
+            yield toxicity.term_buckets(" ".join(words)), float(toxic(a, b))
+
+    known, unseen = list(made(3000)), list(made(600))
+    model = toxicity.fit([np.array(sorted(terms)) for terms, _ in known], np.array([label for _, label in known], np.float32))
+    positive, negative = ([model.score(terms) for terms, label in unseen if label == wanted] for wanted in (1, 0))
+    assert np.mean(np.array(positive)[:, None] > np.array(negative)) > 0.95
+
+
 def test_checksum_of_ids_is_that_of_their_bytes(docs):
     pieces = pack_documents(docs.where("doc_id = 1"), tokenizer_path()).selectExpr("ids", "crc32(ids) AS digest").collect()
     assert all(zlib.crc32(p.ids) == p.digest for p in pieces)
