@@ -9,14 +9,17 @@ entities never share one, without any table of them.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import ip_address
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Characters that may replace one another.
+# Characters that may replace one another; other letters are replaced by neighbours of their script.
 ALPHABETS = (
     "0123456789",
     "aeiou", "bcdfghjklmnpqrstvwxyz",
@@ -24,6 +27,8 @@ ALPHABETS = (
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
+# Last letters of most women's names, kept so that a name goes on telling the gender.
+FEMALE_ENDINGS = "aаяα"
 # Given names, by gender and script; a name is replaced by another of its row.
 GIVEN_NAMES = (
     ("james", "john", "robert", "michael", "david", "thomas", "peter", "paul", "hans", "jürgen", "pierre", "jean",
@@ -35,6 +40,12 @@ GIVEN_NAMES = (
 )
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа")
 
+# Words that a person's name follows.
+INTRODUCTIONS = ("[Mm]y name is", "I am called", "Dear", "Sincerely,", "[Rr]egards,", "[Ii]ch heiße", "[Mm]ein Name ist", "Lieber?",
+                 "[Jj]e m'appelle", "[Mm]e llamo", "[Mm]i nombre es", "[Mm]eu nome é", "[Мм]еня зовут")
+# Words after a number that make it a plain count.
+COUNTED = "units|items|rows|people|users|times|bytes|tokens|words|views|votes|euros|dollars|Stück|Euro|unidades|unités|штук"
+
 CAPITALISED = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+"
 GIVEN = "|".join(name.capitalize() for row in GIVEN_NAMES for name in row)
 # Phone numbers as written with a country code, and in each language's countries.
@@ -53,38 +64,74 @@ NATIONAL = "|".join((
 COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
-    "ip": re.compile(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"),
-    "phone": re.compile(rf"(?<![\w+])(?<!\d[.,/-])(?:{NATIONAL})(?![.,]?\w)|{INTERNATIONAL}"
+    "ip": re.compile(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)|(?<![\w:])[0-9A-Fa-f]{1,4}:[0-9A-Fa-f:]*:[0-9A-Fa-f]{1,4}(?![\w:])"),
+    "phone": re.compile(rf"(?<![\w+])(?<!\d[.,/-])(?:{NATIONAL})(?![.,]?\w| (?:{COUNTED})\b)|{INTERNATIONAL}"
                         r"|(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
+    "security": re.compile(r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"),
     # Passes over international phone numbers, so that no account number begins inside one.
     "account": re.compile(rf"{INTERNATIONAL}|((?<![\d.])\d(?:[ -]?\d){{12,18}}(?!\d))"),
-    "person": re.compile(rf"(?:\b(?:{'|'.join(TITLES)})\.? |\b(?=(?:{GIVEN})\b))({CAPITALISED}(?: {CAPITALISED})?)"),
+    "person": re.compile(rf"(?:\b(?:{'|'.join(TITLES)})\.? |\b(?=(?:{GIVEN})\b))({CAPITALISED}(?: {CAPITALISED})?)"
+                         rf"|\b(?:{'|'.join(INTRODUCTIONS)})\s+({CAPITALISED} {CAPITALISED})"
+                         # A full name just before an address or number to reach the person.
+                         rf"|\b({CAPITALISED} {CAPITALISED})(?=,? [<(]?(?:[\w.+-]+@\w|\+\d))"),
 }
 NAME_WORD = re.compile(rf"\b{CAPITALISED}")
 ROUNDS = 6
 
 
-def _permuted(value: int, size: int, key: bytes, tweak: str) -> int:
-    """A keyed permutation of the numbers below ``size``: a Feistel network, walked until back in range."""
+def _moved(value: int, size: int, key: bytes, tweak: str) -> int:
+    """A keyed permutation of the numbers below ``size`` (two or more) that moves each of them.
+
+    A Feistel network, walked until back in range, puts the numbers in a secret
+    order; each becomes the next one of that order.
+    """
     half = max(1, -(-(size - 1).bit_length() // 2))
     mask = (1 << half) - 1
-    while True:
+
+    def mixed(turn: int, part: int) -> int:
+        digest = blake2b(f"{tweak}|{turn}|{part}".encode(), key=key, digest_size=-(-half // 8) if half <= 512 else 64)
+        return int.from_bytes(digest.digest(), "big") & mask
+
+    place = size
+    while place >= size:
         left, right = value >> half, value & mask
         for turn in range(ROUNDS):
-            mixed = blake2b(f"{tweak}|{turn}|{right}".encode(), key=key, digest_size=-(-half // 8) if half <= 512 else 64)
-            left, right = right, left ^ (int.from_bytes(mixed.digest(), "big") & mask)
-        value = left << half | right
-        if value < size:
-            return value
+            left, right = right, left ^ mixed(turn, right)
+        place = value = left << half | right
+    place, value = (place + 1) % size, size
+    while value >= size:
+        left, right = place >> half, place & mask
+        for turn in reversed(range(ROUNDS)):
+            left, right = right ^ mixed(turn, left), left
+        place = value = left << half | right
+    return value
+
+
+@lru_cache(4096)
+def _alphabet(c: str) -> str:
+    """The characters that may replace ``c``: itself alone if it is no letter or digit."""
+    listed = next((a for a in ALPHABETS if c in a), None)
+    if listed or not c.isalpha():
+        return listed or c
+    script = lambda x: (unicodedata.category(x), unicodedata.name(x, "").split(" ")[0])
+    block = map(chr, range(ord(c) & ~255, (ord(c) | 255) + 1))
+    like = "".join(x for x in block if script(x) == script(c) and len(x.upper()) == 1 and x.upper().lower() == x
+                   and unicodedata.is_normalized("NFKC", x) and not any(x in a for a in ALPHABETS))
+    return like if c in like else c
 
 
 def _letters(value: str, key: bytes, kind: str) -> str:
     """``value``, in lower case, with each character replaced by one of its alphabet."""
-    places = [next((a for a in ALPHABETS if c in a), c) for c in value]
+    places = [_alphabet(c) for c in value]
+    if kind == "name" and len(value) > 2:
+        female = value[-1] in FEMALE_ENDINGS
+        places[-1] = value[-1] if female else "".join(c for c in places[-1] if c not in FEMALE_ENDINGS)
+    if kind == "ip":
+        places = ["0123456789abcdef" if c != ":" else c for c in value]
     number, size = 0, 1
     for alphabet, c in zip(places, value):
         number, size = number * len(alphabet) + alphabet.index(c), size * len(alphabet)
-    number = _permuted(number, size, key, f"{kind}|{'|'.join(places)}") if size > 1 else number
+    number = _moved(number, size, key, f"{kind}|{'|'.join(places)}") if size > 1 else number
     out = []
     for alphabet in reversed(places):
         number, digit = divmod(number, len(alphabet))
@@ -100,7 +147,7 @@ def _luhn_digit(digits: str) -> int:
 def _name(word: str, key: bytes) -> str:
     for row in GIVEN_NAMES:
         if word in row:
-            return row[(_permuted(row.index(word), len(row), key, row[0]))]
+            return row[_moved(row.index(word), len(row), key, row[0])]
     # Other names never turn into a listed one, so the two kinds cannot meet.
     while True:
         word = _letters(word, key, "name")
@@ -122,8 +169,10 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         name, _, ending = low.rpartition(".")
         return _like(f"{_letters(name, key, kind)}.{ending}", value)
     digits = re.sub(r"\D", "", value)
+    if kind == "ip" and ":" in value:
+        return _like(_letters(low, key, kind), value)
     if kind == "ip":
-        number = _permuted(int.from_bytes(bytes(map(int, value.split("."))), "big"), 1 << 32, key, kind)
+        number = _moved(int.from_bytes(bytes(map(int, value.split("."))), "big"), 1 << 32, key, kind)
         return ".".join(map(str, number.to_bytes(4, "big")))
     kept = COUNTRY_CODE.match(digits).end() if value.startswith("+") else 0
     if kind == "account":
@@ -156,6 +205,16 @@ def _mentions(text: str, names: set[str]) -> Iterator[tuple[int, int, str]]:
             yield match.start(), match.end() - 1, "person"
 
 
+def _is_address(value: str) -> bool:
+    if ":" not in value:
+        return all(int(part) < 256 for part in value.split("."))
+    try:
+        # Short forms with letters alone are names in program code.
+        return bool(ip_address(value)) and any(c.isdigit() for c in value)
+    except ValueError:
+        return False
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) of personal data, which do not overlap.
 
@@ -167,8 +226,8 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         if kind == "email" and "@" not in text:
             continue
         for match in pattern.finditer(text):
-            start, end = match.span(1 if kind in ("person", "account") else 0)
-            if start >= 0 and (kind != "ip" or all(int(part) < 256 for part in match[0].split("."))):
+            start, end = match.span(match.lastindex or 1) if kind in ("person", "account") else match.span()
+            if start >= 0 and (kind != "ip" or _is_address(match[0])):
                 spans.append((start, end, kind))
     spans = _apart(spans)
     names = {word.lower() for start, end, kind in spans if kind == "person" for word in text[start:end].split(" ")}
@@ -182,6 +241,9 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, list[dic
     parts, found, end, at = [], [], 0, 0
     for start, stop, kind in find_entities(text):
         new = surrogate(kind, text[start:stop], key)
+        if new == text[start:stop]:
+            # No character of it has another one like it.
+            continue
         parts += [text[end:start], new]
         at += start - end
         digest = blake2b(text[start:stop].lower().encode(), key=key, digest_size=16).hexdigest()
@@ -193,9 +255,10 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, list[dic
 def pseudonymised(text: Column | str, key: bytes) -> Column:
     """A text column as a struct of ``text`` with surrogates and ``entities``.
 
-    Entities are e-mail and IP addresses, phone and account numbers, and names
-    that follow a title or begin with a known given name, with all capitalised
-    mentions of their words in the same text.  Positions are those
+    Entities are e-mail and IP addresses, phone, account and social security
+    numbers, and names that follow a title or an introduction, stand before a
+    way to reach the person or begin with a known given name, with all
+    capitalised mentions of their words in the same text.  Positions are those
     in the new text; originals appear only as keyed digests.  A missing text
     stays missing and an empty one empty, both without entities.
     """

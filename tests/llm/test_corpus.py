@@ -200,6 +200,32 @@ def test_phone_numbers_end_where_other_data_begins():
     assert [f["kind"] for f in replace_entities(text, b"test")[1]] == ["phone", "ip", "phone", "account", "phone", "phone"]
 
 
+def test_no_entity_keeps_its_value():
+    # The people and numbers are made up for the test.
+    values = [("person", n) for n in ("Anna", "Hans", "Иван", "Gisela Meier", "王伟", "דוד כהן", "Łukasz", "Nguyễn", "Li")]
+    values += [("security", "123-45-6789"), ("ip", "2001:db8::1"), ("ip", "10.0.0.1"), ("email", "a@b.org"), ("phone", "612345678")]
+    for n in range(300):
+        key = str(n).encode()
+        for kind, value in values:
+            new = surrogate(kind, value, key)
+            assert new != value and len(new) == len(value) or kind in ("ip", "person")
+            assert all(a != b for a, b in zip(new.split(), value.split())), (new, value)
+    for names in (["Anna", "Mary", "Linda"], [a + b for a in "王李张" for b in "伟芳娜"], [a + b for a in "bcd" for b in "aeiou"]):
+        assert len({surrogate("person", name, b"test").lower() for name in names}) == len(names)
+    assert surrogate("person", "Gisela", b"test").endswith("a")
+
+
+@pytest.mark.parametrize("text, kinds", [
+    # Made up for the test.
+    ("My name is Jennifer Smith.", ["person"]), ("Write to Wei Zhang <wz@example.org>", ["person", "email"]),
+    ("Mr 王伟", ["person"]), ("SSN 123-45-6789", ["security"]), ("from 2001:db8::ff00:42:8329 today", ["ip"]),
+    ("we sold 612345678 units", []), ("at 10:30:15 std::dead::beef a::b New York City", []),
+])
+def test_personal_data_is_told_from_other_text(text, kinds):
+    new, found = replace_entities(text, b"test")
+    assert [f["kind"] for f in found] == kinds and (new != text) == bool(kinds)
+
+
 def test_later_mentions_of_a_name_get_its_surrogate():
     # The people are made up for the test.
     new, found = replace_entities("Schmidt rief an. Frau Anna Schmidt kam; SCHMIDT ging, Schmidts Hund und Anna. Peter!", b"test")
