@@ -8,6 +8,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ LEAST_OVERLAP = 0.75
 LEAST_ANSWER = 0.5
 # Words looked at together in a task.
 CHUNK_WORDS = 1 << 19
+# Partial sums of so many tasks are added up at a time.
+ADDED_TOGETHER = 64
 
 
 def words(text: str | None) -> list[str]:
@@ -149,12 +152,18 @@ def _semantic_axes(coded: DataFrame, weights: np.ndarray) -> np.ndarray:
 
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(part.as_py(), np.float32).astype(np.float64) for part in table.column("total"))
-        return pa.table({"first": table.column("first")[:1], "total": pa.array([total.tobytes()], pa.binary())})
-
-    rows = coded.mapInArrow(multiply, "first int, total binary").groupBy("first").applyInArrow(add, "first int, total binary").collect()
+        return pa.table({"first": table.column("first")[:1], "task": pc.divide(table.column("task")[:1], ADDED_TOGETHER),
+                         "total": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    # In steps, so that no group holds a part of every task.
+    parts = coded.mapInArrow(multiply, "first int, total binary").select("first", F.spark_partition_id().cast("long").alias("task"), "total")
+    for _ in range(2):
+        together = F.floor(F.col("task") / ADDED_TOGETHER)
+        parts = parts.groupBy("first", together).applyInArrow(add, "first int, task long, total binary")
+    rows = parts.groupBy("first").applyInArrow(add, "first int, task long, total binary").collect()
     image = np.zeros((size, rank))
     for row in rows:
-        part = np.frombuffer(row.total).reshape(-1, rank)
+        part = np.frombuffer(row.total, np.float32).reshape(-1, rank)
         image[row["first"]:row["first"] + len(part)] = part
     # The benchmark's own words stay apart even where the corpus never holds them.
     shift = 1e-6 * max(1.0, np.linalg.norm(image))
