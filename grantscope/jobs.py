@@ -21,6 +21,7 @@ from grantscope.plans import (
     approximate,
     catalogue,
     charts,
+    identities,
     lookups,
     places,
     queries,
@@ -429,3 +430,7 @@ def topic_term_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def company_name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return wording.company_name_groups(clean_tables(spark, source_dir))
+
+
+def inventor_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identities.inventor_identities(clean_tables(spark, source_dir))
