@@ -26,8 +26,8 @@ SAMPLE_ROWS = 8_000
 FEATURES = 1024
 PAIRED_FEATURES = 128
 LEAST_DOCUMENTS = 3
-# In fewer documents the effect of two terms together can't be told from chance.
-PAIRED_DOCUMENTS = 10
+# Rarer terms meet in too few documents for an effect that only the pair has to show.
+PAIRED_SHARE = 0.01
 FACTORS = 4
 BATCH = 256
 
@@ -124,7 +124,7 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, epochs: int = 40) -> Fa
         return _descend(terms, labels, len(buckets), bias, epochs)
 
     found, seen = np.unique(np.concatenate(documents), return_counts=True)
-    everything = found[seen >= PAIRED_DOCUMENTS]
+    everything = found[seen >= max(LEAST_DOCUMENTS, PAIRED_SHARE * n)]
     strength = (learnt(everything, epochs // 2)[1][:, 1:] ** 2).sum(axis=1)
     paired = everything[np.argsort(-strength, kind="stable")[:PAIRED_FEATURES]]
     buckets = np.union1d(informative_buckets(documents, labels), paired)
