@@ -18,6 +18,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from grantscope.plans.concurrent import run_all
 from grantscope.plans.warehouse import StoredTables, load_warehouse, write_table
@@ -83,11 +84,15 @@ def row_changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """Every key of either table with its ``change``: added, removed, changed or unchanged.
 
     Both tables have the same columns and hold each key once.  NULL equals
-    NULL.  Only keys and digests of the other columns are shuffled.
+    NULL.  Only keys and the other columns' digests are shuffled, or their
+    values where a single integer is all there is.
     """
     def digested(df: DataFrame, side: str) -> DataFrame:
-        rest = F.to_json(F.struct(*[c for c in df.columns if c not in key]), {"ignoreNullFields": "false"})
-        return df.select(*key, F.unhex(F.sha2(rest, 256)).alias(side))
+        rest = [f for f in df.schema.fields if f.name not in key]
+        if len(rest) == 1 and isinstance(rest[0].dataType, IntegerType):
+            return df.select(*key, F.struct(rest[0].name).alias(side))
+        text = F.to_json(F.struct(*[f.name for f in rest]), {"ignoreNullFields": "false"})
+        return df.select(*key, F.unhex(F.md5(text)).alias(side))
 
     change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
               .when(F.col("old") != F.col("new"), "changed").otherwise("unchanged"))

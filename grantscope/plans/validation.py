@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions import (
@@ -149,13 +149,22 @@ def warehouse_type_violations(extracts: Extracts) -> DataFrame:
     return _union(frames)
 
 
+def _listed_positions(mentions: DataFrame, entity: str, position: str) -> DataFrame:
+    """Distinct (patent, entity, position text) with their first line, and that of the pair as ``pair_first``.
+
+    The window deals the mentions out by pair, which serves the grouping too:
+    they are shuffled once.
+    """
+    pair = Window.partitionBy("patent_id", entity)
+    listed = mentions.select("patent_id", entity, position, "line_no", F.min("line_no").over(pair).alias("pair_first"))
+    return listed.groupBy("patent_id", entity, position).agg(
+        F.min("line_no").alias("first_line"), F.min("pair_first").alias("pair_first"))
+
+
 def repeated_company_links(t: CleanTables) -> DataFrame:
     """Later listings of a company on a patent, with another position than an earlier one."""
-    listed = t.counted_assignee_mentions.groupBy("patent_id", "company_id", "assignee_sequence").agg(
-        F.min("line_no").alias("first_line"))
-    first = listed.groupBy("patent_id", "company_id").agg(F.min("first_line").alias("kept_line"))
-    return listed.join(first, ["patent_id", "company_id"]).where(F.col("first_line") > F.col("kept_line")).select(
-        "patent_id", "company_id", "assignee_sequence")
+    listed = _listed_positions(t.counted_assignee_mentions, "company_id", "assignee_sequence")
+    return listed.where("first_line > pair_first").select("patent_id", "company_id", "assignee_sequence")
 
 
 def link_key_rejects(t: CleanTables) -> DataFrame:
@@ -167,21 +176,9 @@ def link_key_rejects(t: CleanTables) -> DataFrame:
     has an earlier candidate is refused as ``duplicate_key``.  The kept
     candidates are exactly the link table.
     """
-    mentions = t.inventor_mention_lines
-    triples = mentions.groupBy("patent_id", "inventor_id", "inventor_sequence").agg(
-        F.min("line_no").alias("first_line")
-    )
-    pair_first = triples.groupBy("patent_id", "inventor_id").agg(F.min("first_line").alias("pair_first"))
-    dupes = (
-        triples.where(F.col("inventor_id").isNotNull())
-        .join(pair_first, ["patent_id", "inventor_id"])
-        .where(F.col("first_line") > F.col("pair_first"))
-        .select("patent_id", "inventor_id", "inventor_sequence", F.lit("duplicate_key").alias("reason"))
-    )
-    nulls = triples.where(F.col("inventor_id").isNull()).select(
-        "patent_id", "inventor_id", "inventor_sequence", F.lit("null_key").alias("reason")
-    )
-    return nulls.unionByName(dupes)
+    listed = _listed_positions(t.inventor_mention_lines, "inventor_id", "inventor_sequence")
+    reason = F.when(F.col("inventor_id").isNull(), "null_key").when(F.col("first_line") > F.col("pair_first"), "duplicate_key")
+    return listed.select("patent_id", "inventor_id", "inventor_sequence", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def orphan_rows(extracts: Extracts) -> DataFrame:

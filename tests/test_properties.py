@@ -74,3 +74,14 @@ def test_every_year_has_as_many_type_rows_as_distinct_types(spark, sf001):
     rows = {r.year: r.n for r in jobs.patent_type_yearly_counts(spark, sf001).groupBy("year")
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert types == rows
+
+
+def test_refused_links_shuffle_the_mentions_once(spark):
+    mentions = spark.createDataFrame(
+        [(1, "p", "a", "0"), (2, "p", "a", "0"), (3, "p", "a", "1"), (4, "p", None, "2"), (5, "q", "a", None)],
+        "line_no long, patent_id string, inventor_id string, inventor_sequence string")
+    refused = link_key_rejects(CleanTables(None, kept_mentions={"inventor_mentions": mentions}))
+    plan = refused._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in refused.collect()} == {("p", None, "2", "null_key"), ("p", "a", "1", "duplicate_key")}
+    assert refused.count() == 2

@@ -85,3 +85,12 @@ def test_an_inventor_who_moves_takes_all_patents_along(spark, release_dirs, scra
         report = refresh_summaries(spark, root)
     countries = {r.item: r.new_count for r in report.where("summary = 'country'").collect() if r.new_count}
     assert countries == {"ZZ": fresh_counts(current_tables(spark, root))["country", "ZZ"]}
+
+
+def test_links_are_compared_by_value_not_by_digest(spark):
+    links = spark.createDataFrame([("1", "a", 0), ("2", "a", None), ("3", "a", 1)], "patent_id string, inventor_id string, n int")
+    newer = spark.createDataFrame([("1", "a", None), ("2", "a", None), ("3", "a", 1)], links.schema)
+    changes = row_changes(links, newer, ["patent_id", "inventor_id"])
+    assert {r.patent_id: r.change for r in changes.collect()} == {"1": "changed", "2": "unchanged", "3": "unchanged"}
+    plan = changes._jdf.queryExecution().toString()
+    assert "sha2" not in plan and "md5" not in plan
