@@ -49,6 +49,18 @@ def _touched_patents(spark: SparkSession, old: StoredTables, new: StoredTables)
     return reduce(DataFrame.union, patents).distinct()
 
 
+class _TouchedTables(StoredTables):
+    """Stored tables with the rows of some patents alone, and all inventors and companies."""
+
+    def __init__(self, stored: StoredTables, touched: DataFrame):
+        super().__init__(stored.spark, stored.warehouse_dir)
+        self.touched = touched
+
+    def table(self, name: str) -> DataFrame:
+        rows = super().table(name)
+        return rows.join(self.touched, "patent_id", "left_semi") if "patent_id" in TABLE_KEYS[name] else rows
+
+
 def updated_counts(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """``stored`` counts without the items ``before`` and with those ``after``; items without patents vanish."""
     change = count_patents(before).withColumn("patent_count", -F.col("patent_count")).unionByName(count_patents(after))
@@ -82,8 +94,10 @@ def refresh_summaries(spark: SparkSession, root: str) -> DataFrame:
             counts = count_patents(patent_items(new))
         else:
             old = StoredTables(spark, earlier.folder)
-            touched = _touched_patents(spark, old, new)
-            before, after = (patent_items(side).join(touched, "patent_id", "left_semi") for side in (old, new))
+            # Links are narrowed before they are joined and counted; the patents that narrow them are found once.
+            _touched_patents(spark, old, new).write.mode("overwrite").parquet(f"{release.folder}/_changes/_touched")
+            touched = spark.read.schema("patent_id string").parquet(f"{release.folder}/_changes/_touched")
+            before, after = (patent_items(_TouchedTables(side, touched)) for side in (old, new))
             counts = updated_counts(stored_counts(spark, earlier), before, after)
         # One folder a summary; only a stopped run of this step leaves something to replace.
         counts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("summary").parquet(path)

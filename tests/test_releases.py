@@ -87,6 +87,19 @@ def test_an_inventor_who_moves_takes_all_patents_along(spark, release_dirs, scra
     assert countries == {"ZZ": fresh_counts(current_tables(spark, root))["country", "ZZ"]}
 
 
+def test_a_refresh_of_counts_stores_the_few_patents_it_recounts(spark, release_dirs, scratch):
+    first, second = release_dirs[:2]
+    refresh_warehouse(spark, first, scratch)
+    refresh_summaries(spark, scratch)
+    refresh_warehouse(spark, second, scratch)
+    refresh_summaries(spark, scratch)
+    folder = finished_releases(spark, scratch)[-1].folder
+    touched = spark.read.parquet(f"{folder}/_changes/_touched")
+    changed = spark.read.parquet(f"{folder}/_changes/patents").select("patent_id")
+    assert touched.count() == touched.distinct().count() > 0
+    assert changed.subtract(touched).isEmpty()
+
+
 def test_links_are_compared_by_value_not_by_digest(spark):
     links = spark.createDataFrame([("1", "a", 0), ("2", "a", None), ("3", "a", 1)], "patent_id string, inventor_id string, n int")
     newer = spark.createDataFrame([("1", "a", None), ("2", "a", None), ("3", "a", 1)], links.schema)
