@@ -26,20 +26,24 @@ Everything pending when the input is declared complete is resolved by
 first lines that never arrived count as absent.
 
 Storage under ``state_dir``: ``tables/<name>/batch_id=N`` (the warehouse,
-append-only), ``logs/<name>/batch_id=N`` (first lines per key, append-only),
-``open/<name>/batch_id=N`` (pending mentions and links, one version per batch)
-and ``rejects/batch_id=N``.  A batch's outputs are written with overwrite
-under its own id and a commit marker is written last, so a replayed batch
-rewrites the same folders and a stopped load resumes cleanly.  Each batch
-compares against state of earlier batches only; its cost grows with the
-pending state and the key logs, not with a rebuild of the tables.
+append-only), ``logs/<name>/batch_id=N`` (what arrived: first lines per key and
+mentions, append-only), ``open/<name>/batch_id=N`` (what still waits, one
+version per batch), ``steps/<name>/batch_id=N`` (results used several times
+within a batch) and ``rejects/<name>/batch_id=N``.  A batch's outputs are written
+with overwrite under its own id and a commit marker is written last, so a
+replayed batch rewrites the same folders and a stopped load resumes cleanly.
+
+A batch works on its own lines and on the rows that wait.  Of everything that
+was settled earlier it reads ids alone, so texts are not moved again.  Arriving
+lines and results used several times are stored and read back rather than
+cached: a cached result keeps all its shuffle partitions, however small.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -109,6 +113,14 @@ class _Store:
         df = self.spark.read.schema(with_batch).parquet(path).where(F.col("batch_id").isin(done))
         return df.select(*schema.names)
 
+    def read_batch(self, kind: str, name: str, batch_id: int, schema) -> DataFrame:
+        """What this batch has written."""
+        return self.spark.read.schema(schema).parquet(f"{self.path(kind, name)}/batch_id={batch_id}")
+
+    def read_waiting(self, name: str, batch_id: int, schema) -> DataFrame:
+        """Rows of a log that are still open: those left by earlier batches and this batch's own."""
+        return self.read_version(name, batch_id, schema).unionByName(self.read_batch("logs", name, batch_id, schema))
+
     def read_version(self, name: str, batch_id: int, schema) -> DataFrame:
         """The latest committed version, before ``batch_id``, of an open set."""
         done = [b for b in self.done if b < batch_id]
@@ -142,9 +154,8 @@ INV_MENTION = ("patent_id string, line_no bigint, inventor_id string, inventor_s
                "first_name string, last_name string, location_id string")
 ASG_MENTION = ("patent_id string, line_no bigint, company_id string, assignee_sequence string, name string, "
                "assignee_type string, location_id string")
-OPEN_SCHEMAS = {
-    "inventor_mentions": INV_MENTION,
-    "assignee_mentions": ASG_MENTION,
+MENTION_SCHEMAS = {"inventor_mentions": INV_MENTION, "assignee_mentions": ASG_MENTION}
+LINK_SCHEMAS = {
     "inventor_links": "patent_id string, inventor_id string, line_no bigint, inventor_sequence string",
     "company_links": "patent_id string, company_id string, line_no bigint, assignee_sequence string",
 }
@@ -193,173 +204,167 @@ def _key_of(name: str) -> str:
 def advance(spark: SparkSession, state_dir: str, batch_id: int, lines: dict[str, DataFrame],
             complete: bool = False) -> None:
     """Apply one batch of new lines (possibly none) and write every final row."""
-    held: list[DataFrame] = []
-
-    def hold(df: DataFrame) -> DataFrame:
-        """Keep a result that feeds two writes of this step (recomputable if lost)."""
-        held.append(df.persist())
-        return held[-1]
+    store = _Store(spark, state_dir)
+    _store_arrivals(store, batch_id, lines)
+    written = {t: store.read_upto("tables", t, batch_id, WAREHOUSE[t]) for t in TABLES}
+    decisions = store.read_upto("logs", "decisions", batch_id, _schema(LOG_SCHEMAS["decisions"]), inclusive=True)
+    decided = decisions.select("patent_id", F.col("title").isNotNull().alias("_kept"))
+    dropped = decided.where(~F.col("_kept")).select("patent_id")
 
-    try:
-        _advance(spark, state_dir, batch_id, lines, complete, hold)
-    finally:
-        for df in held:
-            df.unpersist()
+    def waiting(name: str) -> DataFrame:
+        return store.read_waiting(name, batch_id, _schema(LOG_SCHEMAS[name]))
 
+    def added(table: str, key: str) -> DataFrame:
+        """Ids of the rows that this batch has written to a table."""
+        return store.read_batch("tables", table, batch_id, WAREHOUSE[table]).select(key)
 
-def _advance(spark: SparkSession, state_dir: str, batch_id: int, lines: dict[str, DataFrame], complete: bool,
-             hold) -> None:
-    store = _Store(spark, state_dir)
-    logs: dict[str, DataFrame] = {}
-    for name, fresh in _new_first_lines(lines).items():
-        schema = _schema(LOG_SCHEMAS[name])
-        key = _key_of(name)
-        before = store.read_upto("logs", name, batch_id, schema)
-        new = fresh.join(before.select(key), key, "left_anti").select(*schema.names)
-        store.write("logs", name, new, batch_id)
-        logs[name] = store.read_upto("logs", name, batch_id, schema, inclusive=True)
+    def hold(name: str, df: DataFrame) -> DataFrame:
+        """Store a result that feeds several writes of this step."""
+        store.write("steps", name, df, batch_id)
+        return store.read_batch("steps", name, batch_id, df.schema)
 
-    written = {t: store.read_upto("tables", t, batch_id, WAREHOUSE[t]) for t in TABLES}
-    rejects: list[DataFrame] = []
+    def keep_open(names: tuple[str, ...], settled: DataFrame) -> None:
+        for name in names:
+            store.write("open", name, waiting(name).join(settled, "patent_id", "left_anti"), batch_id)
 
-    decisions = logs["decisions"]
-    kept = decisions.where(F.col("title").isNotNull())
-    decided_ids = decisions.select("patent_id")
-
-    # Patents: kept, not yet written, first abstract and application settled.
-    abstracts, applications = logs["abstracts"], logs["applications"]
-    pending = kept.join(written["patents"].select("patent_id"), "patent_id", "left_anti")
-    if not complete:
-        pending = pending.join(abstracts.select("patent_id"), "patent_id", "left_semi").join(
-            applications.select("patent_id"), "patent_id", "left_semi")
+    # Patents: kept, first abstract and application settled.
+    settled_lines = "left" if complete else "inner"
     new_patents = (
-        pending.join(abstracts.select("patent_id", "abstract"), "patent_id", "left")
-        .join(applications.select("patent_id", "filing_date"), "patent_id", "left")
+        waiting("decisions").where(F.col("title").isNotNull())
+        .join(waiting("abstracts").drop("line_no"), "patent_id", settled_lines)
+        .join(waiting("applications").drop("line_no"), "patent_id", settled_lines)
         .select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE["patents"].fields])
     )
     store.write("tables", "patents", new_patents, batch_id)
-    patents_now = written["patents"].select("patent_id").unionByName(new_patents.select("patent_id"))
+    keep_open(("decisions", "abstracts", "applications"), added("patents", "patent_id").unionByName(dropped))
+    patents_now = written["patents"].select("patent_id").unionByName(added("patents", "patent_id"))
+    # Undecided and waiting patents are in neither part.
+    fates = patents_now.withColumn("_written", F.lit(True)).unionByName(dropped.withColumn("_written", F.lit(False)))
 
     # Entities and links, inventors then companies.
-    locations = logs["locations"]
+    locations = store.read_upto("logs", "locations", batch_id, _schema(LOG_SCHEMAS["locations"]), inclusive=True)
     entity_specs = [
-        ("inventors", "inventor_mentions", "inventor_links", "inventor_id", "inventor_sequence", INV_MENTION,
-         _inventor_mentions(lines["inventor_mentions"]), _inventor_row),
-        ("companies", "assignee_mentions", "company_links", "company_id", "assignee_sequence", ASG_MENTION,
-         _assignee_mentions(lines["assignee_mentions"]), _company_row),
+        ("inventors", "patent_inventors", "inventor_mentions", "inventor_links", "inventor_id", "inventor_sequence",
+         _inventor_row),
+        ("companies", "patent_companies", "assignee_mentions", "company_links", "company_id", "assignee_sequence",
+         _company_row),
     ]
-    new_links = {}
-    for table, open_name, link_name, key, seq, ddl, batch_mentions, to_row in entity_specs:
-        link_table = "patent_inventors" if table == "inventors" else "patent_companies"
-        mentions = store.read_version(open_name, batch_id, _schema(ddl)).unionByName(batch_mentions)
-        mentions = mentions.join(written[table].select(key), key, "left_anti")
-        # Drop mentions on patents decided as not kept.
-        dropped = decisions.where(F.col("title").isNull()).select("patent_id")
-        mentions = mentions.join(dropped, "patent_id", "left_anti")
-        if complete:
-            mentions = mentions.join(kept.select("patent_id"), "patent_id", "left_semi")
-        mentions = hold(mentions)
-        status = mentions.join(kept.select("patent_id", F.lit(True).alias("_kept")), "patent_id", "left")
-        per_key = status.groupBy(key).agg(
-            F.min(F.when(F.col("_kept"), F.struct("line_no", *[c for c in mentions.columns
-                                                                  if c not in (key, "line_no")]))).alias("_k"),
+    rejects: list[DataFrame] = []
+    for table, link_table, mention_name, link_name, key, seq, to_row in entity_specs:
+        schema = _schema(MENTION_SCHEMAS[mention_name])
+        # Mentions of entities without a row, on patents that are kept or may yet be.
+        mentions = hold(
+            mention_name,
+            store.read_waiting(mention_name, batch_id, schema)
+            .join(written[table].select(key), key, "left_anti")
+            .join(decided, "patent_id", "left")
+            .where(F.coalesce("_kept", F.lit(not complete))))
+        per_key = mentions.groupBy(key).agg(
+            F.min(F.when(F.col("_kept"), F.struct("line_no", *[n for n in schema.names
+                                                                  if n not in (key, "line_no")]))).alias("_k"),
             F.min(F.when(F.col("_kept").isNull(), F.col("line_no"))).alias("_u"),
         )
         ready = per_key.where(F.col("_k").isNotNull() & (F.col("_u").isNull() | (F.col("_k.line_no") < F.col("_u"))))
-        ready = ready.select(key, "_k.*")
-        located = ready.join(locations.select("location_id", F.lit(True).alias("_loc")), "location_id", "left")
+        located = ready.select(key, "_k.*").join(
+            locations.drop("line_no").withColumn("_located", F.lit(True)), "location_id", "left")
         if not complete:
-            located = located.where(F.col("location_id").isNull() | F.col("_loc").isNotNull())
-        new_rows = hold(to_row(located.drop("_loc"), locations))
-        store.write("tables", table, new_rows, batch_id)
-        store.write("open", open_name, mentions.join(new_rows.select(key), key, "left_anti")
-                    .select(*_schema(ddl).names), batch_id)
-        entities_now = written[table].select(key).unionByName(new_rows.select(key))
+            located = located.where(F.col("location_id").isNull() | F.col("_located"))
+        store.write("tables", table, to_row(located), batch_id)
+        store.write("open", mention_name, mentions.join(added(table, key), key, "left_anti").select(*schema.names),
+                    batch_id)
+        entities_now = written[table].select(key).unionByName(added(table, key))
 
         # Links: first mention per pair; written once patent kept and both parents exist.
-        pairs = _first(batch_mentions.select("patent_id", key, "line_no", seq), ["patent_id", key])
-        open_pairs = store.read_version(link_name, batch_id, _schema(OPEN_SCHEMAS[link_name]))
-        known = open_pairs.select("patent_id", key).unionByName(written[link_table].select("patent_id", key))
-        fresh_pairs = pairs.join(known, ["patent_id", key], "left_anti")
-        rejects.append(_duplicate_listings(batch_mentions, pairs, known, key, seq, link_table))
-        candidates = open_pairs.unionByName(fresh_pairs.select(*open_pairs.columns))
-        candidates = candidates.join(decisions.where(F.col("title").isNull()).select("patent_id"),
-                                     "patent_id", "left_anti")
-        if complete:
-            candidates = candidates.join(kept.select("patent_id"), "patent_id", "left_semi")
-        candidates = hold(candidates)
-        ready_links = hold(
-            candidates.join(patents_now, "patent_id", "left_semi").join(entities_now, key, "left_semi"))
-        link_rows = ready_links.select("patent_id", key, parse_integer_text(seq).alias(seq))
-        store.write("tables", link_table, link_rows, batch_id)
-        store.write("open", link_name, candidates.join(ready_links.select("patent_id", key),
-                                                       ["patent_id", key], "left_anti"), batch_id)
-        new_links[link_table] = link_rows
+        pair = ["patent_id", key]
+        open_pairs = store.read_version(link_name, batch_id, _schema(LINK_SCHEMAS[link_name]))
+        known = open_pairs.select(*pair).unionByName(written[link_table].select(*pair))
+        listed = hold(f"{link_table}_listed", _listings(
+            store.read_batch("logs", mention_name, batch_id, schema), known, pair, seq))
+        rejects.append(listed.where("_again").select(
+            F.lit(link_table).alias("table_name"), "patent_id", F.col(key).alias("entity_id"),
+            F.col(seq).alias("detail"), F.lit("duplicate_key").alias("reason")))
+        candidates = hold(
+            link_name,
+            open_pairs.unionByName(listed.where("NOT _again").select(*open_pairs.columns))
+            .join(fates, "patent_id", "left").where(F.coalesce("_written", F.lit(not complete)))
+            .join(entities_now.withColumn("_exists", F.lit(True)), key, "left")
+            .withColumn("_ready", F.coalesce(F.col("_written") & F.col("_exists"), F.lit(False))))
+        store.write("tables", link_table, candidates.where("_ready").select(
+            *pair, parse_integer_text(seq).alias(seq)), batch_id)
+        store.write("open", link_name, candidates.where("NOT _ready").select(*open_pairs.columns), batch_id)
 
     # Classifications: written patent, first inventional CPC line, first WIPO line settled.
-    cpc, wipo = logs["cpc"], logs["wipo"]
-    done = written["patent_classifications"].select("patent_id")
-    refused_before = store.read_upto("rejects", "classifications", batch_id, _schema("patent_id string"))
-    waiting = patents_now.join(done, "patent_id", "left_anti").join(refused_before, "patent_id", "left_anti")
-    with_cpc = waiting.join(cpc, "patent_id")
-    refused = with_cpc.where(F.col("cpc_group").isNull()).select("patent_id")
-    store.write("rejects", "classifications", refused, batch_id)
+    with_patent = waiting("cpc").drop("line_no").join(patents_now, "patent_id", "left_semi")
+    store.write("rejects", "classifications", with_patent.where(F.col("cpc_group").isNull()).select("patent_id"),
+                batch_id)
+    refused = store.read_batch("rejects", "classifications", batch_id, _schema("patent_id string"))
     rejects.append(refused.select(F.lit("patent_classifications").alias("table_name"), "patent_id",
                                   F.lit(None).cast("string").alias("entity_id"),
                                   F.lit(None).cast("string").alias("detail"), F.lit("null_key").alias("reason")))
-    valid = with_cpc.where(F.col("cpc_group").isNotNull())
-    if not complete:
-        valid = valid.join(wipo.select("patent_id"), "patent_id", "left_semi")
-    classes = valid.drop("line_no").join(wipo.drop("line_no"), "patent_id", "left").select(
+    classes = with_patent.where(F.col("cpc_group").isNotNull()).join(
+        waiting("wipo").drop("line_no"), "patent_id", settled_lines).select(
         *[F.col(f.name).cast(f.dataType) for f in WAREHOUSE["patent_classifications"].fields])
     store.write("tables", "patent_classifications", classes, batch_id)
+    refused_now = store.read_upto("rejects", "classifications", batch_id, _schema("patent_id string"), inclusive=True)
+    keep_open(("cpc", "wipo"), added("patent_classifications", "patent_id").unionByName(refused_now)
+              .unionByName(dropped))
 
     store.write("rejects", "rows", reduce(DataFrame.unionByName, rejects), batch_id)
     store.commit(batch_id)
 
 
+def _store_arrivals(store: _Store, batch_id: int, lines: dict[str, DataFrame]) -> None:
+    """Log the first lines of keys that no earlier batch brought, and all mentions."""
+    for name, fresh in _new_first_lines(lines).items():
+        schema, key = _schema(LOG_SCHEMAS[name]), _key_of(name)
+        before = store.read_upto("logs", name, batch_id, schema)
+        store.write("logs", name, fresh.join(before.select(key), key, "left_anti").select(*schema.names), batch_id)
+    store.write("logs", "inventor_mentions", _inventor_mentions(lines["inventor_mentions"]), batch_id)
+    store.write("logs", "assignee_mentions", _assignee_mentions(lines["assignee_mentions"]), batch_id)
+
+
 def _inventor_mentions(lines: DataFrame) -> DataFrame:
-    return typed_inventor_mentions(lines).where(F.col("inventor_id").isNotNull()).select(
-        *StructType.fromDDL(INV_MENTION).names)
+    return typed_inventor_mentions(lines).where(F.col("inventor_id").isNotNull() & F.col("patent_id").isNotNull()).select(
+        *_schema(INV_MENTION).names)
 
 
 def _assignee_mentions(lines: DataFrame) -> DataFrame:
-    return named_assignee_mentions(lines).select(*StructType.fromDDL(ASG_MENTION).names)
+    return named_assignee_mentions(lines).where(F.col("patent_id").isNotNull()).select(*_schema(ASG_MENTION).names)
 
 
-def _inventor_row(ready: DataFrame, locations: DataFrame) -> DataFrame:
-    loc = locations.select("location_id", "country", "city", "state", "latitude", "longitude")
-    rows = ready.join(loc, "location_id", "left").withColumn("full_name", full_name("first_name", "last_name"))
+def _inventor_row(located: DataFrame) -> DataFrame:
+    rows = located.withColumn("full_name", full_name("first_name", "last_name"))
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE["inventors"].fields])
 
 
-def _company_row(ready: DataFrame, locations: DataFrame) -> DataFrame:
-    loc = locations.select("location_id", "country", "city")
-    rows = ready.join(loc, "location_id", "left").withColumn("assignee_type", parse_integral_number("assignee_type"))
+def _company_row(located: DataFrame) -> DataFrame:
+    rows = located.withColumn("assignee_type", parse_integral_number("assignee_type"))
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE["companies"].fields])
 
 
-def _duplicate_listings(mentions: DataFrame, firsts: DataFrame, known: DataFrame, key: str, seq: str,
-                        table: str) -> DataFrame:
-    """Lines of this batch that list a pair again: after its first line, or already listed earlier."""
-    listed = mentions.select("patent_id", key, "line_no", seq)
-    firsts_here = firsts.select("patent_id", key, F.col("line_no").alias("_first"))
-    earlier = known.select("patent_id", key, F.lit(True).alias("_known"))
-    tagged = listed.join(firsts_here, ["patent_id", key]).join(earlier, ["patent_id", key], "left")
-    return tagged.where(F.col("_known").isNotNull() | (F.col("line_no") > F.col("_first"))).select(
-        F.lit(table).alias("table_name"), "patent_id", F.col(key).alias("entity_id"),
-        F.col(seq).alias("detail"), F.lit("duplicate_key").alias("reason"))
+def _listings(mentions: DataFrame, known: DataFrame, pair: list[str], seq: str) -> DataFrame:
+    """This batch's mentions; ``_again`` marks pairs listed earlier, in this batch or before it."""
+    in_order = Window.partitionBy(*pair).orderBy("line_no", seq)
+    tagged = mentions.select(*pair, "line_no", seq).join(known.withColumn("_known", F.lit(True)), pair, "left")
+    return tagged.withColumn("_again", F.col("_known").isNotNull() | (F.row_number().over(in_order) > 1)).drop("_known")
 
 
 # ------------------------------------------------------------------ running it
 def _tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
-    frames = [df.withColumn("_extract", F.lit(name)) for name, df in streams.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    """Lines of all extracts with their text columns as one array, so that no line carries the others' columns."""
+    frames = [df.select("line_no", F.lit(name).alias("_extract"), F.array(*_text_columns(name)).alias("_texts"))
+              for name, df in streams.items()]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _text_columns(name: str) -> list[str]:
+    return [n for n in extract_schema(name).names if n != "line_no"]
 
 
 def _split(batch: DataFrame) -> dict[str, DataFrame]:
     return {
-        name: batch.where(F.col("_extract") == name).select(*extract_schema(name).names)
+        name: batch.where(F.col("_extract") == name).select(
+            "line_no", *[F.col("_texts")[i].alias(c) for i, c in enumerate(_text_columns(name))])
         for name in EXTRACT_NAMES
     }
 
@@ -367,11 +372,18 @@ def _split(batch: DataFrame) -> dict[str, DataFrame]:
 def start_warehouse_load(spark: SparkSession, streams: dict[str, DataFrame], state_dir: str,
                          available_now: bool = True, batch_partitions: int | None = None) -> StreamingQuery:
     """Run :func:`advance` for every micro-batch of the eight extract streams."""
+    adaptive = "spark.sql.adaptive.enabled"
+
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # The stream's session turns adaptive execution off; arriving lines are grouped by it.
+        conf = batch.sparkSession.conf
+        before = conf.get(adaptive)
         cached = batch.persist()
+        conf.set(adaptive, spark.conf.get(adaptive))
         try:
             advance(spark, state_dir, batch_id, _split(cached))
         finally:
+            conf.set(adaptive, before)
             cached.unpersist()
 
     writer = (_tagged_union(streams).writeStream.foreachBatch(sink)

@@ -127,6 +127,27 @@ def test_incremental_warehouse_load(spark, sf001, feed):
     assert links.join(warehouse_load.read_table(spark, state, "inventors"), "inventor_id", "left_anti").isEmpty()
 
 
+def test_a_small_load_batch_runs_few_tasks_whatever_the_shuffle_partitions(spark, feed):
+    from grantscope.schemas import EXTRACT_NAMES
+    from grantscope.streaming import warehouse_load
+
+    wave, streams, state = feed(list(EXTRACT_NAMES))
+    wave(True)
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100")
+    try:
+        query = warehouse_load.start_warehouse_load(spark, streams(), state)
+        query.awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = {s for job in jobs if job for s in job.stageIds}
+    tasks = sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+    assert 0 < tasks < 1500
+
+
 def _forget_last_commit(state):
     commits = f"{state}/checkpoint/commits"
     last = max(int(f) for f in os.listdir(commits) if f.isdigit())
