@@ -9,6 +9,10 @@ from grantscope.session import input_bytes
 from grantscope.sources.storage import child_names, write_finished
 
 
+# Stored bytes whose rows one task merges.
+MERGE_BYTES = 8 << 20
+
+
 class MergedTable:
     """Rows by key, stored as one base and the deltas of later micro-batches.
 
@@ -39,6 +43,9 @@ class MergedTable:
         deltas = [batch for batch in self._finished("deltas") if not bases or batch > bases[0]]
         return [f"{self.path}/bases/{b}" for b in bases], [f"{self.path}/deltas/{b}" for b in deltas]
 
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(input_bytes(self.spark, folder) for folder in folders)
+
     def read(self) -> DataFrame:
         """The whole table, one row per key."""
         base, deltas = self._folders()
@@ -47,12 +54,12 @@ class MergedTable:
         rows = self.spark.read.schema(self.columns).parquet(*base, *deltas)
         if not deltas:
             return rows
+        rows = rows.repartition(max(1, -(-self._bytes(base + deltas) // MERGE_BYTES)), self.key)
         return rows.groupBy(self.key).agg(*[F.first(c, ignorenulls=True).alias(c) for c in rows.columns if c != self.key])
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the partial ``rows`` of a micro-batch, and merge the deltas when they have grown large."""
         rows.write.mode("overwrite").parquet(f"{self.path}/deltas/{batch_id}")
         base, deltas = self._folders()
-        size = lambda folders: sum(input_bytes(self.spark, folder) for folder in folders)
-        if 2 * size(deltas) > size(base) and deltas:
+        if 2 * self._bytes(deltas) > self._bytes(base) and deltas:
             self.read().write.mode("overwrite").parquet(f"{self.path}/bases/{batch_id}")

@@ -10,6 +10,7 @@ import pytest
 from grantscope.plans.cleaning import CleanTables
 from grantscope.sources.extracts import Extracts, read_extract, read_extract_stream
 from grantscope.streaming import jobs as streaming
+from grantscope.streaming import merged_table
 from grantscope.streaming.merged_table import MergedTable
 from tests.oracle import assert_same
 
@@ -181,6 +182,16 @@ def test_replayed_batches_change_nothing(spark, sf001, feed):
     assert streaming.read_yearly_trends(spark, f"{state}/yearly").collect() == yearly_before
 
 
+def test_a_larger_table_is_merged_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merged_table, "MERGE_BYTES", 4 << 10)
+    table = MergedTable(spark, scratch, "id", "id long, a string, b string")
+    table.add(spark.range(5000).selectExpr("id", "sha2(string(id), 256) AS a", "string(null) AS b"), 0)
+    table.add(spark.range(10).selectExpr("id", "string(null) AS a", "'b' AS b"), 1)
+    merged = table.read()
+    assert merged.rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert merged.count() == 5000 and merged.where("a IS NOT NULL AND b = 'b'").count() == 10
+
+
 def test_a_small_batch_leaves_stored_rows_alone(spark, scratch):
     table = MergedTable(spark, scratch, "id", "id long, a string, b string")
     files = lambda: {p: p.stat().st_mtime_ns for p in Path(scratch).rglob("*.parquet")}
